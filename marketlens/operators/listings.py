@@ -64,7 +64,7 @@ def _finish(agg: DataFrame) -> DataFrame:
 
 def latest_listing_state(raw: DataFrame) -> DataFrame:
     """Current state of every listing: its latest loaded version, load count, first load."""
-    staged = raw.select(*schemas.RAW_COLUMNS[:-1], "batch_id", first_category_id().alias("category_id"))
+    staged = raw.withColumn("category_id", first_category_id())
     return _finish(_state_rows(staged)).select(*STATE_COLUMNS)
 
 

@@ -13,11 +13,14 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlens.operators import analytics, history, listings, marts, quality, sketches, star
+from pyspark.sql.utils import AnalysisException
+
+from marketlens import schemas
+from marketlens.operators import analytics, components, history, listings, marts, quality, sketches, star
 from marketlens.operators.staging import stage_listings
 from marketlens.plans import star_jobs
-from marketlens.session import ensure_utc, run_folder
-from marketlens.sources.sinks import publish_table, read_back
+from marketlens.session import ensure_utc, run_folder, shared_root
+from marketlens.sources.sinks import publish_table, read_back, write_partitions
 from marketlens.sources.tables import Tables
 
 
@@ -388,3 +391,45 @@ def approx_price_quantiles(spark: SparkSession, root: str) -> DataFrame:
 def approx_top_sellers(spark: SparkSession, root: str) -> DataFrame:
     """Sellers holding at least one percent of all named-seller rows."""
     return sketches.approx_top_sellers(_stg(spark, root))
+
+
+# Current state and image groups -----------------------------------------------------
+
+
+def upsert_listing_state(spark: SparkSession, new_raw: DataFrame, state_path: str) -> None:
+    """Merge raw rows into the current-state table at ``state_path`` (keyed by item id).
+
+    The table is partitioned by a hash bucket of the item id; only the buckets the
+    new rows touch are read, merged and replaced. The merged buckets are
+    checkpointed before the write, so the write never reads the partitions it
+    replaces.
+    """
+    shared_root(spark)
+    new_raw = new_raw.select(*schemas.RAW_COLUMNS)
+    try:
+        old = read_back(spark, state_path)
+        old.schema
+    except AnalysisException:
+        old = None
+    if old is None:
+        merged = listings.latest_listing_state(new_raw)
+    else:
+        touched = new_raw.select(listings.key_bucket().alias(listings.BUCKET_COL)).distinct()
+        old_touched = old.join(F.broadcast(touched), listings.BUCKET_COL, "left_semi")
+        merged = listings.merge_state(old_touched.drop(listings.BUCKET_COL), new_raw)
+    staged = merged.withColumn(listings.BUCKET_COL, listings.key_bucket()).checkpoint()
+    write_partitions(staged, state_path, listings.BUCKET_COL)
+
+
+def latest_listing_state(spark: SparkSession, root: str) -> DataFrame:
+    """Upsert every raw row into a fresh current-state table; returns the table."""
+    raw = _tables(spark, root).listing_raw()
+    path = os.path.join(run_folder(spark, "listing_state"), "listing_state")
+    upsert_listing_state(spark, raw, path)
+    return read_back(spark, path).select(*listings.STATE_COLUMNS)
+
+
+def shared_image_listing_groups(spark: SparkSession, root: str) -> DataFrame:
+    """Listings connected through shared image URLs, with group id and size."""
+    shared_root(spark)
+    return components.shared_image_listing_groups(_stg(spark, root))
