@@ -146,7 +146,7 @@ def quality_price_relationship(stg: DataFrame) -> DataFrame:
         .groupBy("category_id")
         .agg(
             F.count(F.lit(1)).alias("n"),
-            F.corr(score, price).alias("_corr"),
+            F.covar_pop(score, price).alias("_cov"),
             F.var_pop(score).alias("_vs"),
             F.var_pop(price).alias("_vp"),
         )
@@ -154,7 +154,8 @@ def quality_price_relationship(stg: DataFrame) -> DataFrame:
             "category_id",
             "n",
             F.when(
-                (F.col("n") >= 2) & (F.col("_vs") > 0) & (F.col("_vp") > 0), F.col("_corr")
+                (F.col("n") >= 2) & (F.col("_vs") > 0) & (F.col("_vp") > 0),
+                F.col("_cov") / F.sqrt(F.col("_vs") * F.col("_vp")),
             ).alias("correlation"),
         )
     )

@@ -2,12 +2,531 @@
 
 The SQL runs over views named ``listing_raw``, ``search_pages`` and
 ``seller_snapshot``. It is written from each query's definition, not from its
-Spark plan, so agreement between the two is evidence that both are right.
+Spark plan, so agreement between the two is evidence that both are right. Means
+and deviations depend on summation order, so comparisons round them.
 """
 
 from __future__ import annotations
 
+# Staged listings: JSON arrays parsed back (invalid JSON and 'null' give NULL),
+# first category id and name, anonymous sellers labelled, UTC dates.
+STAGED_CTE = """
+stg AS (
+  SELECT
+    item_id, title,
+    CASE WHEN json_valid(leaf_category_ids) THEN json_extract_string(leaf_category_ids, '$[0]') END AS category_id,
+    CASE WHEN json_valid(categories) THEN json_extract_string(categories, '$[0].categoryName') END AS category_name,
+    item_href, condition, condition_id,
+    CASE WHEN json_valid(thumbnail_images) THEN json_transform(thumbnail_images, '[{"imageUrl":"VARCHAR"}]') END AS thumbnail_images,
+    CASE WHEN json_valid(shipping_options) THEN json_transform(shipping_options,
+      '[{"shippingCostType":"VARCHAR","shippingCost":{"value":"VARCHAR","currency":"VARCHAR"},"shipToLocations":"JSON"}]') END AS shipping_options,
+    item_web_url,
+    CASE WHEN json_valid(additional_images) THEN json_transform(additional_images, '[{"imageUrl":"VARCHAR"}]') END AS additional_images,
+    adult_only, legacy_item_id, available_coupons, item_origin_date, item_creation_date,
+    top_rated_buying_experience, priority_listing, listing_marketplace_id, image_url,
+    price_value, price_currency, seller_username,
+    coalesce(seller_username, 'ANONYMOUS') AS seller_username_cleaned,
+    seller_feedback_percentage, seller_feedback_score, item_location_country,
+    CASE WHEN json_valid(buying_options) THEN json_transform(buying_options, '["VARCHAR"]') END AS buying_options,
+    load_timestamp, batch_id,
+    CAST(item_origin_date AT TIME ZONE 'UTC' AS DATE) AS origin_day,
+    CAST(item_creation_date AT TIME ZONE 'UTC' AS DATE) AS creation_day,
+    CAST(load_timestamp AT TIME ZONE 'UTC' AS DATE) AS load_day
+  FROM listing_raw
+)"""
+
+# Quality score of a staged row from its own arrays.
+ROW_SCORE = """(
+  CAST(coalesce(top_rated_buying_experience, false) AS INTEGER)
+  + CAST(coalesce(available_coupons, false) AS INTEGER)
+  + CAST(coalesce(priority_listing, false) AS INTEGER)
+  + CAST(coalesce(list_min(list_transform(shipping_options, lambda o: TRY_CAST(o.shippingCost.value AS DOUBLE))) <= 5, false) AS INTEGER)
+  + CAST(coalesce(TRY_CAST(condition_id AS DOUBLE) IN (1000, 1500), false) AS INTEGER)
+  + CAST(len(list_distinct(list_concat(
+        coalesce(list_transform(thumbnail_images, lambda i: i.imageUrl), []),
+        coalesce(list_transform(additional_images, lambda i: i.imageUrl), [])))) >= 3 AS INTEGER)
+)"""
+
+
+def key(*parts: str) -> str:
+    """SQL of a surrogate key: MD5 of the parts' text joined by '-', NULL as '_null_'."""
+    texts = ", ".join(f"coalesce(CAST({p} AS VARCHAR), '_null_')" for p in parts)
+    return f"md5(concat_ws('-', {texts}))"
+
+
+def _with(*ctes: str) -> str:
+    return "WITH " + ",\n".join(ctes) + "\n"
+
+
+FACT_CTE = f"""
+fact AS (
+  SELECT {key('item_id')} AS item_listing_sk, item_id, title,
+    {key('condition_id')} AS condition_sk, {key('category_id')} AS category_sk,
+    {key('seller_username')} AS seller_sk,
+    {key('origin_day')} AS origin_date_sk, {key('creation_day')} AS creation_date_sk,
+    {key('load_day')} AS load_date_sk,
+    listing_marketplace_id AS marketplace_id, item_location_country, price_value, price_currency,
+    adult_only, available_coupons, top_rated_buying_experience, priority_listing
+  FROM stg
+)"""
+
+SHIP_ROWS_CTE = """
+ship AS (
+  SELECT item_id, o.shippingCostType AS shipping_cost_type,
+    TRY_CAST(o.shippingCost.value AS DOUBLE) AS shipping_cost,
+    o.shippingCost.currency AS shipping_currency,
+    CAST(o.shipToLocations AS VARCHAR) AS ship_to_locations
+  FROM (SELECT item_id, unnest(shipping_options) AS o FROM stg)
+)"""
+
+SHIP_KEY = key(
+    "shipping_cost_type",
+    "CAST(CAST(shipping_cost AS DECIMAL(18,4)) AS VARCHAR)",
+    "shipping_currency",
+    "ship_to_locations",
+)
+
+IMAGE_ROWS_CTE = """
+img AS (
+  SELECT item_id, i.imageUrl AS image_url, 'THUMBNAIL' AS image_type
+  FROM (SELECT item_id, unnest(thumbnail_images) AS i FROM stg)
+  UNION ALL
+  SELECT item_id, i.imageUrl AS image_url, 'ADDITIONAL' AS image_type
+  FROM (SELECT item_id, unnest(additional_images) AS i FROM stg)
+)"""
+
+HISTORY_CTE = """
+obs AS (
+  SELECT seller_username_cleaned, load_timestamp,
+    arg_max(seller_feedback_score, (coalesce(item_creation_date, TIMESTAMPTZ '0001-01-01 00:00:00+00'), coalesce(item_id, ''),
+      coalesce(seller_feedback_score, -2147483648), coalesce(seller_feedback_percentage, -1e308))) AS seller_feedback_score,
+    arg_max(seller_feedback_percentage, (coalesce(item_creation_date, TIMESTAMPTZ '0001-01-01 00:00:00+00'), coalesce(item_id, ''),
+      coalesce(seller_feedback_score, -2147483648), coalesce(seller_feedback_percentage, -1e308))) AS seller_feedback_percentage
+  FROM stg WHERE seller_username_cleaned <> 'ANONYMOUS'
+  GROUP BY seller_username_cleaned, load_timestamp
+),
+hist AS (
+  SELECT seller_username_cleaned, seller_feedback_score, seller_feedback_percentage, load_timestamp,
+    load_timestamp AS valid_from,
+    lead(load_timestamp) OVER (PARTITION BY seller_username_cleaned ORDER BY load_timestamp) AS valid_to
+  FROM obs
+)"""
+
+DIM_CONDITION_CTE = f"""
+dim_condition AS (
+  SELECT {key('condition_id')} AS condition_sk, condition_id, condition
+  FROM (SELECT DISTINCT condition_id, condition FROM stg)
+)"""
+
+DIM_CATEGORY_CTE = f"""
+dim_category AS (
+  SELECT {key('category_id')} AS category_sk, category_id, category_name
+  FROM (SELECT DISTINCT category_id, category_name FROM stg)
+)"""
+
+PERFORMANCE_CTE = f"""
+dim_ship AS (
+  SELECT DISTINCT {SHIP_KEY} AS shipping_option_sk, shipping_cost_type, shipping_cost, shipping_currency, ship_to_locations
+  FROM ship
+),
+bridge_ship AS (
+  SELECT DISTINCT {key('item_id')} AS item_listing_sk, {SHIP_KEY} AS shipping_option_sk FROM ship
+),
+dim_img AS (
+  SELECT DISTINCT {key('image_url', 'image_type')} AS image_sk, image_url, image_type FROM img
+),
+bridge_img AS (
+  SELECT DISTINCT {key('item_id')} AS item_listing_sk, {key('image_url', 'image_type')} AS image_sk FROM img
+),
+perf_base AS (
+  SELECT f.item_listing_sk, f.title, f.condition_sk, f.price_value, f.priority_listing,
+    f.top_rated_buying_experience, f.available_coupons,
+    min(ds.shipping_cost) AS shipping_cost,
+    count(DISTINCT di.image_url) AS image_count,
+    dc.condition_id
+  FROM fact f
+  LEFT JOIN bridge_ship bs ON f.item_listing_sk = bs.item_listing_sk
+  LEFT JOIN dim_ship ds ON bs.shipping_option_sk = ds.shipping_option_sk
+  LEFT JOIN bridge_img bi ON f.item_listing_sk = bi.item_listing_sk
+  LEFT JOIN dim_img di ON bi.image_sk = di.image_sk
+  LEFT JOIN dim_condition dc ON f.condition_sk = dc.condition_sk
+  GROUP BY f.item_listing_sk, f.title, f.condition_sk, f.price_value, f.priority_listing,
+    f.top_rated_buying_experience, f.available_coupons, dc.condition_id
+),
+perf AS (
+  SELECT *, CAST(
+    CAST(coalesce(top_rated_buying_experience, false) AS INTEGER)
+    + CAST(coalesce(available_coupons, false) AS INTEGER)
+    + CAST(coalesce(priority_listing, false) AS INTEGER)
+    + CAST(coalesce(shipping_cost <= 5, false) AS INTEGER)
+    + CAST(coalesce(TRY_CAST(condition_id AS DOUBLE) IN (1000, 1500), false) AS INTEGER)
+    + CAST(image_count >= 3 AS INTEGER) AS INTEGER) AS listing_quality_score
+  FROM perf_base
+)"""
+
+
+FACT_ITEM_LISTING = _with(STAGED_CTE, FACT_CTE) + "SELECT * FROM fact"
+
+DIM_CONDITION = _with(STAGED_CTE, DIM_CONDITION_CTE) + "SELECT * FROM dim_condition"
+
+DIM_CATEGORY = _with(STAGED_CTE, DIM_CATEGORY_CTE) + "SELECT * FROM dim_category"
+
+DIM_DATE = _with(STAGED_CTE) + f"""
+SELECT {key('d')} AS date_sk, d AS date,
+  CAST(year(d) AS INTEGER) AS year, CAST(month(d) AS INTEGER) AS month,
+  CAST(day(d) AS INTEGER) AS day, CAST(quarter(d) AS INTEGER) AS quarter,
+  dayname(d) AS day_of_week
+FROM (SELECT origin_day AS d FROM stg UNION SELECT creation_day FROM stg UNION SELECT load_day FROM stg)"""
+
+DIM_BUYING_OPTION = _with(STAGED_CTE) + f"""
+SELECT {key('buying_option')} AS buying_option_sk, buying_option
+FROM (SELECT DISTINCT unnest(buying_options) AS buying_option FROM stg)"""
+
+BRIDGE_ITEM_BUYING_OPTION = _with(STAGED_CTE) + f"""
+SELECT DISTINCT {key('item_id')} AS item_listing_sk, {key('o')} AS buying_option_sk
+FROM (SELECT item_id, unnest(buying_options) AS o FROM stg)"""
+
+DIM_SHIPPING_OPTION = _with(STAGED_CTE, SHIP_ROWS_CTE) + f"""
+SELECT {SHIP_KEY} AS shipping_option_sk, shipping_cost_type, shipping_cost, shipping_currency, ship_to_locations
+FROM (SELECT DISTINCT shipping_cost_type, shipping_cost, shipping_currency, ship_to_locations FROM ship)"""
+
+BRIDGE_ITEM_SHIPPING_OPTION = _with(STAGED_CTE, SHIP_ROWS_CTE) + f"""
+SELECT DISTINCT {key('item_id')} AS item_listing_sk, {SHIP_KEY} AS shipping_option_sk FROM ship"""
+
+DIM_IMAGE = _with(STAGED_CTE, IMAGE_ROWS_CTE) + f"""
+SELECT {key('image_url', 'image_type')} AS image_sk, image_url, image_type
+FROM (SELECT DISTINCT image_url, image_type FROM img)"""
+
+BRIDGE_ITEM_IMAGE = _with(STAGED_CTE, IMAGE_ROWS_CTE) + f"""
+SELECT DISTINCT {key('item_id')} AS item_listing_sk, {key('image_url', 'image_type')} AS image_sk FROM img"""
+
+SELLER_HISTORY = _with(STAGED_CTE, HISTORY_CTE) + "SELECT * FROM hist"
+
+DIM_SELLER = _with(STAGED_CTE, HISTORY_CTE) + f"""
+SELECT {key('seller_username_cleaned')} AS seller_sk, seller_username_cleaned AS seller_username,
+  seller_feedback_score, seller_feedback_percentage, valid_from, valid_to, true AS is_current
+FROM hist WHERE valid_to IS NULL"""
+
+CHECK_SELLER_OPEN_VERSIONS = """
+SELECT seller_username_cleaned, count(*) AS open_versions, max(valid_from) AS latest_valid_from
+FROM seller_snapshot WHERE valid_to IS NULL
+GROUP BY seller_username_cleaned HAVING count(*) > 1"""
+
+SELLER_FEEDBACK_TREND = _with(STAGED_CTE, HISTORY_CTE) + """
+, chained AS (
+  SELECT *, lag(seller_feedback_percentage) OVER (PARTITION BY seller_username_cleaned ORDER BY valid_from) AS prev_pct
+  FROM hist
+)
+SELECT seller_username_cleaned, count(*) AS versions, min(valid_from) AS first_seen, max(valid_from) AS last_seen,
+  arg_min_null(seller_feedback_score, valid_from) AS first_score, arg_max_null(seller_feedback_score, valid_from) AS last_score,
+  CAST(arg_max_null(seller_feedback_score, valid_from) - arg_min_null(seller_feedback_score, valid_from) AS INTEGER) AS score_gain,
+  min(seller_feedback_percentage) AS min_percentage, max(seller_feedback_percentage) AS max_percentage,
+  count(*) FILTER (WHERE seller_feedback_percentage < prev_pct) AS percentage_drops
+FROM chained GROUP BY seller_username_cleaned"""
+
+SELLER_FEEDBACK_AT_CREATION = _with(STAGED_CTE, HISTORY_CTE) + """
+SELECT s.item_id, s.seller_username, s.item_creation_date, s.load_timestamp,
+  h.valid_from AS version_valid_from, h.seller_feedback_score AS feedback_score_at_creation,
+  h.seller_feedback_percentage AS feedback_percentage_at_creation
+FROM stg s LEFT JOIN hist h
+  ON h.seller_username_cleaned = s.seller_username
+ AND h.valid_from <= s.item_creation_date
+ AND (h.valid_to IS NULL OR s.item_creation_date < h.valid_to)
+WHERE s.seller_username IS NOT NULL"""
+
+MART_CATEGORY_PRICE_BANDS_EXACT = _with(STAGED_CTE, FACT_CTE) + """
+SELECT category_sk,
+  quantile_cont(price_value, 0.25) AS price_p25, quantile_cont(price_value, 0.5) AS price_median,
+  quantile_cont(price_value, 0.75) AS price_p75, avg(price_value) AS avg_price, stddev_samp(price_value) AS price_stddev
+FROM fact GROUP BY category_sk"""
+
+MART_CONDITION_PRICE_INDEX = _with(STAGED_CTE, FACT_CTE) + """
+, overall AS (SELECT avg(price_value) AS a, stddev_samp(price_value) AS s FROM fact)
+SELECT condition_sk, count(*) AS item_count, min(price_value) AS min_price, max(price_value) AS max_price,
+  avg(price_value) AS avg_price, stddev_samp(price_value) AS stddev_price,
+  (avg(price_value) - any_value(overall.a)) / nullif(any_value(overall.s), 0) AS normalized_price_score
+FROM fact, overall GROUP BY condition_sk"""
+
+MART_ITEM_PERFORMANCE = (
+    _with(STAGED_CTE, FACT_CTE, SHIP_ROWS_CTE, IMAGE_ROWS_CTE, DIM_CONDITION_CTE, PERFORMANCE_CTE)
+    + """
+SELECT item_listing_sk, title, condition_sk, price_value, priority_listing, top_rated_buying_experience,
+  available_coupons, shipping_cost, image_count, condition_id, listing_quality_score
+FROM perf"""
+)
+
+CHECK_NON_NEGATIVE = (
+    _with(STAGED_CTE, FACT_CTE, SHIP_ROWS_CTE, IMAGE_ROWS_CTE, DIM_CONDITION_CTE, PERFORMANCE_CTE)
+    + """
+SELECT item_listing_sk, title, condition_sk, price_value, priority_listing, top_rated_buying_experience,
+  available_coupons, shipping_cost, image_count, condition_id, listing_quality_score
+FROM perf WHERE price_value < 0"""
+)
+
+IMAGE_COUNT_DISTRIBUTION = (
+    _with(STAGED_CTE, FACT_CTE, SHIP_ROWS_CTE, IMAGE_ROWS_CTE, DIM_CONDITION_CTE, PERFORMANCE_CTE)
+    + """
+SELECT image_count, count(*) AS listings, avg(listing_quality_score) AS avg_score FROM perf GROUP BY image_count"""
+)
+
+CHECK_NOT_NULL = _with(STAGED_CTE, SHIP_ROWS_CTE) + f"""
+SELECT {SHIP_KEY} AS shipping_option_sk, shipping_cost_type, shipping_cost, shipping_currency, ship_to_locations
+FROM (SELECT DISTINCT shipping_cost_type, shipping_cost, shipping_currency, ship_to_locations FROM ship)
+WHERE shipping_currency IS NULL"""
+
+CHECK_UNIQUE = _with(STAGED_CTE) + """
+SELECT item_id, count(*) AS n FROM stg WHERE item_id IS NOT NULL GROUP BY item_id HAVING count(*) > 1"""
+
+CHECK_RELATIONSHIP = _with(STAGED_CTE, FACT_CTE, HISTORY_CTE) + f"""
+SELECT item_id, seller_sk FROM fact
+WHERE seller_sk IS NOT NULL
+  AND seller_sk NOT IN (SELECT {key('seller_username_cleaned')} FROM hist WHERE valid_to IS NULL)"""
+
+CHECK_ACCEPTED_VALUES = _with(STAGED_CTE, FACT_CTE) + """
+SELECT item_id, price_currency FROM fact
+WHERE price_currency IS NOT NULL AND price_currency NOT IN ('USD', 'EUR', 'GBP', 'JPY')"""
+
+CONFLICTING_DIMENSION_LABELS = _with(STAGED_CTE, DIM_CONDITION_CTE, DIM_CATEGORY_CTE) + """
+SELECT 'condition' AS dimension, condition_id AS id,
+  list_sort(list(DISTINCT condition) FILTER (WHERE condition IS NOT NULL)) AS labels,
+  count(DISTINCT condition) + max(CASE WHEN condition IS NULL THEN 1 ELSE 0 END) AS n_labels
+FROM dim_condition GROUP BY condition_id
+HAVING count(DISTINCT condition) + max(CASE WHEN condition IS NULL THEN 1 ELSE 0 END) > 1
+UNION ALL
+SELECT 'category', category_id,
+  list_sort(list(DISTINCT category_name) FILTER (WHERE category_name IS NOT NULL)),
+  count(DISTINCT category_name) + max(CASE WHEN category_name IS NULL THEN 1 ELSE 0 END)
+FROM dim_category GROUP BY category_id
+HAVING count(DISTINCT category_name) + max(CASE WHEN category_name IS NULL THEN 1 ELSE 0 END) > 1"""
+
+NEW_VS_USED_PRICE_PREMIUM = _with(STAGED_CTE) + """
+, g AS (
+  SELECT category_id,
+    count(*) FILTER (WHERE condition_id = '1000') AS new_count,
+    count(*) FILTER (WHERE condition_id = '3000') AS used_count,
+    quantile_cont(price_value, 0.5) FILTER (WHERE condition_id = '1000') AS new_median,
+    quantile_cont(price_value, 0.5) FILTER (WHERE condition_id = '3000') AS used_median
+  FROM stg WHERE price_value IS NOT NULL GROUP BY category_id
+)
+SELECT *, new_median / nullif(used_median, 0) AS premium FROM g WHERE new_count > 0 AND used_count > 0"""
+
+CONDITION_PRICE_BY_CATEGORY = _with(STAGED_CTE) + """
+SELECT category_id, condition_id, count(*) AS listings, count(price_value) AS priced,
+  avg(price_value) AS avg_price, min(price_value) AS min_price, max(price_value) AS max_price
+FROM stg GROUP BY category_id, condition_id"""
+
+CATEGORY_PRICE_VOLATILITY = _with(STAGED_CTE) + """
+, g AS (
+  SELECT category_id, count(price_value) AS n, avg(price_value) AS mean_price, stddev_samp(price_value) AS stddev_price
+  FROM stg WHERE price_value IS NOT NULL GROUP BY category_id
+  HAVING count(price_value) >= 2 AND avg(price_value) > 0
+)
+SELECT *, stddev_price / mean_price AS cv,
+  CAST(rank() OVER (ORDER BY stddev_price / mean_price DESC) AS INTEGER) AS volatility_rank
+FROM g"""
+
+COUNTRY_CATEGORY_PERFORMANCE = _with(STAGED_CTE) + f"""
+SELECT item_location_country, category_id, count(*) AS listings, avg({ROW_SCORE}) AS avg_score,
+  avg(price_value) AS avg_price,
+  count(*) FILTER (WHERE top_rated_buying_experience) / count(*) AS top_rated_share
+FROM stg GROUP BY item_location_country, category_id"""
+
+MARKETPLACE_LISTING_QUALITY = _with(STAGED_CTE) + f"""
+, s AS (SELECT listing_marketplace_id, {ROW_SCORE} AS score FROM stg)
+SELECT listing_marketplace_id, count(*) AS listings, avg(score) AS avg_score,
+  count(*) FILTER (WHERE score >= 4) / count(*) AS high_quality_share, CAST(max(score) AS INTEGER) AS max_score
+FROM s GROUP BY listing_marketplace_id"""
+
+QUALITY_PRICE_RELATIONSHIP = _with(STAGED_CTE) + f"""
+, s AS (SELECT category_id, CAST({ROW_SCORE} AS DOUBLE) AS score, price_value FROM stg WHERE price_value IS NOT NULL)
+SELECT category_id, count(*) AS n,
+  CASE WHEN count(*) >= 2 AND var_pop(score) > 0 AND var_pop(price_value) > 0 THEN corr(score, price_value) END AS correlation
+FROM s GROUP BY category_id"""
+
+COUPON_PRICE_EFFECT = _with(STAGED_CTE) + """
+SELECT category_id,
+  count(*) FILTER (WHERE available_coupons) AS with_count,
+  count(*) FILTER (WHERE NOT available_coupons) AS without_count,
+  avg(price_value) FILTER (WHERE available_coupons) AS with_avg,
+  avg(price_value) FILTER (WHERE NOT available_coupons) AS without_avg,
+  avg(price_value) FILTER (WHERE available_coupons) - avg(price_value) FILTER (WHERE NOT available_coupons) AS difference
+FROM stg WHERE price_value IS NOT NULL AND available_coupons IS NOT NULL GROUP BY category_id"""
+
+UNDERPRICED_LISTINGS = _with(STAGED_CTE, FACT_CTE) + """
+, q AS (SELECT category_sk, quantile_cont(price_value, 0.25) AS price_p25 FROM fact GROUP BY category_sk)
+SELECT f.item_id, f.category_sk, f.price_value, q.price_p25,
+  CASE WHEN q.price_p25 > 0 THEN f.price_value / q.price_p25 END AS price_ratio
+FROM fact f JOIN q USING (category_sk) WHERE f.price_value < q.price_p25"""
+
+CATEGORY_PRICE_OUTLIERS = _with(STAGED_CTE) + """
+, g AS (SELECT category_id, avg(price_value) AS m, stddev_samp(price_value) AS s FROM stg GROUP BY category_id)
+SELECT t.item_id, t.category_id, t.price_value, g.m AS category_mean, g.s AS category_stddev,
+  (t.price_value - g.m) / g.s AS z
+FROM stg t JOIN g ON t.category_id IS NOT DISTINCT FROM g.category_id
+WHERE t.price_value IS NOT NULL AND g.s > 0 AND abs(t.price_value - g.m) > 3 * g.s"""
+
+TOP_SELLERS_PER_CATEGORY = _with(STAGED_CTE) + """
+, c AS (
+  SELECT category_id, seller_username, count(DISTINCT item_id) AS listings
+  FROM stg WHERE seller_username IS NOT NULL GROUP BY category_id, seller_username
+), r AS (
+  SELECT *, row_number() OVER (PARTITION BY category_id ORDER BY listings DESC, seller_username ASC) AS seller_rank FROM c
+)
+SELECT category_id, CAST(seller_rank AS INTEGER) AS seller_rank, seller_username, listings FROM r WHERE seller_rank <= 5"""
+
+FREE_SHIPPING_SHARE = _with(STAGED_CTE) + """
+, s AS (
+  SELECT category_id, coalesce(list_bool_or(list_transform(shipping_options,
+      lambda o: coalesce(o.shippingCostType = 'FIXED' AND TRY_CAST(o.shippingCost.value AS DOUBLE) = 0, false))), false) AS free
+  FROM stg
+)
+SELECT category_id, count(*) AS listings, count(*) FILTER (WHERE free) AS free_shipping,
+  count(*) FILTER (WHERE free) / count(*) AS share
+FROM s GROUP BY category_id"""
+
+BUYING_OPTION_MIX = _with(STAGED_CTE) + """
+, o AS (SELECT category_id, item_id, unnest(buying_options) AS buying_option FROM stg),
+t AS (SELECT category_id, count(DISTINCT item_id) AS items FROM stg GROUP BY category_id)
+SELECT o.category_id, o.buying_option, count(DISTINCT o.item_id) AS listings,
+  count(DISTINCT o.item_id) / any_value(t.items) AS share
+FROM o JOIN t ON o.category_id IS NOT DISTINCT FROM t.category_id
+GROUP BY o.category_id, o.buying_option"""
+
+DAILY_NEW_LISTINGS = _with(STAGED_CTE) + """
+SELECT batch_id, category_id, count(*) AS rows, count(DISTINCT item_id) AS distinct_items,
+  count(DISTINCT seller_username) AS distinct_sellers, avg(price_value) AS avg_price
+FROM stg GROUP BY batch_id, category_id"""
+
+ROLLING_CATEGORY_MEDIAN_PRICE = _with(STAGED_CTE) + """
+, p AS (SELECT category_id, load_day AS day, price_value FROM stg WHERE price_value IS NOT NULL),
+d AS (SELECT DISTINCT category_id, day FROM p)
+SELECT d.category_id, d.day, count(*) AS window_rows, quantile_cont(p.price_value, 0.5) AS median_price
+FROM d JOIN p ON p.category_id IS NOT DISTINCT FROM d.category_id
+  AND p.day BETWEEN d.day - INTERVAL 6 DAY AND d.day
+GROUP BY d.category_id, d.day"""
+
+MONTHLY_CATEGORY_PRICE_BANDS = _with(STAGED_CTE) + """
+SELECT category_id, CAST(date_trunc('month', creation_day) AS DATE) AS month, count(price_value) AS n,
+  quantile_cont(price_value, 0.25) AS price_p25, quantile_cont(price_value, 0.5) AS price_median,
+  quantile_cont(price_value, 0.75) AS price_p75
+FROM stg WHERE price_value IS NOT NULL GROUP BY category_id, month"""
+
+SELLER_LISTING_SUMMARY = _with(STAGED_CTE) + f"""
+, s AS (SELECT *, {ROW_SCORE} AS score,
+    row_number() OVER (PARTITION BY seller_username_cleaned
+      ORDER BY load_timestamp DESC NULLS LAST, seller_feedback_score DESC NULLS LAST) AS rn
+  FROM stg)
+SELECT seller_username_cleaned, count(*) AS listings, count(DISTINCT item_id) AS distinct_items,
+  count(DISTINCT category_id) AS categories, avg(price_value) AS avg_price, avg(score) AS avg_score,
+  CASE WHEN seller_username_cleaned <> 'ANONYMOUS'
+       THEN any_value(seller_feedback_score) FILTER (WHERE rn = 1) END AS latest_feedback_score
+FROM s GROUP BY seller_username_cleaned"""
+
+LATEST_LISTING_STATE = _with(STAGED_CTE) + """
+, r AS (SELECT *, row_number() OVER (PARTITION BY item_id
+      ORDER BY load_timestamp DESC, price_value DESC NULLS LAST, title DESC NULLS LAST,
+               price_currency DESC NULLS LAST, seller_username DESC NULLS LAST,
+               category_id DESC NULLS LAST, batch_id DESC NULLS LAST) AS rn,
+    count(*) OVER (PARTITION BY item_id) AS loads,
+    min(load_timestamp) OVER (PARTITION BY item_id) AS first_load
+  FROM stg)
+SELECT item_id, title, price_value, price_currency, seller_username, category_id, load_timestamp, batch_id, loads, first_load
+FROM r WHERE rn = 1"""
+
+DUPLICATE_LISTINGS_REPORT = """
+WITH d AS (SELECT *, count(*) AS c FROM listing_raw GROUP BY ALL)
+SELECT item_id, sum(c)::BIGINT AS rows, count(*) AS distinct_rows, count(DISTINCT load_timestamp) AS distinct_loads,
+  count(DISTINCT price_value) AS distinct_prices, count(DISTINCT batch_id) AS batches
+FROM d GROUP BY item_id HAVING sum(c) > 1"""
+
+BATCH_AUDIT = """
+WITH d AS (SELECT *, count(*) AS c FROM listing_raw GROUP BY ALL),
+copies AS (SELECT batch_id, count(*) AS distinct_rows FROM d GROUP BY batch_id),
+items AS (
+  SELECT batch_id, count(*) AS distinct_items, count(*) FILTER (WHERE n > 1) AS repeated_items
+  FROM (SELECT batch_id, item_id, count(*) AS n FROM listing_raw GROUP BY batch_id, item_id) GROUP BY batch_id
+),
+base AS (
+  SELECT batch_id, count(*) AS rows, count(DISTINCT seller_username) AS named_sellers,
+    min(item_creation_date) AS min_created, max(item_creation_date) AS max_created,
+    min(load_timestamp) AS min_load, max(load_timestamp) AS max_load,
+    count(*) FILTER (WHERE item_creation_date < load_timestamp - INTERVAL 24 HOUR) AS late_rows
+  FROM listing_raw GROUP BY batch_id
+)
+SELECT b.batch_id, b.rows, i.distinct_items, i.repeated_items, b.rows - c.distinct_rows AS exact_copies,
+  b.named_sellers, b.min_created, b.max_created, b.min_load, b.max_load, b.late_rows
+FROM base b JOIN items i USING (batch_id) JOIN copies c USING (batch_id)"""
+
+LISTING_PRICE_CHANGES = """
+WITH e AS (
+  SELECT p.landed_at, e.itemId AS item_id, TRY_CAST(e.price.value AS DOUBLE) AS price
+  FROM search_pages p, unnest(p.itemSummaries) AS t(e)
+), o AS (SELECT * FROM e WHERE item_id IS NOT NULL AND price IS NOT NULL)
+SELECT item_id, count(*) AS n_observations, min(landed_at) AS first_landed, max(landed_at) AS last_landed,
+  arg_min(price, (landed_at, price)) AS first_price, arg_max(price, (landed_at, price)) AS last_price,
+  count(DISTINCT price) AS distinct_prices
+FROM o GROUP BY item_id HAVING count(DISTINCT price) >= 2"""
+
+CONDITION_PRICE_INDEX_LABELLED = _with(STAGED_CTE, FACT_CTE, DIM_CONDITION_CTE) + """
+, overall AS (SELECT avg(price_value) AS a, stddev_samp(price_value) AS s FROM fact),
+idx AS (
+  SELECT condition_sk, count(*) AS item_count, min(price_value) AS min_price, max(price_value) AS max_price,
+    avg(price_value) AS avg_price, stddev_samp(price_value) AS stddev_price,
+    (avg(price_value) - any_value(overall.a)) / nullif(any_value(overall.s), 0) AS normalized_price_score
+  FROM fact, overall GROUP BY condition_sk
+)
+SELECT i.condition_sk, d.condition_id, d.condition, i.item_count, i.min_price, i.max_price, i.avg_price,
+  i.stddev_price, i.normalized_price_score
+FROM idx i LEFT JOIN dim_condition d USING (condition_sk)"""
+
 
 def all_queries() -> dict[str, str]:
     """Query name -> DuckDB SQL."""
-    return {}
+    return {
+        "fact_item_listing": FACT_ITEM_LISTING,
+        "dim_condition": DIM_CONDITION,
+        "dim_category": DIM_CATEGORY,
+        "dim_date": DIM_DATE,
+        "dim_buying_option": DIM_BUYING_OPTION,
+        "dim_shipping_option": DIM_SHIPPING_OPTION,
+        "dim_image": DIM_IMAGE,
+        "bridge_item_buying_option": BRIDGE_ITEM_BUYING_OPTION,
+        "bridge_item_shipping_option": BRIDGE_ITEM_SHIPPING_OPTION,
+        "bridge_item_image": BRIDGE_ITEM_IMAGE,
+        "seller_history": SELLER_HISTORY,
+        "dim_seller": DIM_SELLER,
+        "check_seller_open_versions": CHECK_SELLER_OPEN_VERSIONS,
+        "seller_feedback_trend": SELLER_FEEDBACK_TREND,
+        "seller_feedback_at_creation": SELLER_FEEDBACK_AT_CREATION,
+        "mart_category_price_bands_exact": MART_CATEGORY_PRICE_BANDS_EXACT,
+        "mart_condition_price_index": MART_CONDITION_PRICE_INDEX,
+        "mart_item_performance": MART_ITEM_PERFORMANCE,
+        "condition_price_index_labelled": CONDITION_PRICE_INDEX_LABELLED,
+        "check_not_null": CHECK_NOT_NULL,
+        "check_unique": CHECK_UNIQUE,
+        "check_relationship": CHECK_RELATIONSHIP,
+        "check_accepted_values": CHECK_ACCEPTED_VALUES,
+        "check_non_negative": CHECK_NON_NEGATIVE,
+        "conflicting_dimension_labels": CONFLICTING_DIMENSION_LABELS,
+        "new_vs_used_price_premium": NEW_VS_USED_PRICE_PREMIUM,
+        "condition_price_by_category": CONDITION_PRICE_BY_CATEGORY,
+        "category_price_volatility": CATEGORY_PRICE_VOLATILITY,
+        "country_category_performance": COUNTRY_CATEGORY_PERFORMANCE,
+        "marketplace_listing_quality": MARKETPLACE_LISTING_QUALITY,
+        "quality_price_relationship": QUALITY_PRICE_RELATIONSHIP,
+        "coupon_price_effect": COUPON_PRICE_EFFECT,
+        "underpriced_listings": UNDERPRICED_LISTINGS,
+        "category_price_outliers": CATEGORY_PRICE_OUTLIERS,
+        "top_sellers_per_category": TOP_SELLERS_PER_CATEGORY,
+        "free_shipping_share": FREE_SHIPPING_SHARE,
+        "buying_option_mix": BUYING_OPTION_MIX,
+        "image_count_distribution": IMAGE_COUNT_DISTRIBUTION,
+        "daily_new_listings": DAILY_NEW_LISTINGS,
+        "rolling_category_median_price": ROLLING_CATEGORY_MEDIAN_PRICE,
+        "monthly_category_price_bands": MONTHLY_CATEGORY_PRICE_BANDS,
+        "seller_listing_summary": SELLER_LISTING_SUMMARY,
+        "latest_listing_state": LATEST_LISTING_STATE,
+        "duplicate_listings_report": DUPLICATE_LISTINGS_REPORT,
+        "batch_audit": BATCH_AUDIT,
+        "listing_price_changes": LISTING_PRICE_CHANGES,
+    }
