@@ -21,20 +21,27 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Factors of the model: name -> expression over staged rows. NULL is a level.
+# Factors of the model, each a staged column; currency text is normalised first.
+# NULL is a level of its own.
 MISSING = "~"
-FACTORS = {
-    "f_currency": F.upper(F.trim(F.col("price_currency"))),
-    "f_category": F.col("category_id"),
-    "f_condition": F.col("condition_id"),
-}
+FACTORS = ["f_currency", "f_category", "f_condition"]
+
+
+def _factor_columns() -> dict[str, Column]:
+    return {
+        "f_currency": F.upper(F.trim(F.col("price_currency"))),
+        "f_category": F.col("category_id"),
+        "f_condition": F.col("condition_id"),
+    }
+
+
 ROUNDS = 4
 MEDIAN_ACCURACY = 10000
 
 
 def model_frame(stg: DataFrame, keep: list[str]) -> DataFrame:
     """Staged rows with positive prices: kept columns, factor levels and log price."""
-    levels = [F.coalesce(expr, F.lit(MISSING)).alias(name) for name, expr in FACTORS.items()]
+    levels = [F.coalesce(expr, F.lit(MISSING)).alias(name) for name, expr in _factor_columns().items()]
     return stg.filter(F.col("price_value") > 0).select(*keep, *levels, F.log("price_value").alias("_y"))
 
 
