@@ -92,7 +92,8 @@ def mart_item_performance(
     the fact, times each distinct condition id the condition dimension holds for
     that key. Each bridge is joined to its dimension and aggregated to one row per
     listing *before* meeting the fact, so listings with many shipping options and
-    many images never multiply (``min`` and ``count distinct`` ignore duplicates).
+    many images never multiply (``min`` and ``count distinct`` ignore duplicates, so
+    the bridges may also be given before de-duplication).
     The dimension joins are left to the planner: adaptive execution broadcasts a
     dimension only when its measured size is small.
     """
@@ -108,15 +109,21 @@ def mart_item_performance(
         .groupBy("item_listing_sk")
         .agg(F.count_distinct("image_url").alias("image_count"))
     )
-    listings = fact.select(
-        "item_listing_sk",
-        "title",
-        "condition_sk",
-        "price_value",
-        "priority_listing",
-        "top_rated_buying_experience",
-        "available_coupons",
-    ).distinct()
+    # Clustering by the listing key first lets the distinct and both joins reuse one
+    # shuffle; repeated fact rows are rare, so little is lost without map-side merging.
+    listings = (
+        fact.select(
+            "item_listing_sk",
+            "title",
+            "condition_sk",
+            "price_value",
+            "priority_listing",
+            "top_rated_buying_experience",
+            "available_coupons",
+        )
+        .repartition("item_listing_sk")
+        .distinct()
+    )
     conditions = dim_condition.select("condition_sk", "condition_id").distinct()
     joined = (
         listings.join(shipping, "item_listing_sk", "left")

@@ -201,6 +201,26 @@ def bridge_item_shipping_option(stg: DataFrame) -> DataFrame:
     )
 
 
+def shipping_links(stg: DataFrame) -> DataFrame:
+    """The shipping bridge's pairs before de-duplication (one per option element).
+
+    For consumers that aggregate with ``min`` or ``count distinct``, which ignore
+    repeats, this saves the bridge's shuffle.
+    """
+    return shipping_option_rows(stg, with_item=True).select(
+        surrogate_key("item_id").alias("item_listing_sk"),
+        shipping_option_key().alias("shipping_option_sk"),
+    )
+
+
+def image_links(stg: DataFrame) -> DataFrame:
+    """The image bridge's pairs before de-duplication (one per image element)."""
+    return image_rows(stg, with_item=True).select(
+        surrogate_key("item_id").alias("item_listing_sk"),
+        surrogate_key("image_url", "image_type").alias("image_sk"),
+    )
+
+
 def image_rows(stg: DataFrame, with_item: bool = False) -> DataFrame:
     """One row per thumbnail and additional-image element, tagged by role.
 

@@ -170,7 +170,15 @@ def mart_condition_price_index(spark: SparkSession, root: str) -> DataFrame:
 
 def mart_item_performance(spark: SparkSession, root: str) -> DataFrame:
     """Per listing: cheapest shipping, image count, condition code and quality score."""
-    return star_jobs.mart_frames(_star(spark, root))["mart_item_performance"]
+    stg = _stg(spark, root)
+    return marts.mart_item_performance(
+        star.fact_item_listing(stg),
+        star.shipping_links(stg),
+        star.dim_shipping_option(stg),
+        star.image_links(stg),
+        star.dim_image(stg),
+        star.dim_condition(stg),
+    )
 
 
 def condition_price_index_labelled(spark: SparkSession, root: str) -> DataFrame:
