@@ -8,28 +8,18 @@ from pyspark.sql import functions as F
 QUARTILES = [0.25, 0.5, 0.75]
 
 
-def exact_quantiles(value: Column, qs: list[float], frequency: Column | None = None) -> Column:
-    """Exact quantiles by linear interpolation at position q * (n - 1); NULLs ignored.
-
-    Spark keeps one counter per distinct value per group and merges partial
-    aggregates across partitions, so a hot group does not land in one task.
-    """
-    if frequency is None:
-        return F.percentile(value, qs)
-    return F.percentile(value, qs, frequency)
-
-
 def approx_quantiles(value: Column, qs: list[float], accuracy: int = 10000) -> Column:
     """Approximate quantiles (Greenwald-Khanna sketch); rank error about n / accuracy."""
     return F.percentile_approx(value, qs, accuracy)
 
 
-def price_band_aggs(price: Column, exact: bool = False, accuracy: int = 10000) -> list[Column]:
-    """p25, median, p75, mean and sample standard deviation of a price column.
+def price_band_aggs(price: Column, accuracy: int = 10000) -> list[Column]:
+    """Approximate p25, median and p75, mean and sample deviation of a price column.
 
-    All three quantiles come from one sketch (or one exact aggregate) per group.
+    All three quantiles come from one sketch per group. Exact quantiles are computed
+    by rank in ``operators.quantiles``.
     """
-    qs = exact_quantiles(price, QUARTILES) if exact else approx_quantiles(price, QUARTILES, accuracy)
+    qs = approx_quantiles(price, QUARTILES, accuracy)
     return [
         qs.alias("_quartiles"),
         F.avg(price).alias("avg_price"),

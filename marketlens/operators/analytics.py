@@ -15,7 +15,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketlens.functions.scores import row_quality_score
-from marketlens.functions.stats import QUARTILES, exact_quantiles, safe_ratio
+from marketlens.functions.stats import QUARTILES, safe_ratio
+from marketlens.operators.quantiles import grouped_quantiles
 from marketlens.operators.topk import top_k_per_group
 from marketlens.schemas import ANONYMOUS
 
@@ -33,22 +34,29 @@ def _priced(stg: DataFrame) -> DataFrame:
 
 
 def new_vs_used_price_premium(stg: DataFrame) -> DataFrame:
-    """Per category: median price of new against used listings."""
-    price = F.col("price_value")
-    is_new = F.col("condition_id") == F.lit(NEW_CONDITION_ID)
-    is_used = F.col("condition_id") == F.lit(USED_CONDITION_ID)
-    return (
+    """Per category: median price of new against used listings (exact medians)."""
+    kind = (
+        F.when(F.col("condition_id") == F.lit(NEW_CONDITION_ID), F.lit("new"))
+        .when(F.col("condition_id") == F.lit(USED_CONDITION_ID), F.lit("used"))
+    )
+    rows = (
         _priced(stg)
         .filter(F.col("condition_id").isin(NEW_CONDITION_ID, USED_CONDITION_ID))
-        .groupBy("category_id")
-        .agg(
-            F.count_if(is_new).alias("new_count"),
-            F.count_if(is_used).alias("used_count"),
-            F.percentile(F.when(is_new, price), 0.5).alias("new_median"),
-            F.percentile(F.when(is_used, price), 0.5).alias("used_median"),
-        )
-        .filter((F.col("new_count") > 0) & (F.col("used_count") > 0))
+        .select("category_id", kind.alias("_kind"), "price_value")
+    )
+    counts = rows.groupBy("category_id").agg(
+        F.count_if(F.col("_kind") == "new").alias("new_count"),
+        F.count_if(F.col("_kind") == "used").alias("used_count"),
+    )
+    medians = grouped_quantiles(rows, ["category_id", "_kind"], "price_value", [0.5], ["_median"])
+    pivoted = medians.groupBy("category_id").agg(
+        F.max(F.when(F.col("_kind") == "new", F.col("_median"))).alias("new_median"),
+        F.max(F.when(F.col("_kind") == "used", F.col("_median"))).alias("used_median"),
+    )
+    return (
+        _join_on_category(counts.filter((F.col("new_count") > 0) & (F.col("used_count") > 0)), pivoted)
         .withColumn("premium", safe_ratio(F.col("new_median"), F.col("used_median")))
+        .select("category_id", "new_count", "used_count", "new_median", "used_median", "premium")
     )
 
 
@@ -185,9 +193,7 @@ def underpriced_listings(fact: DataFrame) -> DataFrame:
     The quartile table has one row per category key; the planner broadcasts it
     when its measured size is small and shuffles otherwise.
     """
-    p25 = fact.groupBy("category_sk").agg(
-        F.percentile("price_value", 0.25).alias("price_p25")
-    )
+    p25 = grouped_quantiles(fact, ["category_sk"], "price_value", [0.25], ["price_p25"])
     return (
         fact.filter(F.col("price_value").isNotNull())
         .select("item_id", "category_sk", "price_value")
@@ -315,8 +321,8 @@ def rolling_category_median_price(stg: DataFrame, days: int = 7) -> DataFrame:
 
     Each (category, day, price) is counted once, then copied forward to the days
     whose window contains it, and an exact weighted median is taken per (category,
-    day). Work is ``days`` times the number of distinct prices per day, spread over
-    all (category, day) groups; no window sorts a category's whole history.
+    day) by rank (``operators.quantiles``). Work is ``days`` times the number of
+    distinct prices per day; no task sorts a category's whole history.
     """
     priced = _priced(stg).select("category_id", F.to_date("load_timestamp").alias("day"), "price_value")
     counted = priced.groupBy("category_id", "day", "price_value").agg(F.count(F.lit(1)).alias("_n"))
@@ -333,31 +339,37 @@ def rolling_category_median_price(stg: DataFrame, days: int = 7) -> DataFrame:
         spread["category_id"].eqNullSafe(p["_pc"]) & (spread["_target"] == p["_target"]),
         "left_semi",
     )
-    return in_window.groupBy("category_id", F.col("_target").alias("day")).agg(
-        F.sum("_n").alias("window_rows"),
-        exact_quantiles(F.col("price_value"), [0.5], F.col("_n")).getItem(0).alias("median_price"),
+    sizes = in_window.groupBy("category_id", "_target").agg(F.sum("_n").alias("window_rows"))
+    medians = grouped_quantiles(in_window, ["category_id", "_target"], "price_value", [0.5], ["median_price"], weight="_n")
+    return _join_on_keys(sizes, medians, ["category_id", "_target"]).select(
+        "category_id", F.col("_target").alias("day"), "window_rows", "median_price"
     )
 
 
 def monthly_category_price_bands(stg: DataFrame) -> DataFrame:
     """Per category and creation month: exact interpolated price quartiles."""
-    month = F.trunc(F.to_date("item_creation_date"), "month").alias("month")
-    price = F.col("price_value")
-    return (
-        _priced(stg)
-        .groupBy("category_id", month)
-        .agg(F.count(price).alias("n"), exact_quantiles(price, QUARTILES).alias("_q"))
-        .select(
-            "category_id",
-            "month",
-            "n",
-            F.get("_q", 0).alias("price_p25"),
-            F.get("_q", 1).alias("price_median"),
-            F.get("_q", 2).alias("price_p75"),
-        )
+    rows = _priced(stg).select(
+        "category_id", F.trunc(F.to_date("item_creation_date"), "month").alias("month"), "price_value"
+    )
+    sizes = rows.groupBy("category_id", "month").agg(F.count(F.lit(1)).alias("n"))
+    bands = grouped_quantiles(
+        rows, ["category_id", "month"], "price_value", QUARTILES, ["price_p25", "price_median", "price_p75"]
+    )
+    return _join_on_keys(sizes, bands, ["category_id", "month"]).select(
+        "category_id", "month", "n", "price_p25", "price_median", "price_p75"
     )
 
 
+def _join_on_keys(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
+    """Inner join on NULL-safe equality of ``keys``."""
+    r = right.select(*[F.col(c).alias("_k_" + c) if c in keys else F.col(c) for c in right.columns])
+    cond = None
+    for k in keys:
+        c = F.col(k).eqNullSafe(F.col("_k_" + k))
+        cond = c if cond is None else cond & c
+    return left.join(r, cond).drop(*["_k_" + k for k in keys])
+
+
 def seller_listing_summary(stg: DataFrame) -> DataFrame:
     """Per seller (anonymous listings together): volume, spread, price, score, feedback."""
     seller = F.col("seller_username_cleaned")

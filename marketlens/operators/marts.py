@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketlens.functions.scores import listing_quality_score
-from marketlens.functions.stats import price_band_aggs, safe_ratio, unpack_quartiles
+from marketlens.functions.stats import QUARTILES, price_band_aggs, safe_ratio, unpack_quartiles
+from marketlens.operators.quantiles import grouped_quantiles
 
 PERFORMANCE_COLUMNS = [
     "item_listing_sk",
@@ -33,12 +34,23 @@ def mart_category_price_bands(fact: DataFrame, exact: bool = False, accuracy: in
 
     Every fact row counts (repeats included); NULL prices are ignored. By default
     the quartiles come from one approximate sketch per group (rank error about
-    n / accuracy); ``exact=True`` interpolates at position q * (n - 1).
+    n / accuracy); ``exact=True`` interpolates at position q * (n - 1), computed by
+    rank so a large category is not ranked by one task (``operators.quantiles``).
     """
     price = F.col("price_value")
+    if exact:
+        moments = fact.groupBy("category_sk").agg(
+            F.avg(price).alias("avg_price"), F.stddev_samp(price).alias("price_stddev")
+        )
+        bands = grouped_quantiles(
+            fact, ["category_sk"], "price_value", QUARTILES, ["price_p25", "price_median", "price_p75"]
+        )
+        return moments.join(bands, "category_sk", "left").select(
+            "category_sk", "price_p25", "price_median", "price_p75", "avg_price", "price_stddev"
+        )
     return (
         fact.groupBy("category_sk")
-        .agg(*price_band_aggs(price, exact=exact, accuracy=accuracy))
+        .agg(*price_band_aggs(price, accuracy=accuracy))
         .select(
             "category_sk",
             *unpack_quartiles(),
