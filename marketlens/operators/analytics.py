@@ -421,3 +421,25 @@ def conflicting_dimension_labels(dim_condition: DataFrame, dim_category: DataFra
     return conflicts(dim_condition, "condition", "condition_id", "condition").unionByName(
         conflicts(dim_category, "category", "category_id", "category_name")
     )
+
+
+def seller_price_positioning(stg: DataFrame) -> DataFrame:
+    """Per named seller, category and currency: the seller's median price against the
+    median of all listings in that category and currency.
+
+    Prices are compared within one currency text, as they are not converted.
+    ``price_index`` is the seller's median over the market's, NULL when the market
+    median is 0.
+    """
+    priced = _priced(stg).select("seller_username", "category_id", "price_currency", "price_value")
+    named = priced.filter(F.col("seller_username").isNotNull())
+    market_keys = ["category_id", "price_currency"]
+    seller_keys = ["seller_username"] + market_keys
+    sizes = named.groupBy(*seller_keys).agg(F.count(F.lit(1)).alias("listings"))
+    seller = grouped_quantiles(named, seller_keys, "price_value", [0.5], ["seller_median"])
+    market = grouped_quantiles(priced, market_keys, "price_value", [0.5], ["market_median"])
+    return (
+        _join_on_keys(_join_on_keys(sizes, seller, seller_keys), market, market_keys)
+        .withColumn("price_index", safe_ratio(F.col("seller_median"), F.col("market_median")))
+        .select(*seller_keys, "listings", "seller_median", "market_median", "price_index")
+    )

@@ -360,6 +360,11 @@ def monthly_category_price_bands(spark: SparkSession, root: str) -> DataFrame:
     return analytics.monthly_category_price_bands(_stg(spark, root))
 
 
+def seller_price_positioning(spark: SparkSession, root: str) -> DataFrame:
+    """Per seller, category and currency: median price against the market median."""
+    return analytics.seller_price_positioning(_stg(spark, root))
+
+
 def seller_listing_summary(spark: SparkSession, root: str) -> DataFrame:
     """Per seller: volume, category spread, price, quality and latest feedback."""
     return analytics.seller_listing_summary(_stg(spark, root))

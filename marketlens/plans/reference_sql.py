@@ -480,6 +480,18 @@ SELECT i.condition_sk, d.condition_id, d.condition, i.item_count, i.min_price, i
 FROM idx i LEFT JOIN dim_condition d USING (condition_sk)"""
 
 
+SELLER_PRICE_POSITIONING = _with(STAGED_CTE) + """
+, p AS (SELECT seller_username, category_id, price_currency, price_value FROM stg WHERE price_value IS NOT NULL),
+s AS (
+  SELECT seller_username, category_id, price_currency, count(*) AS listings, quantile_cont(price_value, 0.5) AS seller_median
+  FROM p WHERE seller_username IS NOT NULL GROUP BY ALL
+),
+m AS (SELECT category_id, price_currency, quantile_cont(price_value, 0.5) AS market_median FROM p GROUP BY ALL)
+SELECT s.seller_username, s.category_id, s.price_currency, s.listings, s.seller_median, m.market_median,
+  s.seller_median / nullif(m.market_median, 0) AS price_index
+FROM s JOIN m ON s.category_id IS NOT DISTINCT FROM m.category_id AND s.price_currency IS NOT DISTINCT FROM m.price_currency"""
+
+
 def all_queries() -> dict[str, str]:
     """Query name -> DuckDB SQL."""
     return {
@@ -525,6 +537,7 @@ def all_queries() -> dict[str, str]:
         "rolling_category_median_price": ROLLING_CATEGORY_MEDIAN_PRICE,
         "monthly_category_price_bands": MONTHLY_CATEGORY_PRICE_BANDS,
         "seller_listing_summary": SELLER_LISTING_SUMMARY,
+        "seller_price_positioning": SELLER_PRICE_POSITIONING,
         "latest_listing_state": LATEST_LISTING_STATE,
         "duplicate_listings_report": DUPLICATE_LISTINGS_REPORT,
         "batch_audit": BATCH_AUDIT,
