@@ -492,6 +492,43 @@ SELECT s.seller_username, s.category_id, s.price_currency, s.listings, s.seller_
 FROM s JOIN m ON s.category_id IS NOT DISTINCT FROM m.category_id AND s.price_currency IS NOT DISTINCT FROM m.price_currency"""
 
 
+def _merge_into_snapshot(batch_filter: str) -> str:
+    """Seller observations of the staged rows passing ``batch_filter``, merged into
+    seller_snapshot: newer observations become versions, open versions close."""
+    return _with(STAGED_CTE) + f"""
+, obs AS (
+  SELECT seller_username_cleaned, load_timestamp,
+    arg_max(seller_feedback_score, (coalesce(item_creation_date, TIMESTAMPTZ '0001-01-01 00:00:00+00'), coalesce(item_id, ''),
+      coalesce(seller_feedback_score, -2147483648), coalesce(seller_feedback_percentage, -1e308))) AS seller_feedback_score,
+    arg_max(seller_feedback_percentage, (coalesce(item_creation_date, TIMESTAMPTZ '0001-01-01 00:00:00+00'), coalesce(item_id, ''),
+      coalesce(seller_feedback_score, -2147483648), coalesce(seller_feedback_percentage, -1e308))) AS seller_feedback_percentage
+  FROM stg WHERE seller_username_cleaned <> 'ANONYMOUS' AND ({batch_filter})
+  GROUP BY seller_username_cleaned, load_timestamp
+),
+latest AS (SELECT seller_username_cleaned, max(valid_from) AS latest FROM seller_snapshot GROUP BY 1),
+fresh AS (
+  SELECT o.* FROM obs o LEFT JOIN latest l USING (seller_username_cleaned)
+  WHERE l.latest IS NULL OR o.load_timestamp > l.latest
+),
+newv AS (
+  SELECT seller_username_cleaned, seller_feedback_score, seller_feedback_percentage, load_timestamp,
+    load_timestamp AS valid_from,
+    lead(load_timestamp) OVER (PARTITION BY seller_username_cleaned ORDER BY load_timestamp) AS valid_to
+  FROM fresh
+),
+first_new AS (SELECT seller_username_cleaned, min(valid_from) AS close_at FROM newv GROUP BY 1)
+SELECT s.seller_username_cleaned, s.seller_feedback_score, s.seller_feedback_percentage, s.load_timestamp, s.valid_from,
+  CASE WHEN s.valid_to IS NULL THEN f.close_at ELSE s.valid_to END AS valid_to
+FROM seller_snapshot s LEFT JOIN first_new f USING (seller_username_cleaned)
+UNION ALL
+SELECT * FROM newv"""
+
+
+SCD2_APPLY = _merge_into_snapshot("batch_id = '2024-06-03'")
+
+SNAPSHOT_SELLERS = _merge_into_snapshot("true")
+
+
 def all_queries() -> dict[str, str]:
     """Query name -> DuckDB SQL."""
     return {
@@ -508,6 +545,8 @@ def all_queries() -> dict[str, str]:
         "seller_history": SELLER_HISTORY,
         "dim_seller": DIM_SELLER,
         "check_seller_open_versions": CHECK_SELLER_OPEN_VERSIONS,
+        "scd2_apply": SCD2_APPLY,
+        "snapshot_sellers": SNAPSHOT_SELLERS,
         "seller_feedback_trend": SELLER_FEEDBACK_TREND,
         "seller_feedback_at_creation": SELLER_FEEDBACK_AT_CREATION,
         "mart_category_price_bands_exact": MART_CATEGORY_PRICE_BANDS_EXACT,
