@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 NULL_TOKEN = "_null_"
 
@@ -31,3 +32,24 @@ def surrogate_key(*parts: Column | str) -> Column:
 def amount_text(amount: Column) -> Column:
     """An amount as the key text ``5.0000`` (decimal with four places)."""
     return amount.try_cast("decimal(18,4)").cast("string")
+
+
+def row_digest(df_schema: StructType, cols: list[str]) -> Column:
+    """128-bit digest of whole rows: equal exactly when all ``cols`` are equal.
+
+    NULLs compare equal (a NULL field is omitted from the JSON text, whose field
+    names make that unambiguous) and -0.0 equals 0.0, as in SQL ``DISTINCT``.
+    Timestamps enter as whole microseconds, as JSON text would round them to
+    milliseconds. Used to find exact copies while shuffling 16 bytes per row
+    instead of the row.
+    """
+    parts = []
+    for name in cols:
+        c = F.col(name)
+        kind = df_schema[name].dataType.typeName()
+        if kind in ("double", "float"):
+            c = F.when(c == 0, F.lit(0.0)).otherwise(c)
+        elif kind in ("timestamp", "timestamp_ntz"):
+            c = F.unix_micros(c.cast("timestamp"))
+        parts.append(c.alias(name))
+    return F.md5(F.to_json(F.struct(*parts)))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketlens import schemas
+from marketlens.functions.keys import row_digest
 from marketlens.operators.ingest import page_elements
 from marketlens.operators.staging import first_category_id
 
@@ -100,15 +101,28 @@ def merge_state(state: DataFrame, new_raw: DataFrame) -> DataFrame:
     ).select(*STATE_COLUMNS)
 
 
+def _distinct_rows(raw: DataFrame) -> DataFrame:
+    """One row per distinct raw row (NULLs equal): its item, load, price and batch,
+    and how many copies it has. Rows are told apart by a digest, so the shuffle
+    carries narrow rows."""
+    digest = row_digest(raw.schema, schemas.RAW_COLUMNS)
+    return raw.groupBy("item_id", digest.alias("_row")).agg(
+        F.count(F.lit(1)).alias("_c"),
+        F.first("load_timestamp").alias("load_timestamp"),
+        F.first("price_value").alias("price_value"),
+        F.first("batch_id").alias("batch_id"),
+    )
+
+
 def duplicate_listings_report(raw: DataFrame) -> DataFrame:
     """Item ids stored more than once, with exact copies told from differing repeats.
 
-    Exact copies are found by grouping on all columns (NULLs equal) first; the
-    per-item counts then run over distinct rows.
+    Exact copies are found by grouping on a digest of all columns (NULLs equal)
+    first; the per-item counts then run over distinct rows.
     """
-    distinct_rows = raw.groupBy(*schemas.RAW_COLUMNS).agg(F.count(F.lit(1)).alias("_c"))
     return (
-        distinct_rows.groupBy("item_id")
+        _distinct_rows(raw)
+        .groupBy("item_id")
         .agg(
             F.sum("_c").alias("rows"),
             F.count(F.lit(1)).alias("distinct_rows"),
@@ -145,12 +159,7 @@ def batch_audit(raw: DataFrame) -> DataFrame:
             F.count_if(F.col("_n") > 1).alias("repeated_items"),
         )
     )
-    copies = (
-        raw.groupBy(*schemas.RAW_COLUMNS)
-        .agg(F.count(F.lit(1)).alias("_c"))
-        .groupBy("batch_id")
-        .agg(F.count(F.lit(1)).alias("_distinct_rows"))
-    )
+    copies = _distinct_rows(raw).groupBy("batch_id").agg(F.count(F.lit(1)).alias("_distinct_rows"))
     return (
         base.join(items, "batch_id")
         .join(copies, "batch_id")
