@@ -529,6 +529,117 @@ SCD2_APPLY = _merge_into_snapshot("batch_id = '2024-06-03'")
 SNAPSHOT_SELLERS = _merge_into_snapshot("true")
 
 
+# Every layer the quality report checks, as DuckDB relations.
+LAYERS_CTE = f"""
+dim_date AS (
+  SELECT {key('d')} AS date_sk, d AS date
+  FROM (SELECT origin_day AS d FROM stg UNION SELECT creation_day FROM stg UNION SELECT load_day FROM stg)
+),
+dim_buying_option AS (
+  SELECT {key('buying_option')} AS buying_option_sk, buying_option
+  FROM (SELECT DISTINCT unnest(buying_options) AS buying_option FROM stg)
+),
+bridge_item_buying_option AS (
+  SELECT DISTINCT {key('item_id')} AS item_listing_sk, {key('o')} AS buying_option_sk
+  FROM (SELECT item_id, unnest(buying_options) AS o FROM stg)
+),
+dim_seller AS (
+  SELECT {key('seller_username_cleaned')} AS seller_sk, seller_username_cleaned AS seller_username FROM hist WHERE valid_to IS NULL
+),
+mart_category_price_bands AS (SELECT DISTINCT category_sk FROM fact),
+mart_condition_price_index AS (SELECT DISTINCT condition_sk FROM fact)"""
+
+# (table, column, check, parent table, parent column or accepted values)
+_CHECKS = [
+    ("listing_raw", "item_id", "not_null"),
+    ("snap_seller", "seller_username_cleaned", "not_null"),
+    ("staging", "item_id", "not_null"), ("staging", "item_id", "unique"),
+    ("fact_item_listing", "item_listing_sk", "not_null"), ("fact_item_listing", "item_id", "not_null"),
+    ("fact_item_listing", "item_listing_sk", "unique"),
+    ("fact_item_listing", "condition_sk", "relationships", "dim_condition", "condition_sk"),
+    ("fact_item_listing", "category_sk", "relationships", "dim_category", "category_sk"),
+    ("fact_item_listing", "origin_date_sk", "relationships", "dim_date", "date_sk"),
+    ("fact_item_listing", "creation_date_sk", "relationships", "dim_date", "date_sk"),
+    ("fact_item_listing", "load_date_sk", "relationships", "dim_date", "date_sk"),
+    ("dim_condition", "condition_sk", "not_null"), ("dim_condition", "condition_sk", "unique"),
+    ("dim_category", "category_sk", "not_null"), ("dim_category", "category_sk", "unique"),
+    ("dim_seller", "seller_sk", "not_null"), ("dim_seller", "seller_sk", "unique"),
+    ("dim_date", "date_sk", "not_null"), ("dim_date", "date_sk", "unique"),
+    ("dim_image", "image_sk", "not_null"), ("dim_image", "image_sk", "unique"), ("dim_image", "image_url", "not_null"),
+    ("dim_shipping_option", "shipping_option_sk", "not_null"), ("dim_shipping_option", "shipping_option_sk", "unique"),
+    ("dim_shipping_option", "shipping_cost_type", "not_null"), ("dim_shipping_option", "shipping_currency", "not_null"),
+    ("dim_buying_option", "buying_option_sk", "not_null"), ("dim_buying_option", "buying_option_sk", "unique"),
+    ("dim_buying_option", "buying_option", "not_null"),
+    ("bridge_item_image", "item_listing_sk", "not_null"),
+    ("bridge_item_image", "item_listing_sk", "relationships", "fact_item_listing", "item_listing_sk"),
+    ("bridge_item_image", "image_sk", "not_null"),
+    ("bridge_item_image", "image_sk", "relationships", "dim_image", "image_sk"),
+    ("bridge_item_shipping_option", "item_listing_sk", "not_null"),
+    ("bridge_item_shipping_option", "item_listing_sk", "relationships", "fact_item_listing", "item_listing_sk"),
+    ("bridge_item_shipping_option", "shipping_option_sk", "not_null"),
+    ("bridge_item_shipping_option", "shipping_option_sk", "relationships", "dim_shipping_option", "shipping_option_sk"),
+    ("bridge_item_buying_option", "item_listing_sk", "not_null"),
+    ("bridge_item_buying_option", "item_listing_sk", "relationships", "fact_item_listing", "item_listing_sk"),
+    ("bridge_item_buying_option", "buying_option_sk", "not_null"),
+    ("bridge_item_buying_option", "buying_option_sk", "relationships", "dim_buying_option", "buying_option_sk"),
+    ("mart_category_price_bands", "category_sk", "not_null"),
+    ("mart_item_performance", "item_listing_sk", "not_null"), ("mart_item_performance", "price_value", "not_null"),
+    ("mart_item_performance", "item_listing_sk", "unique"),
+    ("mart_item_performance", "priority_listing", "accepted_values"),
+    ("mart_item_performance", "top_rated_buying_experience", "accepted_values"),
+    ("mart_item_performance", "available_coupons", "accepted_values"),
+    ("mart_condition_price_index", "condition_sk", "not_null"),
+]
+
+_TABLE_SQL = {
+    "listing_raw": "listing_raw", "snap_seller": "hist", "staging": "stg", "fact_item_listing": "fact",
+    "dim_image": "dim_img", "dim_shipping_option": "dim_ship", "bridge_item_image": "bridge_img",
+    "bridge_item_shipping_option": "bridge_ship", "mart_item_performance": "perf",
+}
+
+
+def _check_sql(check: tuple) -> str:
+    table, col, kind = check[:3]
+    rel = _TABLE_SQL.get(table, table)
+    head = f"SELECT '{table}' AS table_name, '{col}' AS column_name, '{kind}' AS check_name, "
+    if kind == "not_null":
+        return head + f"count(*) FILTER (WHERE {col} IS NULL) AS failures FROM {rel}"
+    if kind == "unique":
+        return head + (
+            f"count(*) AS failures FROM (SELECT {col} FROM {rel} WHERE {col} IS NOT NULL "
+            f"GROUP BY {col} HAVING count(*) > 1)"
+        )
+    if kind == "relationships":
+        parent = _TABLE_SQL.get(check[3], check[3])
+        return head + (
+            f"count(*) AS failures FROM {rel} WHERE {col} IS NOT NULL "
+            f"AND {col} NOT IN (SELECT {check[4]} FROM {parent} WHERE {check[4]} IS NOT NULL)"
+        )
+    return head + f"count(*) FILTER (WHERE {col} IS NOT NULL AND {col} NOT IN (true, false)) AS failures FROM {rel}"
+
+
+QUALITY_REPORT = (
+    _with(STAGED_CTE, FACT_CTE, SHIP_ROWS_CTE, IMAGE_ROWS_CTE, DIM_CONDITION_CTE, DIM_CATEGORY_CTE,
+          PERFORMANCE_CTE, HISTORY_CTE, LAYERS_CTE)
+    + "\nUNION ALL\n".join(_check_sql(c) for c in _CHECKS)
+    + """
+UNION ALL
+SELECT 'fact_item_listing', 'priority_listing,available_coupons,top_rated_buying_experience', 'invalid_booleans_in_facts',
+  count(*) FILTER (WHERE priority_listing NOT IN (true, false) OR available_coupons NOT IN (true, false)
+                   OR top_rated_buying_experience NOT IN (true, false)) FROM fact
+UNION ALL
+SELECT 'fact_item_listing', 'category_sk', 'missing_category_in_fact',
+  count(*) FROM fact f LEFT JOIN (SELECT DISTINCT category_sk FROM dim_category) c ON f.category_sk = c.category_sk
+  WHERE c.category_sk IS NULL AND f.category_sk IS NOT NULL
+UNION ALL
+SELECT 'fact_item_listing', 'price_currency', 'valid_price_currency',
+  count(*) FILTER (WHERE price_currency NOT IN ('USD', 'EUR', 'GBP', 'JPY')) FROM fact
+UNION ALL
+SELECT 'mart_item_performance', 'price_value', 'mart_item_performance_price_consistency',
+  count(*) FILTER (WHERE price_value < 0) FROM perf"""
+)
+
+
 def all_queries() -> dict[str, str]:
     """Query name -> DuckDB SQL."""
     return {
@@ -581,4 +692,5 @@ def all_queries() -> dict[str, str]:
         "duplicate_listings_report": DUPLICATE_LISTINGS_REPORT,
         "batch_audit": BATCH_AUDIT,
         "listing_price_changes": LISTING_PRICE_CHANGES,
+        "quality_report": QUALITY_REPORT,
     }
