@@ -640,6 +640,39 @@ SELECT 'mart_item_performance', 'price_value', 'mart_item_performance_price_cons
 )
 
 
+# Landed elements with their creation time parsed (ISO-8601 with Z or an offset),
+# and the run-by-run marks: each landed date in order, the mark raised by the rows
+# that run appends.
+LANDED_RUNS_CTE = r"""
+e AS (
+  SELECT p.page_path, CAST(p.landed_at AT TIME ZONE 'UTC' AS DATE) AS landed_date, x.itemId AS item_id,
+    x.itemCreationDate AS creation_text,
+    CASE WHEN regexp_full_match(x.itemCreationDate, '\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(\.\d+)?(Z|[+-]\d\d:\d\d)')
+         THEN TRY_CAST(x.itemCreationDate AS TIMESTAMPTZ) END AS created
+  FROM search_pages p, unnest(p.itemSummaries) AS t(x)
+),
+days AS (
+  SELECT landed_date, row_number() OVER (ORDER BY landed_date) AS i,
+    (SELECT list(created) FROM e e2 WHERE e2.landed_date = d.landed_date AND created IS NOT NULL) AS created_list
+  FROM (SELECT DISTINCT landed_date FROM e) d
+),
+marks AS (
+  SELECT 1 AS i, (SELECT max(item_creation_date) FROM listing_raw) AS mark
+  UNION ALL
+  SELECT m.i + 1,
+    CASE WHEN m.mark IS NULL THEN list_max(d.created_list)
+         ELSE greatest(m.mark, coalesce(list_max(list_filter(d.created_list, lambda c: c > m.mark)), m.mark)) END
+  FROM marks m JOIN days d ON d.i = m.i
+  WHERE m.i < (SELECT max(i) FROM days)
+)"""
+
+LISTING_DROP_REPORT = "WITH RECURSIVE " + LANDED_RUNS_CTE + """
+SELECT e.page_path, e.landed_date, e.item_id, e.creation_text,
+  CASE WHEN e.created IS NULL THEN 'undated' ELSE 'not_newer' END AS reason
+FROM e JOIN days d USING (landed_date) JOIN marks m ON m.i = d.i
+WHERE e.created IS NULL OR (m.mark IS NOT NULL AND e.created <= m.mark)"""
+
+
 def all_queries() -> dict[str, str]:
     """Query name -> DuckDB SQL."""
     return {
@@ -693,4 +726,5 @@ def all_queries() -> dict[str, str]:
         "batch_audit": BATCH_AUDIT,
         "listing_price_changes": LISTING_PRICE_CHANGES,
         "quality_report": QUALITY_REPORT,
+        "listing_drop_report": LISTING_DROP_REPORT,
     }
