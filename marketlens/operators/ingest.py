@@ -122,15 +122,11 @@ def drop_undated(flat: DataFrame) -> DataFrame:
 def high_water_mark_filter(batch: DataFrame, existing: DataFrame, col: str = "item_creation_date") -> DataFrame:
     """Rows of ``batch`` with ``col`` strictly after the greatest ``col`` of ``existing``.
 
-    The mark is one global aggregate (exactly one row, so broadcasting it is safe);
-    an empty ``existing`` keeps every row. Rows of the batch never filter each other.
+    The mark is a scalar subquery, evaluated once before the filter; an empty
+    ``existing`` keeps every row. Rows of the batch never filter each other.
     """
-    mark = existing.agg(F.max(col).alias("_mark"))
-    return (
-        batch.crossJoin(F.broadcast(mark))
-        .filter(F.col("_mark").isNull() | (F.col(col) > F.col("_mark")))
-        .drop("_mark")
-    )
+    mark = existing.agg(F.max(col)).scalar()
+    return batch.filter(mark.isNull() | (F.col(col) > mark))
 
 
 def run_marks(raw: DataFrame, dated: DataFrame) -> DataFrame:

@@ -65,11 +65,11 @@ def mart_condition_price_index(fact: DataFrame) -> DataFrame:
 
     ``normalized_price_score`` is (group mean - overall mean) / overall sample
     deviation, the overall figures taken over listings (not over group means); NULL
-    when the overall deviation is 0 or NULL. The overall row is a global aggregate
-    of exactly one row, so broadcasting it is safe at any scale.
+    when the overall deviation is 0 or NULL. The overall figures are one scalar
+    subquery (a global aggregate evaluated once), not a join.
     """
     price = F.col("price_value")
-    overall = fact.agg(F.avg(price).alias("_all_avg"), F.stddev_samp(price).alias("_all_sd"))
+    overall = fact.agg(F.struct(F.avg(price).alias("a"), F.stddev_samp(price).alias("s"))).scalar()
     groups = fact.groupBy("condition_sk").agg(
         F.count(F.lit(1)).alias("item_count"),
         F.min(price).alias("min_price"),
@@ -77,16 +77,14 @@ def mart_condition_price_index(fact: DataFrame) -> DataFrame:
         F.avg(price).alias("avg_price"),
         F.stddev_samp(price).alias("stddev_price"),
     )
-    return groups.crossJoin(F.broadcast(overall)).select(
+    return groups.select(
         "condition_sk",
         "item_count",
         "min_price",
         "max_price",
         "avg_price",
         "stddev_price",
-        safe_ratio(F.col("avg_price") - F.col("_all_avg"), F.col("_all_sd")).alias(
-            "normalized_price_score"
-        ),
+        safe_ratio(F.col("avg_price") - overall["a"], overall["s"]).alias("normalized_price_score"),
     )
 
 

@@ -51,13 +51,11 @@ def approx_top_sellers(stg: DataFrame, share: float = HEAVY_HITTER_SHARE) -> Dat
     Counting every seller with partial aggregation costs one counter per seller per
     partition, which is cheaper on Spark than a frequent-items sketch and gives
     exact counts, so the reported counts carry no estimation error. The total is a
-    one-row aggregate, broadcast to the per-seller counts.
+    scalar subquery.
     """
     named = stg.filter(F.col("seller_username").isNotNull())
-    total = named.agg(F.count(F.lit(1)).alias("_total"))
+    total = named.agg(F.count(F.lit(1))).scalar()
     counts = named.groupBy("seller_username").agg(F.count(F.lit(1)).alias("estimated_rows"))
-    return (
-        counts.crossJoin(F.broadcast(total))
-        .filter(F.col("estimated_rows") >= F.lit(share) * F.col("_total"))
-        .select("seller_username", "estimated_rows")
+    return counts.filter(F.col("estimated_rows") >= F.lit(share) * total).select(
+        "seller_username", "estimated_rows"
     )
