@@ -13,6 +13,7 @@ from marketlens.operators.staging import stage_listings
 from marketlens.plans import star_jobs
 from marketlens.plans.ingest_jobs import current_raw, ingest_pages
 from marketlens.sources.tables import read_landed_json, scan_raw
+from marketlens.streaming.refresh import daily_refresh
 from tests.golden import BATCH_1, BATCH_2, LOAD_1, LOAD_2, land
 
 
@@ -152,4 +153,25 @@ def test_planted_negative_price_and_equal_prices(spark, scratch):
 
 def test_empty_page_gives_no_rows(spark, scratch):
     raw = _ingest(spark, scratch, "empty", None, LOAD_1)
-    assert raw.count() == 0 if raw is not None else True
+    assert raw.count() == 0
+
+
+def test_json_landing_stream_and_daily_refresh(spark, scratch):
+    landing = os.path.join(scratch, "landing")
+    land(landing, "day1.json", BATCH_1, LOAD_1)
+    empty_raw = spark.createDataFrame([], schemas.RAW)
+    empty_snapshot = spark.createDataFrame([], schemas.SELLER_HISTORY)
+    work = os.path.join(scratch, "work")
+    first = daily_refresh(spark, landing, empty_raw, empty_snapshot, work, max_files_per_trigger=1, fmt="json")
+    assert first.count() == 5
+    land(landing, "day2.json", BATCH_2, LOAD_2)
+    grown = daily_refresh(spark, landing, empty_raw, empty_snapshot, work, max_files_per_trigger=1, fmt="json")
+    by_batch = sorted((r["batch_id"], r["item_id"]) for r in grown.select("batch_id", "item_id").collect())
+    assert [i for b, i in by_batch if b == "2025-07-16"] == ["G", "H"]
+    assert len(by_batch) == 7
+    sellers = spark.read.parquet(os.path.join(work, "star", "dim_seller"))
+    assert sorted((r["seller_username"], r["seller_feedback_score"]) for r in sellers.collect()) == [
+        ("s1", 12), ("s2", 5), ("s3", 1)
+    ]
+    perf = spark.read.parquet(os.path.join(work, "marts", "mart_item_performance"))
+    assert perf.count() == 7
