@@ -24,7 +24,13 @@ def listing_price_model(spark: SparkSession, root: str, train_before: str = TRAI
     shared_root(spark)
     stg = stage_listings(Tables(spark, root).listing_raw(), keep_batch_id=True)
     rows = pricing.model_frame(stg, ["item_id", "load_timestamp", "price_value", "batch_id"])
-    train = rows.filter(F.col("batch_id") < F.lit(train_before))
+    # The fit scans its training rows once per round; a checkpoint of the narrow
+    # training frame (factor levels and log price) spares re-reading the raw table.
+    train = (
+        rows.filter(F.col("batch_id") < F.lit(train_before))
+        .select(*pricing.FACTORS, "_y")
+        .checkpoint()
+    )
     scored = rows.filter(F.col("batch_id") >= F.lit(train_before))
     effects = pricing.fit_price_model(train)
     return pricing.predict_price(effects, scored).select(
