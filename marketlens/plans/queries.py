@@ -149,10 +149,6 @@ def seller_feedback_at_creation(spark: SparkSession, root: str) -> DataFrame:
 # Marts ----------------------------------------------------------------------------
 
 
-def _star(spark: SparkSession, root: str) -> dict[str, DataFrame]:
-    return star_jobs.star_frames(_stg(spark, root))
-
-
 def mart_category_price_bands(spark: SparkSession, root: str) -> DataFrame:
     """Per category: approximate price quartiles, mean and deviation."""
     return marts.mart_category_price_bands(_fact(spark, root))

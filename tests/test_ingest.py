@@ -64,11 +64,13 @@ def sf(data_dir):
     return os.path.join(data_dir, "sf0.01")
 
 
-def test_ingest_matches_run_by_run(spark, sf):
-    expected, elements = brute_force_ingest(sf)
-    got = spark_keys(ingest_jobs.ingest_landed_pages(spark, sf))
+@pytest.mark.parametrize("name", ["sf0.01", "odd"])
+def test_ingest_matches_run_by_run(spark, data_dir, name):
+    root = os.path.join(data_dir, name)
+    expected, elements = brute_force_ingest(root)
+    got = spark_keys(ingest_jobs.ingest_landed_pages(spark, root))
     assert got == expected
-    refused = ingest_jobs.listing_drop_report(spark, sf)
+    refused = ingest_jobs.listing_drop_report(spark, root)
     assert sum(got.values()) + refused.count() == elements
     assert {r["reason"] for r in refused.select("reason").distinct().collect()} <= {"undated", "not_newer"}
 
