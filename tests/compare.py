@@ -62,7 +62,7 @@ def spark_rows(sdf) -> tuple[list[str], Counter]:
 
 
 def duck_rows(con, sql: str) -> tuple[list[str], Counter]:
-    pdf = con.execute(sql).to_arrow_table().to_pandas(date_as_object=True)
+    pdf = con.sql(sql).to_arrow_table().to_pandas(date_as_object=True)
     return list(pdf.columns), rows(pdf)
 
 

@@ -15,7 +15,7 @@ QUERY_FUNCTIONS = {
 }
 
 
-@pytest.fixture(scope="module", params=["sf0.001", "odd"])
+@pytest.fixture(scope="module", params=["sf0.001", "odd", "sf0.01"])
 def tables(request, data_dir):
     root = os.path.join(data_dir, request.param)
     if not os.path.isdir(root):
