@@ -9,7 +9,7 @@ because a double's text is engine-specific.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -53,3 +53,8 @@ def row_digest(df_schema: StructType, cols: list[str]) -> Column:
             c = F.unix_micros(c.cast("timestamp"))
         parts.append(c.alias(name))
     return F.md5(F.to_json(F.struct(*parts)))
+
+
+def surrogate_keys(df: DataFrame, spec: dict[str, list[str]]) -> DataFrame:
+    """Add one surrogate key column per entry of ``spec`` (name -> natural-key columns)."""
+    return df.select("*", *[surrogate_key(*cols).alias(name) for name, cols in spec.items()])

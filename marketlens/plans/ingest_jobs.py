@@ -19,7 +19,7 @@ from pyspark.sql.utils import AnalysisException
 from marketlens import schemas
 from marketlens.operators import ingest
 from marketlens.session import ensure_utc, run_folder, shared_root
-from marketlens.sources.sinks import read_back, write_partitions
+from marketlens.sources.sinks import append_raw, read_back, write_partitions
 from marketlens.sources.tables import Tables, scan_raw
 
 DEFAULT_REPLAY_DATE = "2025-05-15"
@@ -64,7 +64,7 @@ def ingest_pages(
     marks = ingest.run_marks(raw, flat).checkpoint()
     classified = ingest.classify_landed(flat, marks)
     accepted = ingest.accepted_rows(classified)
-    write_partitions(accepted, target, "batch_id")
+    append_raw(accepted, target)
     if quarantine is not None:
         refused = ingest.refused_rows(classified).withColumn(
             "landed", F.date_format("landed_date", "yyyy-MM-dd")

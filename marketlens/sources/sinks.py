@@ -44,3 +44,12 @@ def read_back(spark: SparkSession, path: str, schema=None) -> DataFrame:
     if schema is not None:
         reader = reader.schema(schema)
     return reader.parquet(path)
+
+
+def append_raw(rows: DataFrame, table: str) -> None:
+    """Append a load's rows to the raw table at ``table``, partitioned by ``batch_id``.
+
+    Rows are never updated or deleted; a replayed batch replaces its own partition,
+    so appending the same batch twice leaves it once.
+    """
+    write_partitions(rows, table, "batch_id")

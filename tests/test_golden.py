@@ -8,10 +8,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from marketlens import schemas
+from marketlens.functions.keys import surrogate_keys
 from marketlens.operators import history, marts, quality
 from marketlens.operators.staging import stage_listings
 from marketlens.plans import star_jobs
 from marketlens.plans.ingest_jobs import current_raw, ingest_pages
+from marketlens.sources.sinks import append_raw
 from marketlens.sources.tables import read_landed_json, scan_raw
 from marketlens.streaming.refresh import daily_refresh
 from tests.golden import BATCH_1, BATCH_2, LOAD_1, LOAD_2, land
@@ -175,3 +177,14 @@ def test_json_landing_stream_and_daily_refresh(spark, scratch):
     ]
     perf = spark.read.parquet(os.path.join(work, "marts", "mart_item_performance"))
     assert perf.count() == 7
+
+
+def test_append_raw_is_idempotent_per_batch(spark, scratch):
+    raw = _ingest(spark, scratch, "b1", BATCH_1, LOAD_1)
+    table = os.path.join(scratch, "copy")
+    append_raw(raw, table)
+    append_raw(raw, table)
+    assert scan_raw(spark, table).count() == raw.count()
+    keyed = surrogate_keys(raw, {"item_listing_sk": ["item_id"], "pair_sk": ["item_id", "batch_id"]})
+    assert keyed.select("item_listing_sk").distinct().count() == raw.select("item_id").distinct().count()
+    assert keyed.filter(F.col("pair_sk").isNull()).count() == 0
