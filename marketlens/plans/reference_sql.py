@@ -673,9 +673,37 @@ FROM e JOIN days d USING (landed_date) JOIN marks m ON m.i = d.i
 WHERE e.created IS NULL OR (m.mark IS NOT NULL AND e.created <= m.mark)"""
 
 
+STAGE_LISTINGS = _with(STAGED_CTE) + """
+SELECT item_id, title, category_id, category_name, item_href, condition, condition_id,
+  list_transform(thumbnail_images, lambda i: {'imageUrl': i.imageUrl}) AS thumbnail_images,
+  list_transform(shipping_options, lambda o: {'shippingCostType': o.shippingCostType,
+    'shippingCost': o.shippingCost, 'shipToLocations': CAST(o.shipToLocations AS VARCHAR)}) AS shipping_options,
+  item_web_url,
+  list_transform(additional_images, lambda i: {'imageUrl': i.imageUrl}) AS additional_images,
+  adult_only, legacy_item_id, available_coupons, item_origin_date, item_creation_date,
+  top_rated_buying_experience, priority_listing, listing_marketplace_id, image_url, price_value, price_currency,
+  seller_username, seller_username_cleaned, seller_feedback_percentage, seller_feedback_score,
+  item_location_country, buying_options, load_timestamp
+FROM stg"""
+
+READ_SEARCH_PAGES = """
+SELECT x.itemId, x.legacyItemId, x.title, x.itemHref, x.itemWebUrl, x.condition, x.conditionId,
+  x.listingMarketplaceId, x.itemOriginDate, x.itemCreationDate, x.adultOnly, x.availableCoupons,
+  x.topRatedBuyingExperience, x.priorityListing, x.image, x.price, x.seller,
+  CASE WHEN x.itemLocation IS NOT NULL THEN {'country': x.itemLocation.country} END AS itemLocation,
+  x.leafCategoryIds,
+  list_transform(x.categories, lambda c: CASE WHEN c IS NOT NULL THEN {'categoryName': c.categoryName} END) AS categories,
+  x.buyingOptions, x.thumbnailImages, x.additionalImages,
+  list_transform(x.shippingOptions, lambda o: CASE WHEN o IS NOT NULL THEN {'shippingCostType': o.shippingCostType,
+    'shippingCost': o.shippingCost, 'shipToLocations': o.shipToLocations} END) AS shippingOptions
+FROM search_pages p, unnest(p.itemSummaries) AS t(x)"""
+
+
 def all_queries() -> dict[str, str]:
     """Query name -> DuckDB SQL."""
     return {
+        "stage_listings": STAGE_LISTINGS,
+        "read_search_pages": READ_SEARCH_PAGES,
         "fact_item_listing": FACT_ITEM_LISTING,
         "dim_condition": DIM_CONDITION,
         "dim_category": DIM_CATEGORY,
@@ -728,3 +756,14 @@ def all_queries() -> dict[str, str]:
         "quality_report": QUALITY_REPORT,
         "listing_drop_report": LISTING_DROP_REPORT,
     }
+
+
+# Queries whose output holds structs; their SQL is compared by the tests, which
+# normalise nested values, but is not offered as flat-table SQL.
+NESTED_OUTPUT = {"stage_listings", "read_search_pages"}
+
+
+def flat_queries() -> dict[str, str]:
+    """Query name -> DuckDB SQL, for queries whose columns are scalars or arrays."""
+    return {name: sql for name, sql in all_queries().items() if name not in NESTED_OUTPUT}
+

@@ -13,6 +13,7 @@ from tests.compare import diff, duck, duck_rows, spark_rows
 QUERY_FUNCTIONS = {
     name: getattr(queries, name, None) or getattr(ingest_jobs, name, None) for name in all_queries()
 }
+QUERY_FUNCTIONS["stage_listings"] = queries.stage_listings_query
 
 
 @pytest.fixture(scope="module", params=["sf0.001", "odd", "sf0.01"])
