@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from marketlens.functions.scores import row_quality_score
 from marketlens.functions.stats import QUARTILES, safe_ratio
+from marketlens.operators.joins import null_safe_join
 from marketlens.operators.quantiles import grouped_quantiles
 from marketlens.operators.topk import top_k_per_group
 from marketlens.schemas import ANONYMOUS
@@ -211,8 +212,7 @@ def underpriced_listings(fact: DataFrame) -> DataFrame:
 
 def _join_on_category(rows: DataFrame, stats: DataFrame) -> DataFrame:
     """Join per-category statistics back to rows; a NULL category matches itself."""
-    s = stats.withColumnRenamed("category_id", "_stat_category")
-    return rows.join(s, rows["category_id"].eqNullSafe(s["_stat_category"])).drop("_stat_category")
+    return null_safe_join(rows, stats, ["category_id"])
 
 
 def category_price_outliers(stg: DataFrame) -> DataFrame:
@@ -341,7 +341,7 @@ def rolling_category_median_price(stg: DataFrame, days: int = 7) -> DataFrame:
     )
     sizes = in_window.groupBy("category_id", "_target").agg(F.sum("_n").alias("window_rows"))
     medians = grouped_quantiles(in_window, ["category_id", "_target"], "price_value", [0.5], ["median_price"], weight="_n")
-    return _join_on_keys(sizes, medians, ["category_id", "_target"]).select(
+    return null_safe_join(sizes, medians, ["category_id", "_target"]).select(
         "category_id", F.col("_target").alias("day"), "window_rows", "median_price"
     )
 
@@ -355,21 +355,11 @@ def monthly_category_price_bands(stg: DataFrame) -> DataFrame:
     bands = grouped_quantiles(
         rows, ["category_id", "month"], "price_value", QUARTILES, ["price_p25", "price_median", "price_p75"]
     )
-    return _join_on_keys(sizes, bands, ["category_id", "month"]).select(
+    return null_safe_join(sizes, bands, ["category_id", "month"]).select(
         "category_id", "month", "n", "price_p25", "price_median", "price_p75"
     )
 
 
-def _join_on_keys(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
-    """Inner join on NULL-safe equality of ``keys``."""
-    r = right.select(*[F.col(c).alias("_k_" + c) if c in keys else F.col(c) for c in right.columns])
-    cond = None
-    for k in keys:
-        c = F.col(k).eqNullSafe(F.col("_k_" + k))
-        cond = c if cond is None else cond & c
-    return left.join(r, cond).drop(*["_k_" + k for k in keys])
-
-
 def seller_listing_summary(stg: DataFrame) -> DataFrame:
     """Per seller (anonymous listings together): volume, spread, price, score, feedback."""
     seller = F.col("seller_username_cleaned")
@@ -439,7 +429,7 @@ def seller_price_positioning(stg: DataFrame) -> DataFrame:
     seller = grouped_quantiles(named, seller_keys, "price_value", [0.5], ["seller_median"])
     market = grouped_quantiles(priced, market_keys, "price_value", [0.5], ["market_median"])
     return (
-        _join_on_keys(_join_on_keys(sizes, seller, seller_keys), market, market_keys)
+        null_safe_join(null_safe_join(sizes, seller, seller_keys), market, market_keys)
         .withColumn("price_index", safe_ratio(F.col("seller_median"), F.col("market_median")))
         .select(*seller_keys, "listings", "seller_median", "market_median", "price_index")
     )

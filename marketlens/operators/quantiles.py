@@ -22,11 +22,11 @@ over a group's rows.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from marketlens.operators.joins import null_safe_join
+
 # Buckets per doubling of |value|: a bucket spans about 4.4 % of its values.
 BUCKETS_PER_DOUBLING = 16
 _POS_OFFSET = 200_000
@@ -48,15 +48,6 @@ def value_bucket(v: Column) -> Column:
     )
 
 
-def _ns_join(left: DataFrame, right: DataFrame, keys: list[str], how: str = "inner", extra=None) -> DataFrame:
-    """Join on NULL-safe equality of ``keys`` (the right side's copies are dropped)."""
-    r = right.select(*[F.col(c).alias("_r_" + c) if c in keys else F.col(c) for c in right.columns])
-    cond = reduce(lambda a, b: a & b, [F.col(k).eqNullSafe(F.col("_r_" + k)) for k in keys])
-    if extra is not None:
-        cond = cond & extra
-    return left.join(r, cond, how).drop(*["_r_" + k for k in keys])
-
-
 def grouped_quantiles(
     df: DataFrame,
     groups: list[str],
@@ -106,7 +97,7 @@ def grouped_quantiles(
     ).distinct()
 
     # The bucket of each target rank.
-    located = _ns_join(
+    located = null_safe_join(
         targets,
         per_bucket.select(*groups, "_b", "_bc", "_start"),
         groups,
@@ -115,7 +106,7 @@ def grouped_quantiles(
 
     # Rank distinct values inside the selected buckets only.
     wanted = located.select(*groups, "_b").distinct()
-    inside = _ns_join(counts, wanted, groups + ["_b"], how="left_semi")
+    inside = null_safe_join(counts, wanted, groups + ["_b"], how="left_semi")
     in_bucket = Window.partitionBy(*groups, "_b").orderBy(value)
     ranked = inside.select(
         *groups,
@@ -124,7 +115,7 @@ def grouped_quantiles(
         "_c",
         F.coalesce(F.sum("_c").over(in_bucket.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_before"),
     )
-    found = _ns_join(
+    found = null_safe_join(
         located,
         ranked,
         groups + ["_b"],
