@@ -51,9 +51,10 @@ def ingest_pages(
     """Append the accepted listings of ``pages`` to the raw table at ``target``.
 
     ``raw`` is the raw table before this run (it may include ``target``'s earlier
-    partitions). Returns the landed dates of the run (column ``batch_id``) and the
-    accepted rows (lazy; deterministic given the pages, as the marks are stored).
-    Every landed date must be wholly inside ``pages``: its partition is replaced.
+    partitions). Returns the marks of the run (``batch_id``, ``_mark``: one row per
+    landed date, stored) and the accepted rows (lazy; deterministic given the pages,
+    as the marks are stored). Every landed date must be wholly inside ``pages``:
+    its partition is replaced.
 
     The per-date marks are a tiny table (one row per date); it is checkpointed to
     the shared folder, which cuts its lineage to ``target``, so replacing a
@@ -70,7 +71,7 @@ def ingest_pages(
             "landed", F.date_format("landed_date", "yyyy-MM-dd")
         )
         write_partitions(refused, quarantine, "landed")
-    return marks.select("batch_id"), accepted
+    return marks, accepted
 
 
 def appended_rows(spark: SparkSession, target: str, batches: DataFrame) -> DataFrame:
@@ -114,8 +115,8 @@ def ingest_landed_pages(spark: SparkSession, root: str) -> DataFrame:
     """Run the daily ingest over every landed date; returns the appended rows."""
     t = _tables(spark, root)
     target = os.path.join(run_folder(spark, "ingest"), "listing_raw")
-    batches, _ = ingest_pages(spark, t.search_pages(), t.listing_raw(), target)
-    return appended_rows(spark, target, batches)
+    marks, _ = ingest_pages(spark, t.search_pages(), t.listing_raw(), target)
+    return appended_rows(spark, target, marks.select("batch_id"))
 
 
 def listing_drop_report(spark: SparkSession, root: str) -> DataFrame:

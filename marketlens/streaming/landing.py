@@ -1,12 +1,13 @@
 """Restartable ingest of landed search pages with Structured Streaming.
 
 Landed page files are read as a file stream (Parquet page tables, or one JSON
-response per file). Each micro-batch runs the daily ingest rules on its pages
-(``plans.ingest_jobs.ingest_pages``): marks per landed date from earlier batches,
-accepted rows written by replacing their date partitions. The stream's checkpoint
-records which files were processed, so a restart never rereads a processed file
-and never skips one; a micro-batch replayed after a crash rewrites the same
-partitions and state versions, so its rows are not doubled.
+response per file). Each micro-batch runs the daily ingest rules
+(``plans.ingest_jobs.ingest_pages``) on whole landed dates: marks per landed date
+from earlier batches, accepted rows written by replacing their date partitions.
+The stream's checkpoint records which files were processed, so a restart never
+rereads a processed file and never skips one; a micro-batch replayed after a crash
+rewrites the same partitions, page-log part and state versions, so its rows are
+not doubled.
 
 ``trigger(availableNow=True)`` processes everything landed so far and stops, which
 is how a daily scheduler runs it.
@@ -18,12 +19,18 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from marketlens import schemas
+from marketlens.operators import ingest
 from marketlens.plans.ingest_jobs import current_raw, ingest_pages
 from marketlens.session import ensure_utc, shared_root
 from marketlens.streaming.state import RunningAggregate
 
+# Partition columns of the page log: landed date and micro-batch id.
+LANDED = "landed_date"
+EPOCH = "epoch"
+
 
 def landed_page_stream(
     spark: SparkSession, landing: str, fmt: str = "parquet", max_files_per_trigger: int | None = None
@@ -60,32 +67,59 @@ def run_landing_ingest(
     aggregates: Iterable[RunningAggregate] = (),
     fmt: str = "parquet",
     max_files_per_trigger: int | None = None,
+    page_log: str | None = None,
 ) -> None:
     """Ingest every page landed since the last run into the raw table at ``target``.
 
     ``raw_base`` is the raw table as it stood before any streamed batch (the
     streamed batches' own partitions are read from ``target``). Each running
-    aggregate is updated with every micro-batch's accepted rows.
+    aggregate is updated with the rows accepted from every micro-batch's own pages.
 
-    A landed date's partition is replaced by the micro-batch that holds it, so each
-    date's pages must arrive within one micro-batch: land a day's pages as one file
-    when ``max_files_per_trigger`` is set.
+    A landed date may arrive over several micro-batches (pages landing through the
+    day, or ``max_files_per_trigger``). Each micro-batch therefore records its pages
+    in ``page_log`` (partitioned by landed date and micro-batch id, so a replayed
+    micro-batch rewrites its own part) and re-ingests every date it touches from all
+    of that date's logged pages: a date is always ingested as one run with one mark,
+    and its raw partition is replaced whole. ``page_log`` defaults to a folder next
+    to ``checkpoint``.
     """
     ensure_utc(spark)
     shared_root(spark)
     aggregates = list(aggregates)
     if aggregates and state_root is None:
         raise ValueError("running aggregates need a state_root")
+    log = page_log or checkpoint.rstrip("/") + "_pages"
+    log_schema = T.StructType(
+        schemas.PAGE_TABLE.fields
+        + [T.StructField(LANDED, T.StringType()), T.StructField(EPOCH, T.LongType())]
+    )
 
     def process(pages: DataFrame, epoch: int) -> None:
-        pages = pages.persist()
-        try:
-            raw = current_raw(spark, raw_base, target)
-            _, accepted = ingest_pages(spark, pages, raw, target)
-            for agg in aggregates:
-                agg.update(spark, accepted, epoch, state_root)
-        finally:
-            pages.unpersist()
+        logged = pages.withColumn(LANDED, F.date_format("landed_at", "yyyy-MM-dd")).withColumn(
+            EPOCH, F.lit(epoch).cast("long")
+        )
+        (
+            logged.write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy(LANDED, EPOCH)
+            .parquet(log)
+        )
+        touched = logged.select(LANDED).distinct()
+        whole_days = (
+            spark.read.schema(log_schema)
+            .parquet(log)
+            .join(F.broadcast(touched), LANDED, "left_semi")
+            .select(*[f.name for f in schemas.PAGE_TABLE.fields])
+        )
+        raw = current_raw(spark, raw_base, target)
+        marks, _ = ingest_pages(spark, whole_days, raw, target)
+        if aggregates:
+            own = ingest.accepted_rows(ingest.classify_landed(ingest.landed_rows(pages), marks)).persist()
+            try:
+                for agg in aggregates:
+                    agg.update(spark, own, epoch, state_root)
+            finally:
+                own.unpersist()
 
     query = (
         landed_page_stream(spark, landing, fmt, max_files_per_trigger)

@@ -15,7 +15,9 @@ from marketlens.plans import star_jobs
 from marketlens.plans.ingest_jobs import current_raw, ingest_pages
 from marketlens.sources.sinks import append_raw
 from marketlens.sources.tables import read_landed_json, scan_raw
+from marketlens.streaming.landing import run_landing_ingest
 from marketlens.streaming.refresh import daily_refresh
+from marketlens.streaming.state import CategoryCounts
 from tests.golden import BATCH_1, BATCH_2, LOAD_1, LOAD_2, land
 
 
@@ -188,3 +190,23 @@ def test_append_raw_is_idempotent_per_batch(spark, scratch):
     keyed = surrogate_keys(raw, {"item_listing_sk": ["item_id"], "pair_sk": ["item_id", "batch_id"]})
     assert keyed.select("item_listing_sk").distinct().count() == raw.select("item_id").distinct().count()
     assert keyed.filter(F.col("pair_sk").isNull()).count() == 0
+
+
+def test_a_day_split_across_stream_runs_is_ingested_as_one_run(spark, scratch):
+    landing = os.path.join(scratch, "landing")
+    target = os.path.join(scratch, "raw")
+    ckpt = os.path.join(scratch, "ckpt")
+    state_root = os.path.join(scratch, "state")
+    empty_raw = spark.createDataFrame([], schemas.RAW)
+    counts = CategoryCounts()
+    # The first day's pages land in two parts, read by two separate runs.
+    land(landing, "day1a.json", BATCH_1[:3], LOAD_1)
+    run_landing_ingest(spark, landing, empty_raw, target, ckpt, state_root, [counts], fmt="json")
+    land(landing, "day1b.json", BATCH_1[3:], LOAD_1)
+    run_landing_ingest(spark, landing, empty_raw, target, ckpt, state_root, [counts], fmt="json")
+    land(landing, "day2.json", BATCH_2, LOAD_2)
+    run_landing_ingest(spark, landing, empty_raw, target, ckpt, state_root, [counts], fmt="json")
+    got = sorted((r["batch_id"], r["item_id"]) for r in scan_raw(spark, target).collect())
+    assert got == [("2025-07-15", i) for i in "ABCDE"] + [("2025-07-16", "G"), ("2025-07-16", "H")]
+    totals = {r["category_id"]: (r["listings"], r["distinct_items"]) for r in counts.result(spark, state_root).collect()}
+    assert totals == {"177": (4, 4), None: (3, 3)}
