@@ -30,7 +30,7 @@ def daily_refresh(
     max_files_per_trigger: int | None = None,
     fmt: str = "parquet",
 ) -> DataFrame:
-    """Run one daily refresh under the folder ``work``; returns the streamed rows.
+    """Run one incremental daily refresh under ``work``; returns the streamed rows.
 
     ``work`` holds the stream checkpoint, the appended raw partitions
     (``listing_raw``), the new seller snapshot, the star tables and the marts. Rerun
