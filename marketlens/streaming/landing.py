@@ -94,7 +94,14 @@ def run_landing_ingest(
         + [T.StructField(LANDED, T.StringType()), T.StructField(EPOCH, T.LongType())]
     )
 
-    def process(pages: DataFrame, epoch: int) -> None:
+    def process(batch: DataFrame, epoch: int) -> None:
+        pages = batch.persist()
+        try:
+            ingest_micro_batch(pages, epoch)
+        finally:
+            pages.unpersist()
+
+    def ingest_micro_batch(pages: DataFrame, epoch: int) -> None:
         logged = pages.withColumn(LANDED, F.date_format("landed_at", "yyyy-MM-dd")).withColumn(
             EPOCH, F.lit(epoch).cast("long")
         )
@@ -105,12 +112,11 @@ def run_landing_ingest(
             .parquet(log)
         )
         touched = logged.select(LANDED).distinct()
-        whole_days = (
-            spark.read.schema(log_schema)
-            .parquet(log)
-            .join(F.broadcast(touched), LANDED, "left_semi")
-            .select(*[f.name for f in schemas.PAGE_TABLE.fields])
-        )
+        days_logged = spark.read.schema(log_schema).parquet(log).join(F.broadcast(touched), LANDED, "left_semi")
+        # Only when an earlier micro-batch logged pages of a touched date does the
+        # date need its older pages too; usually a date arrives in one micro-batch.
+        split = days_logged.filter(F.col(EPOCH) < epoch).limit(1).count() > 0
+        whole_days = days_logged.select(*[f.name for f in schemas.PAGE_TABLE.fields]) if split else pages
         raw = current_raw(spark, raw_base, target)
         marks, _ = ingest_pages(spark, whole_days, raw, target)
         if aggregates:
