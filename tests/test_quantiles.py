@@ -41,3 +41,26 @@ def test_matches_numpy(spark, seed):
             continue
         assert got[g] == pytest.approx(list(np.quantile(xs, QS, method="linear")), rel=1e-12, abs=1e-9)
         assert weighted[g] == pytest.approx(list(np.quantile(ws, QS, method="linear")), rel=1e-12, abs=1e-9)
+
+
+def test_hot_group_is_ranked_in_small_buckets(spark):
+    rng = random.Random(3)
+    # One category with 60k made-up prices in cents, and a few small ones.
+    rows = [("hot", round(rng.lognormvariate(4, 1), 2)) for _ in range(60_000)]
+    rows += [(f"c{i}", round(rng.uniform(1, 100), 2)) for i in range(50) for _ in range(5)]
+    df = spark.createDataFrame(rows, "g string, v double")
+    got = {r["g"]: (r["p25"], r["p50"], r["p75"]) for r in grouped_quantiles(df, ["g"], "v", [0.25, 0.5, 0.75], ["p25", "p50", "p75"]).collect()}
+    hot = [v for g, v in rows if g == "hot"]
+    assert got["hot"] == pytest.approx(tuple(np.quantile(hot, [0.25, 0.5, 0.75], method="linear")), rel=1e-12)
+    widest = (
+        df.filter("g = 'hot'")
+        .select("v", value_bucket(df["v"]).alias("b"))
+        .distinct()
+        .groupBy("b")
+        .count()
+        .agg({"count": "max"})
+        .first()[0]
+    )
+    distinct = df.filter("g = 'hot'").select("v").distinct().count()
+    # No bucket holds more than a small fraction of the hot group's distinct values.
+    assert widest < distinct / 20
