@@ -9,6 +9,7 @@ import pandas as pd
 from pyspark.sql import functions as F
 
 from marketlens.operators import sequence
+from marketlens.operators.topk import top_k_per_group
 
 BASE = dt.datetime(2024, 3, 1, tzinfo=dt.timezone.utc)
 
@@ -63,3 +64,21 @@ def test_neighbors_and_asof_on_hot_key_match_pandas(spark):
     want2 = {(r.who, r.at): (None if pd.isna(r.score) else int(r.score)) for r in expected.itertuples()}
     have2 = {(r["who"], pd.Timestamp(r["at"])): r["score"] for r in matched.collect()}
     assert have2 == {(k[0], pd.Timestamp(k[1])): v for k, v in want2.items()}
+
+
+def test_salted_top_k_on_a_hot_category(spark):
+    rng = random.Random(11)
+    # One category with 5,000 made-up sellers and many tied counts, plus small ones.
+    rows = [("hot", f"seller{i:05d}", rng.randint(1, 40)) for i in range(5000)]
+    rows += [(f"c{j}", f"seller{i:05d}", rng.randint(1, 40)) for j in range(20) for i in range(8)]
+    df = spark.createDataFrame(rows, "category string, seller string, listings long")
+    got = top_k_per_group(
+        df, ["category"], [F.col("listings").desc(), F.col("seller").asc()], 5, rank_col="r", salt_col="seller"
+    )
+    have = sorted((r["category"], r["r"], r["seller"]) for r in got.collect())
+    pdf = pd.DataFrame(rows, columns=["category", "seller", "listings"]).sort_values(
+        ["category", "listings", "seller"], ascending=[True, False, True]
+    )
+    pdf["r"] = pdf.groupby("category").cumcount() + 1
+    want = sorted((r.category, r.r, r.seller) for r in pdf[pdf.r <= 5].itertuples())
+    assert have == want
