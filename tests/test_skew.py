@@ -8,8 +8,9 @@ import random
 import pandas as pd
 from pyspark.sql import functions as F
 
-from marketlens.operators import sequence
+from marketlens.operators import components, sequence
 from marketlens.operators.topk import top_k_per_group
+from tests.test_reports import union_find_groups
 
 BASE = dt.datetime(2024, 3, 1, tzinfo=dt.timezone.utc)
 
@@ -82,3 +83,17 @@ def test_salted_top_k_on_a_hot_category(spark):
     pdf["r"] = pdf.groupby("category").cumcount() + 1
     want = sorted((r.category, r.r, r.seller) for r in pdf[pdf.r <= 5].itertuples())
     assert have == want
+
+
+def test_components_with_a_stock_photo_on_thousands_of_listings(spark):
+    # Made-up edges: one stock photo on 3,000 listings, chains linking some of them
+    # to others, and separate pairs.
+    edges = [(f"i{n:05d}", "stock") for n in range(3000)]
+    edges += [(f"j{n:05d}", f"u{n}") for n in range(500)] + [(f"j{n + 1:05d}", f"u{n}") for n in range(499)]
+    edges += [("j00000", "link"), ("i02999", "link")]
+    edges += [(f"p{n}a", f"pair{n}") for n in range(100)] + [(f"p{n}b", f"pair{n}") for n in range(100)]
+    df = spark.createDataFrame(edges, "item string, url string")
+    got = {r["item"]: r["label"] for r in components.min_label_components(df, "item", "url").collect()}
+    expected = {item: gid for item, (gid, _) in union_find_groups(edges).items()}
+    assert got == expected
+    assert len({got[f"i{n:05d}"] for n in range(3000)} | {got[f"j{n:05d}"] for n in range(500)}) == 1
