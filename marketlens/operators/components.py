@@ -10,8 +10,8 @@ k edges, not k * k pairs. Components are found by min-label propagation:
 * pointer jumping then replaces each label by the label of that label, which
   halves the remaining distance each round.
 
-The loop stops when no label changes; the answer is then the least listing id of
-each component. Each round's labels are checkpointed to the shared folder, so the
+Labels only ever decrease, so the loop ends by itself: it stops when no label changes,
+and the answer is then the least listing id of each component. Each round's labels are checkpointed to the shared folder, so the
 plan stays short however many rounds run. The per-round ``count`` is the
 convergence test, not a data transfer.
 """
@@ -23,10 +23,8 @@ from pyspark.sql import functions as F
 
 from marketlens.operators.star import image_rows
 
-MAX_ROUNDS = 100
 
-
-def min_label_components(edges: DataFrame, node: str, via: str, max_rounds: int = MAX_ROUNDS) -> DataFrame:
+def min_label_components(edges: DataFrame, node: str, via: str) -> DataFrame:
     """Label each ``node`` of a bipartite edge list by the least node of its component.
 
     ``edges`` holds (node, via) pairs; two nodes are connected when they share a
@@ -34,7 +32,7 @@ def min_label_components(edges: DataFrame, node: str, via: str, max_rounds: int
     """
     e = edges.select(F.col(node).alias("n"), F.col(via).alias("v")).distinct().checkpoint()
     labels = e.select("n").distinct().withColumn("label", F.col("n")).checkpoint()
-    for _ in range(max_rounds):
+    while True:
         via_min = e.join(labels, "n").groupBy("v").agg(F.min("label").alias("vl"))
         pulled = (
             e.join(via_min, "v")
@@ -57,7 +55,6 @@ def min_label_components(edges: DataFrame, node: str, via: str, max_rounds: int
         labels = jumped
         if changed == 0:
             return labels.select(F.col("n").alias(node), "label")
-    raise RuntimeError(f"components did not converge in {max_rounds} rounds")
 
 
 def shared_image_listing_groups(stg: DataFrame) -> DataFrame:
