@@ -10,9 +10,9 @@ The vector has two parts:
 
 * ``EQUALITY_LANES`` entries of 61 bits, hashed from whole paragraphs (lines with a
   non-separator). They decide equality.
-* ``LIKENESS_LANES`` entries of 0 or 1, hashed from the sentences of the paragraphs. With
-  the number of sentences known, entry sums estimate how many sentences two texts share,
-  so fingerprints alone tell how alike two texts are.
+* ``LIKENESS_LANES`` entries of 0 or 1, hashed from the sentences and clauses of the paragraphs. With
+  their number known, entry sums estimate how many of them two texts share, so
+  fingerprints alone tell how alike two texts are.
 
 The hashes are fast, not cryptographic: fingerprints find equal and similar texts, they
 do not prove authorship against somebody who constructs collisions.
@@ -50,16 +50,13 @@ def vector(text: Column) -> Column:
     full = (1 << EQUALITY_BITS) - 1
 
     def equality(paragraphs: Column) -> Column:
-        return F.array(
-            *(
-                F.aggregate(
-                    paragraphs,
-                    F.lit(0).cast("long"),
-                    lambda total, p, lane=lane: (total + F.xxhash64(F.lit(lane), p).bitwiseAND(F.lit(full))).bitwiseAND(F.lit(full)),
-                )
-                for lane in range(EQUALITY_LANES)
-            )
-        )
+        def lane_sum(lane: int) -> Column:
+            def add(total: Column, paragraph: Column) -> Column:
+                return (total + F.xxhash64(F.lit(lane), paragraph).bitwiseAND(F.lit(full))).bitwiseAND(F.lit(full))
+
+            return F.aggregate(paragraphs, F.lit(0).cast("long"), add)
+
+        return F.array(*map(lane_sum, range(EQUALITY_LANES)))
 
     def likeness(seed: int, sentences: Column) -> Column:
         hashes = F.transform(sentences, lambda s: F.xxhash64(F.lit(seed), s))
@@ -74,8 +71,8 @@ def vector(text: Column) -> Column:
 
         return bind(hashes, lanes)
 
-    # Sentences end at a line break or at a full stop with a separator behind it.
-    sentences = _solid(F.split(text, rf"\n|(?<=\.){SEPARATOR_PATTERN}"))
+    # They end at a line break or at a punctuation mark with a separator behind it.
+    sentences = _solid(F.split(text, rf"\n|(?<=\p{{Punct}}){SEPARATOR_PATTERN}"))
     packed = bind(sentences, lambda s: F.struct(F.concat(likeness(101, s), likeness(102, s)).alias("pairs"), F.size(s).cast("long").alias("n")))
     low, modulus = F.lit((1 << 32) - 1), F.lit((1 << LIKENESS_BITS) - 1)
     return bind(
@@ -111,9 +108,11 @@ def combine(a: Column, b: Column, sign: int = 1) -> Column:
 
 def to_text(v: Column) -> Column:
     """A fingerprint as hexadecimal text, equal for equal vectors."""
-    width = {"equality": 16, "likeness": LIKENESS_BITS // 4}
-    parts = [F.array_join(F.transform(v[k], lambda x, n=n: F.lpad(F.hex(x), n, "0")), "") for k, n in width.items()]
-    return F.lower(F.concat(*parts, F.hex(v["sentences"])))
+    def digits(values: Column, n: int) -> Column:
+        return F.array_join(F.transform(values, lambda x: F.lpad(F.hex(x), n, "0")), "")
+
+    parts = [digits(v["equality"], 16), digits(v["likeness"], LIKENESS_BITS // 4), F.hex(v["sentences"])]
+    return F.lower(F.concat(*parts))
 
 
 def likeness(a: Column, b: Column) -> Column:

@@ -106,10 +106,11 @@ def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
     found = personal_data.find_personal_data(_table(spark, folder, "documents").select("doc_id", "text"))
     spans = F.col("personal_data")
     fixed = found.select("doc_id", spans, F.filter(spans, lambda s: s["fixed"]).alias("base"))
-    counts = [
-        F.size(F.filter("base", lambda s, kind=kind: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
-        for kind in personal_data.KINDS
-    ]
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("base", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    counts = map(count, personal_data.KINDS)
     return fixed.select("doc_id", *counts, F.sha2(listed(F.col("base")), 256).alias("base_sha256"), listed(spans).alias("spans"))
 
 
