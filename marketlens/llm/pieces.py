@@ -188,7 +188,7 @@ def encode(texts: Iterable[str | None], pairs: BytePairs) -> tuple[np.ndarray, n
     """Ids of all texts in a row, and the number of each text's ids."""
     cut = [WORD.findall(SPACE + t.replace(" ", SPACE)) if t else [] for t in texts]
     counts = np.fromiter(map(len, cut), np.int64, len(cut))
-    codes, distinct = number_distinct(w for words in cut for w in words)
+    codes, distinct = number_distinct(cut)
     found = encode_words(distinct, pairs)
     lengths = np.fromiter(map(len, found), np.int64, len(found))
     ids = np.fromiter((i for x in found for i in x), np.int32, int(lengths.sum()))

@@ -12,7 +12,8 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
+
+from marketlens.llm.tokens import utf8
 
 WIDTH = 5
 #: Bytes of text hashed at a time; a longer text is hashed by itself.
@@ -58,10 +59,7 @@ def _word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.
 
 def shingle_sets(texts: pa.Array) -> Iterator[np.ndarray]:
     """The sorted set of shingle hashes of every text, in order; NULL counts as empty."""
-    texts = pc.fill_null(texts, "").cast(pa.large_string())
-    _, offsets, data = texts.buffers()
-    offsets = np.frombuffer(offsets, np.int64)[texts.offset : texts.offset + len(texts) + 1]
-    data = np.frombuffer(data, np.uint8) if data and data.size else np.empty(0, np.uint8)
+    offsets, data = utf8(texts)
     i = 0
     while i < len(texts):
         j = max(i + 1, int(np.searchsorted(offsets, offsets[i] + AT_ONCE, "right")) - 1)

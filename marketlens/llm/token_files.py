@@ -129,7 +129,7 @@ def _write_part(batches: Iterable[pa.RecordBatch], folder: str, tokenizer: str,
             store.create_dir(os.path.dirname(name), recursive=True)
             out = store.open_output_stream(name)
             part = batch.column("part")[0].as_py()
-        ids, counts = encoder.encode(batch.column("text").to_pylist(), end_id)
+        ids, counts = encoder.encode(batch.column("text"), end_id)
         doc_ids.append(batch.column("doc_id").fill_null(NO_ID).to_numpy(zero_copy_only=False))
         lengths.append(counts)
         n_ids += len(ids)

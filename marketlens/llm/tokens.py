@@ -11,14 +11,17 @@ import functools
 import os
 import re
 from collections.abc import Iterable, Sequence
+from itertools import chain
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
-#: White space as the tokenizer's split pattern has it; Python's class also holds 1C to 1F.
-PIECE = re.compile(r"[^\S\x1c-\x1f]*[\S\x1c-\x1f]+|\s+")
+_SPACE = np.zeros(256, bool)
+_SPACE[[9, 10, 11, 12, 13, 32]] = True
 #: Pieces that keep their ids when line breaks stand between them, and how many go in one text.
 PLAIN = re.compile(r" ?\S+")
-AT_ONCE = 1000
+AT_ONCE = 50
 
 
 def spread(values: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
@@ -27,11 +30,29 @@ def spread(values: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.nd
     return values[np.repeat(starts - ends + lengths, lengths) + np.arange(ends[-1] if len(ends) else 0)]
 
 
-def number_distinct(items: Iterable[str]) -> tuple[np.ndarray, list[str]]:
-    """The number of every item among the distinct ones, and these in order of appearance."""
-    numbers: dict[str, int] = {}
-    codes = [numbers.setdefault(item, len(numbers)) for item in items]
-    return np.array(codes, np.int64), list(numbers)
+def number_distinct(groups: Iterable[Iterable[str]]) -> tuple[np.ndarray, list[str]]:
+    """The number of every item of all groups among the distinct ones, and these in order of appearance."""
+    items = list(chain.from_iterable(groups))
+    distinct = list(dict.fromkeys(items))
+    numbers = dict(zip(distinct, range(len(distinct)), strict=True))
+    return np.fromiter(map(numbers.__getitem__, items), np.int64, len(items)), distinct
+
+
+def cut_points(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """Where the pieces of texts start in their UTF-8 bytes: at texts, and at runs of white space.
+
+    Characters from the blocks that hold other white space are left joined to what follows
+    them, so that no run of mixed white space is cut.
+    """
+    space = _SPACE[data]
+    cut = space.copy()
+    cut[1:] &= ~space[:-1]
+    wide = np.flatnonzero(cut[1:] & (data[:-1] > 127)) + 1
+    two = data[wide - 2] * np.int64(256) + data[wide - 1]
+    three = data[wide - 3] * np.int64(256) + data[wide - 2]
+    cut[wide[np.isin(two, [0xC285, 0xC2A0]) | np.isin(three, [0xE19A, 0xE280, 0xE281, 0xE380])]] = False
+    cut[offsets[:-1][offsets[:-1] < len(data)]] = True
+    return np.append(np.flatnonzero(cut), len(data))
 
 
 class WordEncoder:
@@ -75,15 +96,25 @@ class WordEncoder:
         starts[~plain] = len(ids) + np.cumsum(lengths[~plain]) - lengths[~plain]
         return spread(np.concatenate([ids, *found[n_joined:]]), starts, lengths), lengths
 
-    def encode(self, texts: Sequence[str | None], end_id: int) -> tuple[np.ndarray, np.ndarray]:
+    def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts in a row, each followed by ``end_id``, and the number of each text's ids."""
-        cut = [PIECE.findall(text or "") for text in texts]
-        per_text = np.fromiter(map(len, cut), np.int64, len(cut))
-        codes, distinct = number_distinct(p for pieces in cut for p in pieces)
-        ids, lengths = self._encode_pieces(np.array(distinct, object))
+        offsets, data = utf8(texts)
+        cuts = cut_points(data, offsets)
+        pieces = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data)).dictionary_encode()
+        codes = pieces.indices.to_numpy()
+        ids, lengths = self._encode_pieces(np.array([*pieces.dictionary.to_pylist(), None], object)[:-1])
         # The end id is one more piece, set behind each text's own.
+        last = np.searchsorted(cuts, offsets[1:])
+        codes = np.insert(codes, last, len(lengths))
         ids, lengths = np.append(ids, np.uint32(end_id)), np.append(lengths, 1)
-        codes = np.insert(codes, np.cumsum(per_text), len(distinct))
-        starts = np.cumsum(lengths) - lengths
-        totals = np.add.reduceat(lengths[codes], np.cumsum(per_text + 1) - per_text - 1)
-        return spread(ids, starts[codes], lengths[codes]), totals
+        ends = np.cumsum(lengths[codes])[last + np.arange(len(last))]
+        return spread(ids, (np.cumsum(lengths) - lengths)[codes], lengths[codes]), np.diff(ends, prepend=0)
+
+
+def utf8(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Offsets and bytes of all texts in a row; NULL counts as empty."""
+    texts = pc.fill_null(texts, "").cast(pa.large_string())
+    _, offsets, data = texts.buffers()
+    offsets = np.frombuffer(offsets, np.int64)[texts.offset : texts.offset + len(texts) + 1]
+    data = np.frombuffer(data, np.uint8) if data else np.empty(0, np.uint8)
+    return offsets - offsets[0], data[offsets[0] : offsets[-1]]

@@ -62,7 +62,7 @@ def summaries(model: Model, texts: Iterable[str | None]) -> np.ndarray:
     """Per text: its three worst words, and how many words look like insults."""
     bags = words_of(texts)
     lengths = np.fromiter(map(len, bags), np.int64, len(bags))
-    codes, distinct = number_distinct(w for bag in bags for w in bag)
+    codes, distinct = number_distinct(bags)
     scores = np.clip(word_scores(model, distinct), -1.5, 1.5)[codes]
     doc = np.repeat(np.arange(len(bags)), lengths)
     order = np.lexsort((-scores, doc))
