@@ -6,19 +6,16 @@ Jaccard distance (one minus similarity):
 
 1. Documents with equal sets count as one point.
 2. Almost all pairs of documents are at distance 1, where no pivot can tell them apart.
-   So points are first dealt to small regions: each point has ``BANDS`` keys, each made of
-   the least hashes of its set under ``ROWS`` orders, and a region is what shares a key.
-   A linked pair shares no region with a chance below 2e-13, at the very threshold.
-3. Every point takes the least pivot of its regions and its exact distance to it. Points
-   within the threshold join the pivot's group.
-4. Regions that still hold several groups are joined recursively: points outside the
-   region's largest group become pivots in turn and are compared with the points of other
-   groups. By the triangle inequality, two points whose distances to a common pivot differ
-   by more than the threshold need no comparison. Regions shrink by their used pivots, and
-   the recursion ends when each holds one group or no pivots are left.
-
-So a large group of near copies costs about one comparison for each copy, not one for each
-pair, and no task ever holds a whole group. Sets are compared exactly.
+   So points are first dealt to families: each point has ``BANDS`` keys, each made of the
+   least hashes of its set under ``ROWS`` orders, and a family is what shared keys connect.
+   Linked points share no key with a chance below 2e-13, at the very threshold.
+3. A family too large for one task is split around a pivot, its least document: points
+   fall into rings by their exact distance to the pivot, each as wide as the threshold. By
+   the triangle inequality, a linked pair lies in one ring or in two neighbouring ones, so
+   a ring's points are copied to its neighbours and nowhere else. A ring that is still too
+   large is dealt to several regions, which meet in pairs.
+4. Every region is joined exactly, in memory of a fixed size, and returns for each point the
+   least point that links lead to, never the pairs. These connect to the final groups.
 
 Defined results: documents without words have an empty set and are linked with nothing.
 Repeated rows are linked. Rows that share a ``doc_id`` but not the text count as one
@@ -27,11 +24,12 @@ document that is linked through either text. A NULL ``doc_id`` gets a NULL group
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketlens.llm.shingles import mix, shingle_sets
@@ -41,13 +39,17 @@ from marketlens.session import run_folder
 MIN_PERCENT = 80
 ROWS = 4
 BANDS = 56
-#: Pivots that one region takes in one step of the recursion.
-PIVOTS = 16
+#: Most shingles that one region brings to a task; a point counts as ``POINT`` more, so that
+#: a region has at most a few thousand points.
+REGION = 1_000_000
+POINT = 500
+#: Shingles of more points than this are counted by matrix products, others pair by pair.
+COMMON = 32
 
 _ORDERS = np.random.default_rng(5).integers(1, 1 << 63, (2, ROWS * BANDS), dtype=np.uint64) | np.uint64(1)
 
 POINTS_SCHEMA = "doc_id long, n_shingles long, set_a long, set_b long, keys array<long>"
-SETS_SCHEMA = "doc_id long, shingles array<long>"
+SETS_SCHEMA = "doc long, shingles array<long>"
 
 
 def region_keys(shingles: np.ndarray) -> np.ndarray:
@@ -85,7 +87,7 @@ def _sets(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sets = [s.view(np.int64) for s in shingle_sets(batch.column("text"))]
         offsets = np.append(0, np.cumsum([len(s) for s in sets])).astype(np.int32)
         lists = pa.ListArray.from_arrays(offsets, np.concatenate([*sets, np.empty(0, np.int64)]))
-        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), lists], ["doc_id", "shingles"])
+        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), lists], ["doc", "shingles"])
 
 
 class _Store:
@@ -101,60 +103,90 @@ class _Store:
         return self.spark.read.schema(table.schema).parquet(path)
 
 
-def _compared(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """Exact distance of each pair (``point``, ``pivot``), and whether it is a link."""
-    sides = pairs
-    for side in ("pivot", "point"):
-        one = sets.select(F.col("doc_id").alias(side), F.col("shingles").alias(f"of_{side}"))
-        sides = sides.join(one, side)
-    common = F.size(F.array_intersect("of_point", "of_pivot"))
-    counted = sides.select("point", "pivot", common.alias("common"), (F.size("of_point") + F.size("of_pivot") - common).alias("all"))
-    return counted.select(
-        "point", "pivot", (1 - F.col("common") / F.col("all")).alias("distance"), (100 * F.col("common") >= MIN_PERCENT * F.col("all")).alias("linked")
+def common_counts(sets: Sequence[np.ndarray]) -> np.ndarray:
+    """How many elements each two sets share, as a square matrix."""
+    n = len(sets)
+    owner = np.repeat(np.arange(n), [len(s) for s in sets])
+    values = np.concatenate(sets)
+    order = np.argsort(values, kind="stable")
+    values, owner = values[order], owner[order]
+    first = np.flatnonzero(np.append(True, values[1:] != values[:-1]))
+    size = np.diff(first, append=len(values))
+    counts = np.zeros(n * n, np.float32)
+    wide = np.repeat(size > COMMON, size)
+    few, element = owner[~wide], np.repeat(np.arange(len(size)), size)[~wide]
+    for step in range(1, COMMON):
+        same = np.flatnonzero(element[step:] == element[:-step])
+        if not len(same):
+            break
+        pairs, times = np.unique(few[same] * n + few[same + step], return_counts=True)
+        counts[pairs] += times
+    counts = counts.reshape(n, n)
+    counts += counts.T
+    begins, sizes = first[size > COMMON], size[size > COMMON]
+    for i in range(0, len(begins), 1024):
+        block = np.zeros((n, len(begins[i : i + 1024])), np.float32)
+        for column, (b, k) in enumerate(zip(begins[i : i + 1024].tolist(), sizes[i : i + 1024].tolist(), strict=True)):
+            block[owner[b : b + k], column] = 1
+        counts += block @ block.T
+    return counts
+
+
+def _join_region(rows: pd.DataFrame) -> pd.DataFrame:
+    """For each point of a region, the least point that links within the region lead to."""
+    rows = rows.sort_values("doc", ignore_index=True)
+    sizes = rows.shingles.map(len).to_numpy()
+    common = common_counts(rows.shingles.tolist())
+    linked = 100 * common >= MIN_PERCENT * (sizes[:, None] + sizes - common)
+    np.fill_diagonal(linked, True)
+    least = np.arange(len(rows))
+    while True:
+        # The least label among the neighbours, then among those of that neighbour.
+        new = np.array([least[row].min() for row in linked])
+        new = new[new]
+        if (new == least).all():
+            return pd.DataFrame({"doc": rows.doc, "root": rows.doc.to_numpy()[least]})
+        least = new
+
+
+def _rings(families: DataFrame, sets: DataFrame) -> DataFrame:
+    """Add each point's ring around the pivot of its family; small families have one ring."""
+    weight = F.sum(F.col("n_shingles") + POINT)
+    large = families.groupBy("family").agg(weight.alias("weight")).filter(F.col("weight") > REGION).select("family")
+    pivots = large.join(sets, F.col("family") == F.col("doc")).select("family", F.col("shingles").alias("of_pivot"))
+    points = families.join(sets, "doc").join(pivots, "family")
+    common = F.size(F.array_intersect("shingles", "of_pivot"))
+    # Whole numbers keep the borders exact: ring k holds distances from k to k + 1 fifths.
+    union = F.size("shingles") + F.size("of_pivot") - common
+    ring = F.floor(100 * (union - common) / ((100 - MIN_PERCENT) * union)).cast("int")
+    around = points.select("doc", ring.alias("ring"))
+    return families.join(around, "doc", "left").withColumn("ring", F.coalesce("ring", F.lit(0)))
+
+
+def _regions(ringed: DataFrame) -> DataFrame:
+    """The regions (``family``, ``a``, ``b``) that each point is joined in.
+
+    The points of a ring are dealt to parts of bounded size, and a region is a pair of parts
+    from the same or neighbouring rings.
+    """
+    parts = F.ceil(F.sum(F.col("n_shingles") + POINT) / REGION).cast("int")
+    rings = ringed.groupBy("family", "ring").agg(parts.alias("parts"))
+    all_rings = rings.groupBy("family").agg(F.collect_list(F.struct("ring", "parts")).alias("rings"))  # six at most
+    placed = ringed.join(rings, ["family", "ring"]).join(all_rings, "family")
+    own = F.struct("ring", F.pmod(F.xxhash64("doc"), "parts").cast("int").alias("part"))
+
+    def in_ring(r: Column) -> Column:
+        return F.transform(F.sequence(F.lit(0), r["parts"] - 1), lambda p: F.struct(r["ring"].alias("ring"), p.alias("part")))
+
+    near = F.flatten(F.transform(F.filter("rings", lambda r: F.abs(r["ring"] - F.col("ring")) <= 1), in_ring))
+    placed = placed.select("family", "doc", own.alias("own"), near.alias("near"))
+    others = F.filter("near", lambda x: x != F.col("own"))
+    met = F.explode(F.when(F.size(others) > 0, others).otherwise(F.array("own")))
+    return placed.select("family", "doc", "own", met.alias("other")).select(
+        "family", "doc", F.least("own", "other").alias("a"), F.greatest("own", "other").alias("b")
     )
 
 
-def _groups(links: DataFrame) -> DataFrame:
-    """The least document of every group, for all points with a link."""
-    both = links.select(F.col("point").alias("doc"), "pivot").union(links.select("pivot", "pivot"))
-    return min_label_components(both, "doc", "pivot")
-
-
-def _within_reach(a: Column, b: Column) -> Column:
-    """False if the triangle inequality rules a link out: the common pivot's distances differ too much."""
-    apart = (a["home"] == b["home"]) & (F.abs(a["distance"] - b["distance"]) > (100 - MIN_PERCENT) / 100 + 1e-9)
-    return ~F.coalesce(apart, F.lit(False))
-
-
-def _next_pairs(regions: DataFrame, groups: DataFrame, homes: DataFrame, store: _Store) -> tuple[DataFrame, DataFrame]:
-    """Pairs to compare next, and the regions without the pivots that these pairs use up."""
-    label = F.coalesce("label", "doc").alias("label")
-    labelled = regions.join(groups, "doc", "left").select("region", "doc", label)
-    counts = labelled.groupBy("region", "label").agg(F.count(F.lit(1)).alias("n"))
-    mixed = counts.groupBy("region").agg(F.max_by("label", F.struct("n", "label")).alias("largest"), F.count(F.lit(1)).alias("n_groups"))
-    mixed = mixed.filter("n_groups > 1").drop("n_groups")
-    open_ones = store.keep(labelled.join(mixed, "region").join(homes, "doc", "left"))
-    turn = F.row_number().over(Window.partitionBy("region").orderBy("doc"))
-    pivots = open_ones.filter("label != largest").withColumn("turn", turn).filter(F.col("turn") <= PIVOTS)
-    pivots = store.keep(pivots.drop("turn", "largest"))
-    p, q = pivots.alias("p"), open_ones.alias("q")
-    near = (F.col("p.label") != F.col("q.label")) & _within_reach(_Side("p"), _Side("q"))
-    pairs = p.join(q, (F.col("p.region") == F.col("q.region")) & near)
-    pairs = pairs.select(F.greatest("p.doc", "q.doc").alias("point"), F.least("p.doc", "q.doc").alias("pivot")).distinct()
-    rest = open_ones.select("region", "doc").join(pivots, ["region", "doc"], "left_anti")
-    return pairs, store.keep(rest)
-
-
-class _Side:
-    """Columns of one side of a self-join."""
-
-    def __init__(self, alias: str):
-        self.alias = alias
-
-    def __getitem__(self, name: str) -> Column:
-        return F.col(f"{self.alias}.{name}")
-
-
 def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     """One row per document: ``doc_id``, ``n_shingles`` and ``component_id``, its group's least id."""
     store = _Store(docs)
@@ -163,24 +195,17 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     same_set = ["set_a", "set_b", "n_shingles"]
     distinct = points.filter("n_shingles > 0 and doc_id is not null").groupBy(*same_set)
     distinct = store.keep(distinct.agg(F.min("doc_id").alias("doc"), F.any_value("keys").alias("keys")))
-    dealt = distinct.select("doc", F.explode("keys").alias("region"))
-    shared = dealt.groupBy("region").agg(F.min("doc").alias("first"), F.max("doc").alias("last")).filter("first < last")
-    regions = store.keep(dealt.join(shared.drop("last"), "region"))
+    dealt = distinct.select("doc", F.explode("keys").alias("key"))
+    shared = dealt.groupBy("key").agg(F.min("doc").alias("first"), F.max("doc").alias("last")).filter("first < last")
+    met = store.keep(dealt.join(shared, "key").select("doc", "first").distinct())
+    families = min_label_components(met, "doc", "first").withColumnRenamed("label", "family")
+    families = store.keep(families.join(distinct.select("doc", "n_shingles"), "doc"))
 
-    first_pairs = regions.groupBy(F.col("doc").alias("point")).agg(F.min("first").alias("pivot")).filter("point != pivot")
-    wanted = regions.select(F.col("doc").alias("doc_id")).distinct()
+    wanted = families.select(F.col("doc").alias("doc_id"))
     sets = store.keep(texts.join(wanted, "doc_id", "left_semi").mapInArrow(_sets, SETS_SCHEMA))
-    tested = store.keep(_compared(first_pairs, sets))
-    homes = tested.select(F.col("point").alias("doc"), F.col("pivot").alias("home"), "distance")
-    regions = regions.select("region", "doc")
-    while True:
-        groups = _groups(tested.filter("linked"))
-        pairs, regions = _next_pairs(regions, groups, homes, store)
-        found = store.keep(_compared(pairs.join(tested, ["point", "pivot"], "left_anti"), sets))
-        if regions.isEmpty():
-            break
-        tested = tested.union(found)
-    groups = _groups(tested.union(found).filter("linked"))
+    regions = _regions(store.keep(_rings(families, sets))).join(sets, "doc")
+    roots = store.keep(regions.groupBy("family", "a", "b").applyInPandas(_join_region, "doc long, root long"))
+    groups = min_label_components(roots, "doc", "root")
     grouped = distinct.join(groups, "doc", "left").select(*same_set, F.coalesce("label", "doc").alias("_group"))
     group = F.when(F.col("doc_id").isNotNull(), F.coalesce("_group", "doc_id"))
     return points.join(grouped, same_set, "left").select("doc_id", "n_shingles", group.alias("component_id"))

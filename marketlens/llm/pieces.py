@@ -1,6 +1,7 @@
 """SentencePiece encoding and decoding by suffix-array matching.
 
-All distinct words of a batch are laid out in one text, whose suffixes are sorted. Every
+Words start at runs of spaces, which no piece holds behind another character. The distinct
+words of a batch are laid out in one text, whose suffixes are sorted. Every
 piece of the vocabulary then finds all its occurrences by binary search, as one range of
 the sorted suffixes. The occurrences are edges between text positions; sorted by where they
 end, they are relaxed in one pass: a position is reached by the one piece that the model
@@ -21,16 +22,18 @@ from __future__ import annotations
 import functools
 import re
 from collections.abc import Iterable, Iterator, Sequence
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from marketlens.llm.tokens import number_distinct, spread
+from marketlens.llm.tokens import distinct_pieces, spread, utf8
 
 SPACE = "▁"
-#: Words start at a run of spaces; no piece holds a space behind another character.
-WORD = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
+#: Words whose suffixes are sorted together; more would take memory without finding more.
+AT_ONCE = 30_000
 BYTE = re.compile(r"<0x([0-9A-F]{2})>")
 #: A rank below all merges: single characters are there from the start.
 CHARACTER = -1
@@ -184,16 +187,23 @@ def encode_words(words: Sequence[str], pairs: BytePairs) -> list[list[int]]:
     return done
 
 
-def encode(texts: Iterable[str | None], pairs: BytePairs) -> tuple[np.ndarray, np.ndarray]:
+def encode(texts: pa.Array, pairs: BytePairs) -> tuple[np.ndarray, np.ndarray]:
     """Ids of all texts in a row, and the number of each text's ids."""
-    cut = [WORD.findall(SPACE + t.replace(" ", SPACE)) if t else [] for t in texts]
-    counts = np.fromiter(map(len, cut), np.int64, len(cut))
-    codes, distinct = number_distinct(cut)
-    found = encode_words(distinct, pairs)
-    lengths = np.fromiter(map(len, found), np.int64, len(found))
-    ids = np.fromiter((i for x in found for i in x), np.int32, int(lengths.sum()))
-    totals = np.diff(np.append(0, np.cumsum(lengths[codes]))[np.append(0, np.cumsum(counts))])
-    return spread(ids, (np.cumsum(lengths) - lengths)[codes], lengths[codes]), totals
+    spaced = pc.binary_join_element_wise(" ", pc.fill_null(texts, ""), "")
+    offsets, data = utf8(pc.if_else(pc.equal(spaced, " "), "", spaced))
+    spaces = data == ord(" ")
+    spaces[1:] &= ~spaces[:-1]
+    spaces[offsets[:-1][offsets[:-1] < len(data)]] = True
+    codes, distinct = distinct_pieces(data, np.append(np.flatnonzero(spaces), len(data)))
+    ids, lengths = [np.empty(0, np.int32)], [np.empty(0, np.int64)]
+    for i in range(0, len(distinct), AT_ONCE):
+        found = encode_words([w.replace(" ", SPACE) for w in distinct[i : i + AT_ONCE]], pairs)
+        lengths.append(np.fromiter(map(len, found), np.int64, len(found)))
+        ids.append(np.fromiter(chain.from_iterable(found), np.int32, int(lengths[-1].sum())))
+    all_ids, lengths = np.concatenate(ids), np.concatenate(lengths)
+    per_text = np.diff(np.cumsum(np.append(0, spaces))[offsets])
+    totals = np.diff(np.append(0, np.cumsum(lengths[codes]))[np.append(0, np.cumsum(per_text))])
+    return spread(all_ids, (np.cumsum(lengths) - lengths)[codes], lengths[codes]), totals
 
 
 def decode(ids: Iterable[int], pairs: BytePairs) -> str:
@@ -208,7 +218,7 @@ def encode_documents(docs: DataFrame, model: str) -> DataFrame:
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pairs = BytePairs.of(model)
         for batch in batches:
-            ids, counts = encode(batch.column("text").to_pylist(), pairs)
+            ids, counts = encode(batch.column("text"), pairs)
             offsets = np.append(0, np.cumsum(counts)).astype(np.int32)
             lists = pa.ListArray.from_arrays(offsets, pa.array(ids, pa.int32()))
             yield pa.RecordBatch.from_arrays([*batch.columns, lists], ["doc_id", "text", "piece_ids"])

@@ -38,6 +38,12 @@ def number_distinct(groups: Iterable[Iterable[str]]) -> tuple[np.ndarray, list[s
     return np.fromiter(map(numbers.__getitem__, items), np.int64, len(items)), distinct
 
 
+def distinct_pieces(data: np.ndarray, cuts: np.ndarray) -> tuple[np.ndarray, list[str]]:
+    """The number of each piece between two cuts among the distinct ones, and these."""
+    pieces = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data)).dictionary_encode()
+    return pieces.indices.to_numpy(), pieces.dictionary.to_pylist()
+
+
 def cut_points(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """Where the pieces of texts start in their UTF-8 bytes: at texts, and at runs of white space.
 
@@ -100,9 +106,8 @@ class WordEncoder:
         """Ids of all texts in a row, each followed by ``end_id``, and the number of each text's ids."""
         offsets, data = utf8(texts)
         cuts = cut_points(data, offsets)
-        pieces = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data)).dictionary_encode()
-        codes = pieces.indices.to_numpy()
-        ids, lengths = self._encode_pieces(np.array([*pieces.dictionary.to_pylist(), None], object)[:-1])
+        codes, distinct = distinct_pieces(data, cuts)
+        ids, lengths = self._encode_pieces(np.array([*distinct, None], object)[:-1])
         # The end id is one more piece, set behind each text's own.
         last = np.searchsorted(cuts, offsets[1:])
         codes = np.insert(codes, last, len(lengths))
