@@ -197,8 +197,12 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     distinct = store.keep(distinct.agg(F.min("doc_id").alias("doc"), F.any_value("keys").alias("keys")))
     dealt = distinct.select("doc", F.explode("keys").alias("key"))
     shared = dealt.groupBy("key").agg(F.min("doc").alias("first"), F.max("doc").alias("last")).filter("first < last")
-    met = store.keep(dealt.join(shared, "key").select("doc", "first").distinct())
-    families = min_label_components(met, "doc", "first").withColumnRenamed("label", "family")
+    # At most BANDS per point. Points that share a key share its first point; of a point's
+    # first ones, all are tied to the least, which takes far fewer edges than tying them to the point.
+    firsts = store.keep(dealt.join(shared, "key").groupBy("doc").agg(F.collect_set("first").alias("firsts")))
+    least = F.array_min("firsts").alias("least")
+    ties = firsts.select("doc", least).union(firsts.select(F.explode("firsts"), least).distinct())
+    families = min_label_components(ties, "doc", "least").withColumnRenamed("label", "family")
     families = store.keep(families.join(distinct.select("doc", "n_shingles"), "doc"))
 
     wanted = families.select(F.col("doc").alias("doc_id"))
