@@ -9,7 +9,7 @@ itself would put there.
 
 The models are of the byte-pair kind: they merge neighbouring pieces, best score first. A
 position's last piece is right if it follows the last piece of the position where it
-starts without the model having merged across the two. ``BytePairs.follows`` decides this
+starts without the model having merged across the two. ``BytePairs.follow`` decides this
 from the pieces alone, so no merges are replayed on texts, and the ids equal those of the
 SentencePiece library. Characters outside the vocabulary become their bytes.
 
@@ -22,7 +22,6 @@ from __future__ import annotations
 import functools
 import re
 from collections.abc import Iterable, Iterator, Sequence
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -33,11 +32,13 @@ from marketlens.llm.tokens import distinct_pieces, spread, utf8
 
 SPACE = "▁"
 #: Words whose suffixes are sorted together; more would take memory without finding more.
-AT_ONCE = 30_000
+AT_ONCE = 10_000
 BYTE = re.compile(r"<0x([0-9A-F]{2})>")
 #: A rank below all merges: single characters are there from the start.
 CHARACTER = -1
 BEGIN = -1
+#: No piece has reached a position yet.
+NONE = np.iinfo(np.int64).min
 
 
 class BytePairs:
@@ -60,7 +61,8 @@ class BytePairs:
         self.names = names
         self.rank = dict.fromkeys(self.ids.values(), CHARACTER) | {i: r for r, i in enumerate(merged)}
         self.halves: dict[int, tuple[int, int]] = {}
-        self.known: dict[tuple[int, int], bool] = {}
+        self.latest: dict[int, bool] = {}
+        self.pairs, self.answers = np.array([np.iinfo(np.int64).max]), np.array([False])
         for i in merged:
             # Earlier merges are known by now, so this finds the last merge that makes the piece.
             name = names[i]
@@ -99,11 +101,26 @@ class BytePairs:
             else:
                 return True
 
-    def follows(self, left: int, right: int) -> bool:
-        """Whether the model leaves the two pieces next to each other."""
-        if (left, right) not in self.known:
-            self.known[left, right] = self._apart(left, right, np.inf)
-        return self.known[left, right]
+    def follow(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """Whether the model leaves each piece of ``right`` next to that of ``left``.
+
+        Answers are kept: most in sorted arrays, the latest in a dictionary.
+        """
+        keys = left * len(self.names) + right
+        place = np.searchsorted(self.pairs, keys)
+        answers = self.answers[place]
+        for i in np.flatnonzero(self.pairs[place] != keys).tolist():
+            key = int(keys[i])
+            if key not in self.latest:
+                self.latest[key] = self._apart(int(left[i]), int(right[i]), np.inf)
+            answers[i] = self.latest[key]
+        if len(self.latest) > 5000:
+            # The last entry lies above all keys, so that a search always ends inside.
+            pairs = np.append(np.fromiter(self.latest, np.int64, len(self.latest)), self.pairs)
+            answered = np.append(np.fromiter(self.latest.values(), bool, len(self.latest)), self.answers)
+            order = np.argsort(pairs)
+            self.pairs, self.answers, self.latest = pairs[order], answered[order], {}
+        return answers
 
     @functools.cached_property
     def characters(self) -> np.ndarray:
@@ -147,44 +164,47 @@ def edges(text: str, pairs: BytePairs) -> tuple[np.ndarray, np.ndarray, np.ndarr
     return ends[by_end], starts[by_end], np.array(pairs.usable)[piece[by_end]]
 
 
-def encode_words(words: Sequence[str], pairs: BytePairs) -> list[list[int]]:
-    """The ids of each word."""
+def encode_words(words: Sequence[str], pairs: BytePairs) -> tuple[np.ndarray, np.ndarray]:
+    """Ids of all words in a row, and the number of each word's ids.
+
+    Words are relaxed side by side: first all edges that end one character into their word,
+    then those that end two characters in, and so on.
+    """
     text = "\0".join([*words, ""])
+    sizes = np.fromiter(map(len, words), np.int64, len(words))
+    begins = np.cumsum(sizes + 1) - sizes - 1
     ends, starts, pieces = edges(text, pairs)
-    first_edge = np.searchsorted(ends, np.arange(len(text) + 2)).tolist()
-    starts, pieces = starts.tolist(), pieces.tolist()
-    last: list[int | None] = [None] * (len(text) + 1)
-    origin = [0] * (len(text) + 1)
-    known, done, b = pairs.known, [], 0
-    for word in words:
-        last[b] = BEGIN
-        for end in range(b + 1, b + len(word) + 1):
-            for k in range(first_edge[end], first_edge[end + 1]):
-                left = last[starts[k]]
-                if left is None:
-                    continue
-                piece = pieces[k]
-                apart = left < 0 or known.get((left, piece))
-                if apart is None:
-                    apart = pairs.follows(left, piece)
-                if apart:
-                    last[end], origin[end] = piece, starts[k]
-                    break
-            else:
-                if text[end - 1] not in pairs.ids:
-                    # A character without a piece never merges; numbers below BEGIN stand for it.
-                    last[end], origin[end] = BEGIN - 1 - ord(text[end - 1]), end - 1
-        ids, at = [], b + len(word)
-        while at > b:
-            piece = last[at]
-            if piece < 0:
-                ids += [pairs.byte_ids[x] for x in reversed(chr(BEGIN - 1 - piece).encode("utf-8", "replace"))]
-            else:
-                ids.append(piece)
-            at = origin[at]
-        done.append(ids[::-1])
-        b += len(word) + 1
-    return done
+    points = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32).astype(np.int64)
+    # Numbers below BEGIN stand for single characters, which never merge unless they are pieces.
+    last, origin = np.append(BEGIN, BEGIN - 1 - points), np.arange(-1, len(text))
+    last[ends] = NONE
+    last[begins] = BEGIN
+    inside = ends - np.repeat(begins, sizes + 1)[ends - 1]
+    by_place = np.argsort(inside, kind="stable")
+    ends, starts, pieces = ends[by_place], starts[by_place], pieces[by_place]
+    steps = np.flatnonzero(np.diff(inside[by_place], prepend=-1, append=-1)).tolist()
+    for a, b in zip(steps, steps[1:], strict=False):
+        left = last[starts[a:b]]
+        fits = (left < 0) & (left != NONE)
+        known = np.flatnonzero(left >= 0)
+        fits[known] = pairs.follow(left[known], pieces[a:b][known])
+        last[ends[a:b][fits]], origin[ends[a:b][fits]] = pieces[a:b][fits], starts[a:b][fits]
+    found, word, at = [], np.arange(len(words)), begins + sizes
+    while len(word):
+        found.append((word, last[at]))
+        at = origin[at]
+        more = at > begins[word]
+        word, at = word[more], at[more]
+    word, ids = (np.concatenate([x[k] for x in reversed(found)]) for k in (0, 1))
+    order = np.argsort(word, kind="stable")
+    word, ids = word[order], ids[order]
+    ascii_ids = np.array([pairs.byte_ids[x] for x in range(128)])
+    single = (ids < BEGIN) & (ids >= BEGIN - 128)
+    ids[single] = ascii_ids[BEGIN - 1 - ids[single]]
+    for i in np.flatnonzero(ids < 0)[::-1].tolist():
+        raw = [pairs.byte_ids[x] for x in chr(BEGIN - 1 - int(ids[i])).encode("utf-8", "replace")]
+        ids, word = np.concatenate([ids[:i], raw, ids[i + 1 :]]), np.insert(word, i, [word[i]] * (len(raw) - 1))
+    return ids.astype(np.int32), np.bincount(word, minlength=len(words))
 
 
 def encode(texts: pa.Array, pairs: BytePairs) -> tuple[np.ndarray, np.ndarray]:
@@ -197,9 +217,9 @@ def encode(texts: pa.Array, pairs: BytePairs) -> tuple[np.ndarray, np.ndarray]:
     codes, distinct = distinct_pieces(data, np.append(np.flatnonzero(spaces), len(data)))
     ids, lengths = [np.empty(0, np.int32)], [np.empty(0, np.int64)]
     for i in range(0, len(distinct), AT_ONCE):
-        found = encode_words([w.replace(" ", SPACE) for w in distinct[i : i + AT_ONCE]], pairs)
-        lengths.append(np.fromiter(map(len, found), np.int64, len(found)))
-        ids.append(np.fromiter(chain.from_iterable(found), np.int32, int(lengths[-1].sum())))
+        found, counts = encode_words([w.replace(" ", SPACE) for w in distinct[i : i + AT_ONCE]], pairs)
+        ids.append(found)
+        lengths.append(counts)
     all_ids, lengths = np.concatenate(ids), np.concatenate(lengths)
     per_text = np.diff(np.cumsum(np.append(0, spaces))[offsets])
     totals = np.diff(np.append(0, np.cumsum(lengths[codes]))[np.append(0, np.cumsum(per_text))])
