@@ -117,12 +117,17 @@ class Landmarks:
 
 def train_svm(x: np.ndarray, y: np.ndarray, weight: np.ndarray, c: float = 1.0, steps: int = 12) -> np.ndarray:
     """A linear machine with squared hinge loss, by Newton steps; the last weight is the bias."""
-    x = np.column_stack([x, np.ones(len(x))])
+    x = np.column_stack([x, np.ones(len(x), np.float32)])
     w = np.zeros(x.shape[1])
     ridge = np.eye(len(w))
     ridge[-1, -1] = 1e-3
     for _ in range(steps):
-        active = y * (x @ w) < 1
-        xa, ya, ca = x[active], y[active], c * weight[active]
-        w = np.linalg.solve(ridge + (xa * ca[:, None]).T @ xa, (xa * ca[:, None]).T @ ya)
+        rows = np.flatnonzero(y * (x @ w.astype(np.float32)) < 1)
+        curve, pull = ridge.copy(), np.zeros(len(w))
+        for i in range(0, len(rows), 5000):  # a block at a time, so that no second copy of all rows is made
+            block = x[rows[i : i + 5000]].astype(float)
+            weighted = block * (c * weight[rows[i : i + 5000], None])
+            curve += weighted.T @ block
+            pull += weighted.T @ y[rows[i : i + 5000]]
+        w = np.linalg.solve(curve, pull)
     return w

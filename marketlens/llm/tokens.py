@@ -24,10 +24,16 @@ PLAIN = re.compile(r" ?\S+")
 AT_ONCE = 50
 
 
-def spread(values: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    """Concatenate the runs ``values[start:start + length]``."""
-    ends = np.cumsum(lengths)
-    return values[np.repeat(starts - ends + lengths, lengths) + np.arange(ends[-1] if len(ends) else 0)]
+def spread(values: np.ndarray, starts: np.ndarray, lengths: np.ndarray, at_once: int = 100_000) -> np.ndarray:
+    """Concatenate the runs ``values[start:start + length]``, some runs at a time to save memory."""
+    out, done = np.empty(int(lengths.sum()), values.dtype), 0
+    for i in range(0, len(starts), at_once):
+        size = lengths[i : i + at_once]
+        ends = np.cumsum(size)
+        total = int(ends[-1])
+        out[done : done + total] = values[np.repeat(starts[i : i + at_once] - ends + size, size) + np.arange(total)]
+        done += total
+    return out
 
 
 def number_distinct(groups: Iterable[Iterable[str]]) -> tuple[np.ndarray, list[str]]:

@@ -27,7 +27,7 @@ from marketlens.llm.string_kernel import Landmarks, Words, alphabet_of, train_sv
 from marketlens.llm.tokens import number_distinct
 
 #: Most labelled documents to learn from; of more, those with the smallest hashed ids are taken.
-MAX_LABELLED = 4000
+MAX_LABELLED = 3000
 LANDMARKS = 300
 #: Beginnings that may pass for telling by chance; few, but rare insults need a low bar.
 CHANCE_STEMS = 10
@@ -145,19 +145,21 @@ def _train_words(bags: list[set[str]], toxic: np.ndarray, seed: int) -> Model:
     fresh = _originals(bags)
     bags, toxic = [bags[i] for i in np.flatnonzero(fresh)], toxic[fresh]
     insults = _telling_words(bags, toxic)
-    ordinary = np.array(sorted({w for b, y in zip(bags, toxic, strict=True) if not y for w in b} - set(insults)), object)
+    clean = Counter(w for bag, y in zip(bags, toxic, strict=True) if not y for w in bag)
+    ordinary = np.array([w for w, _ in clean.most_common(MAX_CLEAN_WORDS)], object)
+    ordinary = ordinary[~np.isin(ordinary, insults)]
     if not insults or not len(ordinary):
         return Model("", np.zeros((1 << 18), np.float32), -1.0, np.zeros(6))
-    if len(ordinary) > MAX_CLEAN_WORDS:
-        ordinary = rng.choice(ordinary, MAX_CLEAN_WORDS, replace=False)
     insults += _disguised(insults, rng)
     alphabet = alphabet_of([*ordinary, *insults])
     picked = [rng.choice(w, min(len(w), LANDMARKS // 2), replace=False) for w in (np.array(insults, object), ordinary)]
     marks = Landmarks(np.concatenate(picked), alphabet)
     x = np.concatenate([marks.map(insults), marks.map(ordinary)])
     y = np.where(np.arange(len(x)) < len(insults), 1.0, -1.0)
-    # Both kinds weigh alike up to a factor, as one ordinary word in a thousand is too many.
-    weights = train_svm(x, y, np.where(y > 0, 0.1 * len(ordinary) / len(insults), 1.0), c=10.0)
+    # A word of many clean documents would do harm in each of them.
+    harm = np.sqrt([clean[w] for w in ordinary])
+    weight = np.append(np.full(len(insults), 0.1 * len(ordinary) / len(insults)), harm)
+    weights = train_svm(x, y, weight, c=10.0)
     return Model(alphabet, marks.fold(weights[:-1]), float(weights[-1]), np.zeros(6))
 
 
