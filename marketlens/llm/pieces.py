@@ -33,6 +33,8 @@ from marketlens.llm.tokens import distinct_pieces, spread, utf8
 SPACE = "▁"
 #: Words whose suffixes are sorted together; more would take memory without finding more.
 AT_ONCE = 10_000
+#: Documents encoded together; more would take memory and save little.
+DOCUMENTS = 3000
 BYTE = re.compile(r"<0x([0-9A-F]{2})>")
 #: A rank below all merges: single characters are there from the start.
 CHARACTER = -1
@@ -237,7 +239,7 @@ def encode_documents(docs: DataFrame, model: str) -> DataFrame:
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pairs = BytePairs.of(model)
-        for batch in batches:
+        for batch in (b.slice(i, DOCUMENTS) for b in batches for i in range(0, b.num_rows, DOCUMENTS)):
             ids, counts = encode(batch.column("text"), pairs)
             offsets = np.append(0, np.cumsum(counts)).astype(np.int32)
             lists = pa.ListArray.from_arrays(offsets, pa.array(ids, pa.int32()))

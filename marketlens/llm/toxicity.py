@@ -31,6 +31,8 @@ MAX_LABELLED = 3000
 LANDMARKS = 300
 #: Beginnings that may pass for telling by chance; few, but rare insults need a low bar.
 CHANCE_STEMS = 10
+#: Documents scored together; more would take memory and save little.
+AT_ONCE = 2000
 #: Most words of clean documents to learn from.
 MAX_CLEAN_WORDS = 40_000
 
@@ -200,6 +202,7 @@ def score_documents(docs: DataFrame, model: Model) -> DataFrame:
 
     def score(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for batch in texts:
-            yield pd.Series(predict(shared.value, batch))
+            parts = [predict(shared.value, batch.iloc[i : i + AT_ONCE]) for i in range(0, len(batch), AT_ONCE)]
+            yield pd.Series(np.concatenate([*parts, np.empty(0)]))
 
     return docs.withColumn("score", F.pandas_udf(score, "double")(F.col("text")))
