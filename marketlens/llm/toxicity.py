@@ -14,6 +14,7 @@ label are ignored. Without labels of both kinds every document scores 0.
 from __future__ import annotations
 
 import re
+import zlib
 from collections import Counter
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
@@ -100,15 +101,15 @@ def _stems(word: str) -> list[str]:
 
 
 def _originals(bags: list[set[str]]) -> np.ndarray:
-    """Marks documents that share none of their longest words with an earlier one.
+    """Marks documents that share at most half of their longest words with earlier ones.
 
     Copies of one toxic document would make all its words look like evidence.
     """
     seen: set[str] = set()
     fresh = np.zeros(len(bags), bool)
     for i, bag in enumerate(bags):
-        longest = sorted(bag, key=lambda w: (-len(w), w))[:3]
-        fresh[i] = seen.isdisjoint(longest)
+        longest = sorted(bag, key=lambda w: (-len(w), zlib.crc32(w.encode("utf-8", "replace"))))[:8]
+        fresh[i] = 2 * sum(w in seen for w in longest) <= len(longest)
         seen.update(longest)
     return fresh
 
