@@ -137,8 +137,9 @@ def _join_region(rows: pd.DataFrame) -> pd.DataFrame:
     rows = rows.sort_values("doc", ignore_index=True)
     sizes = rows.shingles.map(len).to_numpy()
     common = common_counts(rows.shingles.tolist())
-    linked = 100 * common >= MIN_PERCENT * (sizes[:, None] + sizes - common)
-    np.fill_diagonal(linked, True)
+    linked = np.eye(len(rows), dtype=bool)
+    for i, row in enumerate(common):  # row by row, so that no second matrix of numbers is made
+        linked[i] |= 100 * row >= MIN_PERCENT * (sizes[i] + sizes - row)
     least = np.arange(len(rows))
     while True:
         # The least label among the neighbours, then among those of that neighbour.
