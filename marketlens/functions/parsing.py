@@ -26,4 +26,6 @@ def to_number(text: Column) -> Column:
 
 def parse_json_array(text: Column, element_type: T.ArrayType) -> Column:
     """Parse JSON text into an array; invalid JSON and the text ``null`` give NULL."""
-    return F.from_json(text, element_type)
+    parsed = F.from_json(text, element_type, {"allowSingleQuotes": "false"})
+    # The parser stops behind the first value, so text that goes on after it is refused here.
+    return F.when(F.rtrim(text).endswith("]"), parsed)

@@ -129,21 +129,23 @@ def high_water_mark_filter(batch: DataFrame, existing: DataFrame, col: str = "it
     return batch.filter(mark.isNull() | (F.col(col) > mark))
 
 
-def run_marks(raw: DataFrame, dated: DataFrame) -> DataFrame:
+def run_marks(raw: DataFrame, appended: DataFrame | None, dated: DataFrame) -> DataFrame:
     """The high-water mark of each landed date (``batch_id``) in ``dated``.
 
-    ``M(d)`` is the greatest creation time among raw batches before ``d`` and among
-    dated landed rows of dates before ``d`` (see the module notes). The window runs
-    over one row per batch date, so its size is the number of days, not of rows.
+    The mark of a date is the greatest creation time among all rows of ``raw``, the table
+    before any landed date was ingested, and among rows of earlier dates, whether
+    ``appended`` before or in ``dated`` now. The window runs over one row per date, so its
+    size is the number of days, not of rows.
     """
     day = F.datediff(F.to_date("batch_id"), F.lit("1970-01-01").cast("date"))
-    raw_max = raw.groupBy("batch_id").agg(F.max("item_creation_date").alias("_max")).withColumn("_run", F.lit(False))
-    run_max = dated.groupBy("batch_id").agg(F.max("item_creation_date").alias("_max")).withColumn("_run", F.lit(True))
+    newest = F.max("item_creation_date").alias("_max")
+    runs = dated.groupBy("batch_id").agg(newest).withColumn("_run", F.lit(True))
+    if appended is not None:
+        runs = runs.unionByName(appended.groupBy("batch_id").agg(newest).withColumn("_run", F.lit(False)))
     earlier = Window.orderBy("_day").rangeBetween(Window.unboundedPreceding, -1)
     return (
-        raw_max.unionByName(run_max)
-        .withColumn("_day", day)
-        .withColumn("_mark", F.max("_max").over(earlier))
+        runs.withColumn("_day", day)
+        .withColumn("_mark", F.greatest(F.max("_max").over(earlier), raw.agg(newest).scalar()))
         .filter("_run")
         .select("batch_id", "_mark")
     )

@@ -211,3 +211,24 @@ def listing_price_changes(pages: DataFrame) -> DataFrame:
             "distinct_prices",
         )
     )
+
+
+def listing_lifetime(raw: DataFrame, sightings: DataFrame) -> DataFrame:
+    """Per category: calendar days between the first and the last load that saw a listing.
+
+    A proxy for turnover. All loads of ``raw`` and ``sightings`` count; a listing takes the
+    greatest category of its raw rows. Listings still on offer count with their days so far.
+    """
+    first_loads = raw.select("item_id", "load_timestamp", first_category_id().alias("category_id"))
+    loads = first_loads.unionByName(sightings.select("item_id", "load_timestamp"), allowMissingColumns=True)
+    day = F.to_date("load_timestamp")
+    listings = loads.groupBy("item_id").agg(
+        F.max("category_id").alias("category_id"), F.datediff(F.max(day), F.min(day)).alias("days")
+    )
+    return listings.groupBy("category_id").agg(
+        F.count(F.lit(1)).alias("listings"),
+        F.count_if(F.col("days") == 0).alias("one_day_listings"),
+        F.avg("days").alias("avg_days"),
+        F.median("days").alias("median_days"),
+        F.max("days").alias("max_days"),
+    )

@@ -23,6 +23,8 @@ from marketlens.sources.sinks import append_raw, read_back, write_partitions
 from marketlens.sources.tables import Tables, scan_raw
 
 DEFAULT_REPLAY_DATE = "2025-05-15"
+#: Declared, so that a run that refuses nothing reads back as an empty table.
+QUARANTINE_SCHEMA = "page_path string, item_id string, creation_text string, reason string, landed_date date"
 
 
 def read_raw_if_present(spark: SparkSession, path: str) -> DataFrame | None:
@@ -50,8 +52,8 @@ def ingest_pages(
 ) -> tuple[DataFrame, DataFrame]:
     """Append the accepted listings of ``pages`` to the raw table at ``target``.
 
-    ``raw`` is the raw table before this run (it may include ``target``'s earlier
-    partitions). Returns the marks of the run (``batch_id``, ``_mark``: one row per
+    ``raw`` is the raw table before any landed page was ingested; what earlier runs
+    appended is read from ``target``. Returns the marks of the run (``batch_id``, ``_mark``: one row per
     landed date, stored) and the accepted rows (lazy; deterministic given the pages,
     as the marks are stored). Every landed date must be wholly inside ``pages``:
     its partition is replaced.
@@ -62,7 +64,7 @@ def ingest_pages(
     """
     shared_root(spark)
     flat = ingest.landed_rows(pages)
-    marks = ingest.run_marks(raw, flat).checkpoint()
+    marks = ingest.run_marks(raw, read_raw_if_present(spark, target), flat).checkpoint()
     classified = ingest.classify_landed(flat, marks)
     accepted = ingest.accepted_rows(classified)
     append_raw(accepted, target)
@@ -126,7 +128,7 @@ def listing_drop_report(spark: SparkSession, root: str) -> DataFrame:
     run = run_folder(spark, "ingest")
     quarantine = os.path.join(run, "listing_quarantine")
     ingest_pages(spark, t.search_pages(), t.listing_raw(), os.path.join(run, "listing_raw"), quarantine)
-    return read_back(spark, quarantine).select("page_path", "landed_date", "item_id", "creation_text", "reason")
+    return read_back(spark, quarantine, QUARANTINE_SCHEMA).select("page_path", "landed_date", "item_id", "creation_text", "reason")
 
 
 def replay_batch(spark: SparkSession, root: str, date: str = DEFAULT_REPLAY_DATE) -> DataFrame:
@@ -141,5 +143,5 @@ def replay_batch(spark: SparkSession, root: str, date: str = DEFAULT_REPLAY_DATE
     ingest_pages(spark, pages, t.listing_raw(), target)
     day_pages = pages.filter(F.date_format("landed_at", "yyyy-MM-dd") == F.lit(date))
     for _ in range(2):
-        ingest_pages(spark, day_pages, current_raw(spark, t.listing_raw(), target), target)
+        ingest_pages(spark, day_pages, t.listing_raw(), target)
     return scan_raw(spark, target).filter(F.col("batch_id") == F.lit(date)).select(*schemas.RAW_COLUMNS)

@@ -442,3 +442,9 @@ def shared_image_listing_groups(spark: SparkSession, root: str) -> DataFrame:
     """Listings connected through shared image URLs, with group id and size."""
     shared_root(spark)
     return components.shared_image_listing_groups(_stg(spark, root))
+
+
+def listing_lifetime(spark: SparkSession, root: str) -> DataFrame:
+    """Per category: how many days listings stay visible, as a proxy for turnover."""
+    t = _tables(spark, root)
+    return listings.listing_lifetime(t.listing_raw(), t.listing_sightings())

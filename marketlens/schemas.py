@@ -141,3 +141,8 @@ BUYING_OPTIONS = T.ArrayType(S)
 
 # Anonymous listings have no seller; staging labels them with this name.
 ANONYMOUS = "ANONYMOUS"
+
+# Later loads of listings that the raw table holds.
+SIGHTINGS = T.StructType(
+    [T.StructField("item_id", T.StringType()), T.StructField("load_timestamp", T.TimestampType())]
+)

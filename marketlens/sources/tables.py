@@ -75,3 +75,7 @@ class Tables:
 
     def seller_snapshot(self) -> DataFrame:
         return scan_seller_snapshot(self.spark, self.path("seller_snapshot"))
+
+    def listing_sightings(self) -> DataFrame:
+        """Later loads that found a listing of the raw table still on offer."""
+        return _read(self.spark, self.path("listing_sightings"), schemas.SIGHTINGS)

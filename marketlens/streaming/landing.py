@@ -23,7 +23,7 @@ from pyspark.sql import types as T
 
 from marketlens import schemas
 from marketlens.operators import ingest
-from marketlens.plans.ingest_jobs import current_raw, ingest_pages
+from marketlens.plans.ingest_jobs import ingest_pages
 from marketlens.session import ensure_utc, shared_root
 from marketlens.streaming.state import RunningAggregate
 
@@ -117,8 +117,7 @@ def run_landing_ingest(
         # date need its older pages too; usually a date arrives in one micro-batch.
         split = days_logged.filter(F.col(EPOCH) < epoch).limit(1).count() > 0
         whole_days = days_logged.select(*[f.name for f in schemas.PAGE_TABLE.fields]) if split else pages
-        raw = current_raw(spark, raw_base, target)
-        marks, _ = ingest_pages(spark, whole_days, raw, target)
+        marks, _ = ingest_pages(spark, whole_days, raw_base, target)
         if aggregates:
             own = ingest.accepted_rows(ingest.classify_landed(ingest.landed_rows(pages), marks)).persist()
             try:

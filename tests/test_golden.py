@@ -12,7 +12,7 @@ from marketlens.functions.keys import surrogate_keys
 from marketlens.operators import history, marts, quality
 from marketlens.operators.staging import stage_listings
 from marketlens.plans import star_jobs
-from marketlens.plans.ingest_jobs import current_raw, ingest_pages
+from marketlens.plans.ingest_jobs import ingest_pages
 from marketlens.sources.sinks import append_raw
 from marketlens.sources.tables import read_landed_json, scan_raw
 from marketlens.streaming.landing import run_landing_ingest
@@ -27,8 +27,7 @@ def _ingest(spark, root, name, items, landed, base=None):
     pages = read_landed_json(spark, landing)
     empty = spark.createDataFrame([], schemas.RAW)
     target = os.path.join(root, "raw")
-    raw = current_raw(spark, base if base is not None else empty, target)
-    ingest_pages(spark, pages, raw, target)
+    ingest_pages(spark, pages, base if base is not None else empty, target)
     return scan_raw(spark, target)
 
 

@@ -171,3 +171,29 @@ def test_flatten_handles_null_sub_objects(spark):
     r = rows[0]
     assert r["price_value"] is None and r["seller_username"] is None and r["item_location_country"] is None
     assert r["buying_options"] == "[]" and r["batch_id"] == "2025-05-01"
+
+
+def test_mark_covers_raw_batches_after_the_landed_date(spark):
+    """A raw row counts whatever its batch; appended rows count for later dates only."""
+    from marketlens.operators.ingest import run_marks
+
+    def rows(*pairs):
+        return spark.createDataFrame(pairs, "batch_id string, created string").selectExpr(
+            "batch_id", "cast(created as timestamp) as item_creation_date"
+        )
+
+    raw, appended = rows(("2025-05-09", "2025-05-02")), rows(("2025-05-01", "2025-05-03"), ("2025-05-04", "2025-05-20"))
+    marks = run_marks(raw, appended, rows(("2025-05-01", "2025-05-05"), ("2025-05-02", "2025-05-06")))
+    found = {r["batch_id"]: str(r["_mark"])[:10] for r in marks.collect()}
+    assert found == {"2025-05-01": "2025-05-02", "2025-05-02": "2025-05-05"}
+
+
+def test_invalid_json_is_null(spark):
+    from pyspark.sql import functions as F
+
+    from marketlens import schemas
+    from marketlens.functions.parsing import parse_json_array
+
+    texts = spark.createDataFrame([('["a"]',), ("['a']",), ('["a"] x',), ("null",), (' ["a", "b"] ',)], "t string")
+    got = [r[0] for r in texts.select(parse_json_array(F.col("t"), schemas.LEAF_CATEGORY_IDS)).collect()]
+    assert got == [["a"], None, None, None, ["a", "b"]]

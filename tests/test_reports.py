@@ -189,3 +189,19 @@ def test_raw_schema_round_trip(spark, scratch, small):
     back = spark.read.schema(schemas.RAW).parquet(path).select(*schemas.RAW_COLUMNS)
     assert back.schema == raw.schema
     assert sorted(map(tuple, back.collect())) == sorted(map(tuple, raw.collect()))
+
+
+def test_listing_lifetime_spans_all_loads(spark):
+    """Days run from the first to the last load of either table; the greatest category counts."""
+    from marketlens.operators.listings import listing_lifetime
+
+    def times(rows, columns):
+        return spark.createDataFrame(rows, columns).selectExpr("*", "cast(at as timestamp) as load_timestamp").drop("at")
+
+    raw = times(
+        [("a", '["1"]', "2025-01-01 23:00:00"), ("a", '["2"]', "2025-01-03 01:00:00"), ("b", '["2"]', "2025-01-05 00:00:00")],
+        "item_id string, leaf_category_ids string, at string",
+    )
+    seen = times([("a", "2025-01-11 05:00:00"), ("c", "2025-01-01 00:00:00")], "item_id string, at string")
+    got = {r[0]: tuple(r)[1:] for r in listing_lifetime(raw, seen).collect()}
+    assert got == {"2": (2, 1, 5.0, 5.0, 10), None: (1, 1, 0.0, 0.0, 0)}
