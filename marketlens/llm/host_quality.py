@@ -1,6 +1,7 @@
 """Quality rules on documents, and on the hosts they come from.
 
-``measure`` counts what the rules look at, ``host_verdicts`` turns the failures of all
+``measure`` counts what the rules look at, ``failed`` applies them: a text fails if it is
+short, repeats its words or lines, or is full of symbols. ``host_verdicts`` turns the failures of all
 documents of a host into one verdict for the host, and ``judge`` keeps the documents
 that pass both. Everything is built from DataFrame functions.
 
@@ -24,9 +25,15 @@ from marketlens.llm.columns import SEPARATORS, bind, words
 
 SYMBOLS = "#*$%&|<>"
 MEASURES = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed"]
+#: What only the rules need: lines with a word, of which ``n_dup_lines`` repeat another.
+LINES = "n_lines"
 
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
+#: Prose holds hardly any symbols; tables and code stay below one in ten words.
+MAX_SYMBOLS_PERCENT = 10
+#: Good texts of a few lines may repeat one in three.
+MAX_REPEATED_LINES_PERCENT = 40
 #: A host whose failure rate lies above this, even at the lower bound, loses all documents.
 MAX_HOST_FAILURE_RATE = 0.5
 #: Standard deviations of the posterior between its mean and the lower bound.
@@ -58,13 +65,19 @@ def _repeated_words(tokens: Column) -> Column:
     return bind(windows, covered)
 
 
-def _repeated_lines(text: Column) -> Column:
+def _lines(text: Column) -> Column:
+    """How many lines hold a word, and how many of these repeat another."""
     lines = F.filter(F.split(text, "\n"), lambda line: F.translate(line, SEPARATORS, "") != "")
-    return bind(lines, lambda a: F.size(a) - F.size(F.array_distinct(a)))
+    return bind(
+        lines,
+        lambda a: F.struct(
+            F.size(a).cast("long").alias("all"), (F.size(a) - F.size(F.array_distinct(a))).cast("long").alias("repeated")
+        ),
+    )
 
 
 def measure(docs: DataFrame) -> DataFrame:
-    """Add the counts the rules use, and whether the text itself fails them."""
+    """Add the counts the rules use; ``base_failed`` marks short texts and repeated words."""
     text = F.coalesce(F.col("text"), F.lit(""))
     solid = F.translate(text, SEPARATORS, "")
     counts = bind(
@@ -76,17 +89,29 @@ def measure(docs: DataFrame) -> DataFrame:
             "_counts": counts,
             "word_chars": F.char_length(solid).cast("long"),
             "n_symbols": (F.char_length(text) - F.char_length(F.translate(text, SYMBOLS, ""))).cast("long"),
-            "n_dup_lines": _repeated_lines(text).cast("long"),
+            "_lines": _lines(text),
         }
     )
     measured = measured.withColumns(
-        {"n_words": F.col("_counts.n_words"), "n_repeat_words": F.col("_counts.n_repeat_words")}
-    ).drop("_counts")
+        {
+            "n_words": F.col("_counts.n_words"),
+            "n_repeat_words": F.col("_counts.n_repeat_words"),
+            "n_dup_lines": F.col("_lines.repeated"),
+            LINES: F.col("_lines.all"),
+        }
+    ).drop("_counts", "_lines")
     too_short = F.col("n_words") < MIN_WORDS
     repetitive = 100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words")
     return measured.withColumn("base_failed", too_short | repetitive)
 
 
+def failed() -> Column:
+    """Whether a measured text fails any of the rules."""
+    symbols = 100 * F.col("n_symbols") > MAX_SYMBOLS_PERCENT * F.col("n_words")
+    lines = 100 * F.col("n_dup_lines") > MAX_REPEATED_LINES_PERCENT * F.col(LINES)
+    return F.col("base_failed") | symbols | lines
+
+
 def host_verdicts(measured: DataFrame, host: str = "source") -> DataFrame:
     """One row per host: its documents, failures, posterior failure rate and verdict.
 
@@ -96,7 +121,7 @@ def host_verdicts(measured: DataFrame, host: str = "source") -> DataFrame:
     hosts = (
         measured.filter(F.col(host).isNotNull())
         .groupBy(F.col(host).alias("host"))
-        .agg(F.count(F.lit(1)).alias("documents"), F.sum(F.col("base_failed").cast("long")).alias("failures"))
+        .agg(F.count(F.lit(1)).alias("documents"), F.sum(failed().cast("long")).alias("failures"))
     )
     rate = F.col("failures") / F.col("documents")
     corpus = hosts.agg(
@@ -121,4 +146,4 @@ def judge(measured: DataFrame, host: str = "source") -> DataFrame:
     """Add ``kept``: false if the text fails its own rules or its host is rejected."""
     rejected = host_verdicts(measured, host).filter("rejected").select(F.col("host").alias("_host"), F.lit(True).alias("_rejected"))
     joined = measured.join(rejected, measured[host] == rejected["_host"], "left")
-    return joined.withColumn("kept", ~F.col("base_failed") & F.col("_rejected").isNull()).drop("_host", "_rejected")
+    return joined.withColumn("kept", ~failed() & F.col("_rejected").isNull()).drop("_host", "_rejected")

@@ -203,6 +203,17 @@ def test_bad_hosts_lose_all_documents(spark, documents):
     assert host_quality.judge(host_quality.measure(documents())).count() == 0
 
 
+def test_symbols_and_repeated_lines_fail(spark, documents):
+    clean, other = sentences(9, 2)
+    lines = [f"{clean} {other}", *["one more time"] * 4]
+    texts = [f"{clean} {other}", f"{clean} {other} # $", f"{clean} {other}" + " #$" * 10, "\n".join(lines), "\n".join(lines[:3])]
+    judged = host_quality.judge(host_quality.measure(documents(*texts, source=None))).orderBy("doc_id").collect()
+    assert [r["base_failed"] for r in judged] == [False] * 5
+    assert [r["kept"] for r in judged] == [True, True, False, False, True]
+    bad = documents(*[f"{t} {t[::-1]}" + " <|>" * 20 for t in sentences(10, 300)], source="bad")
+    assert [r["rejected"] for r in host_quality.host_verdicts(host_quality.measure(bad)).collect()] == [True]
+
+
 def test_packing_keeps_everything_and_every_conflict_apart(spark):
     rng = random.Random(8)
     rows = [(i, rng.choice([0, 10, 300, 900, 1000, 2500]), rng.choice(["hot", "hot", "b", "c", None]), rng.choice([1, 2, None])) for i in range(500)]
