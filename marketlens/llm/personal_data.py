@@ -89,9 +89,15 @@ PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 DIGITS = re.compile(r"[0-9]+")
 
 #: What a tagged span must hold: a number by itself, or an address with its sign and dot spelt somehow.
-NUMBER = re.compile(r"(?<!\w)\(?[0-9](?:[ ()./_-]{0,3}[0-9])+(?!\w)")
+#: Scripts without spaces may touch it (Thai to Khmer, kana, Han), and an address ends at the marks between fields.
+UNSPACED = r"\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff"
+LETTER = rf"[^\W{UNSPACED}]"
+NUMBER = re.compile(rf"(?<!{LETTER})\(?[0-9](?:[ ()./_-]{{0,3}}[0-9])+(?!{LETTER})")
+DOT = r"(?:\.| ?[(\[]dot[)\]] ?| dot )"
 SPELT = re.compile(
-    r"\w\S*(?: dot \w+)* ?(?:@|[(\[]at[)\]]|\bat\b) ?\w[\w-]*(?:(?:\.| ?[(\[]dot[)\]] ?| dot )\w[\w-]*)+", re.IGNORECASE
+    rf"{LETTER}[^\s,;:|=\"'<>(){{}}\[\]@{UNSPACED}]*(?:{DOT}{LETTER}+)* ?(?:@|[(\[]at[)\]]|\bat\b) ?"
+    rf"{LETTER}(?:{LETTER}|-)*(?:{DOT}{LETTER}(?:{LETTER}|-)*)+",
+    re.IGNORECASE,
 )
 
 
@@ -150,8 +156,14 @@ def trained_tagger() -> Tagger:
     return Tagger(examples, len(KINDS) + 1)
 
 
+def _window_start(text: str, trigger: int) -> int:
+    """Where the surroundings of a trigger start: behind the first white space in them, if there is any."""
+    start = max(0, trigger - CONTEXT)
+    return next((s for s in range(start, trigger + 1) if s == 0 or text[s - 1].isspace()), start)
+
+
 def _windows(text: str) -> Iterator[tuple[int, int]]:
-    """Surroundings of triggers, cut at white space where there is some; near ones are joined."""
+    """Surroundings of triggers; near ones are joined."""
     start = end = -1
     for m in TRIGGER.finditer(text):
         if end >= 0 and m.start() - CONTEXT <= end:
@@ -159,7 +171,7 @@ def _windows(text: str) -> Iterator[tuple[int, int]]:
             continue
         if end >= 0:
             yield start, min(end, len(text))
-        start, end = max(0, m.start() - CONTEXT), m.end() + CONTEXT
+        start, end = _window_start(text, m.start()), m.end() + CONTEXT
     if end >= 0:
         yield start, min(end, len(text))
 
@@ -169,8 +181,6 @@ def tagged_spans(texts: list[str]) -> list[list[tuple[int, int, str]]]:
     windows, tokens = [], []
     for i, text in enumerate(texts):
         for start, end in _windows(text):
-            while start and start < end and not text[start - 1].isspace():
-                start += 1
             windows.append((i, start))
             tokens.append(Tokens.of(text[start:end]))
     found: list[list[tuple[int, int, str]]] = [[] for _ in texts]

@@ -151,6 +151,15 @@ def test_personal_data_is_found_and_masked(spark, documents):
         assert [m.span() for m in pattern.finditer(noise)] == list(personal_data._emails(noise))
 
 
+@pytest.mark.parametrize("before", ["", "abc;def," * 20, '{"a":"' + "xyz" * 30 + '",', "这是一个测试句子没有空格" * 8])
+def test_personal_data_deep_inside_unspaced_lines(before):
+    # Made-up addresses and numbers.
+    for data, after in (("(974) 555-3436", '"}'), ("0151-5550-1234", ";end"), ("jo.li(at)example(dot)com", '","b":1')):
+        text = f'{before}"tel":"{data}{after}'
+        (span,) = personal_data.find_spans([text])[0]
+        assert text[span["start"] : span["end"]] == data
+
+
 def near_copies(n: int) -> list[str]:
     rng = random.Random(6)
     base = [f"w{k}" for k in range(120)]
