@@ -26,9 +26,12 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the first document of every group of near copies."""
-    groups = jaccard_join.near_duplicate_groups(docs)
-    return docs.join(groups.filter("doc_id = component_id").select("doc_id"), "doc_id", "left_semi").select(*docs.columns)
+    """Keep one row of every group of near copies: the one with the least id, without an id only if none has one."""
+    rows = jaccard_join.numbered(docs)
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", "_row")
+    groups = jaccard_join.row_groups(rows).join(rows.select("_row", "doc_id"), "_row")
+    first = groups.groupBy("group").agg(F.min_by("_row", order).alias("_row")).select("_row")
+    return rows.join(first, "_row", "left_semi").select(*docs.columns)
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

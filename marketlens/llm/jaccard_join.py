@@ -188,6 +188,20 @@ def _regions(ringed: DataFrame) -> DataFrame:
     )
 
 
+def numbered(docs: DataFrame) -> DataFrame:
+    """Store the documents with a unique number for every row, ``_row``, and read them back.
+
+    Ids may be missing or repeat; the stored numbers never do, and stay when a task runs again.
+    """
+    return _Store(docs).keep(docs.withColumn("_row", F.monotonically_increasing_id()))
+
+
+def row_groups(rows: DataFrame) -> DataFrame:
+    """The group of near copies of every row of ``numbered``: ``_row``, ``n_shingles`` and ``group``."""
+    groups = near_duplicate_groups(rows.select(F.col("_row").alias("doc_id"), "text"))
+    return groups.select(F.col("doc_id").alias("_row"), "n_shingles", F.col("component_id").alias("group"))
+
+
 def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     """One row per document: ``doc_id``, ``n_shingles`` and ``component_id``, its group's least id."""
     store = _Store(docs)

@@ -13,6 +13,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from marketlens.llm import (
     chat_repair,
     host_quality,
@@ -189,6 +190,20 @@ def test_near_duplicates_equal_brute_force(spark, documents, monkeypatch, region
     assert [(r["n_shingles"], r["component_id"]) for r in got] == [(len(s), g) for s, g in zip(sets, group, strict=True)]
 
 
+def test_one_row_of_every_group_stays(spark):
+    a, b, c, d, e = sentences(11, 5)
+    near = f"{a} {b} {c} {d}"
+    rows = [
+        (None, f"{a} {e}"), (None, f"{b} {e}"), (None, f"{b} {e}"),  # clean rows without an id, one twice
+        (7, f"{c} {e}"), (7, f"{c} {e}"),  # one document twice
+        (1, near), (9, f"{near} more"), (9, f"{d} {e}"), (None, near),  # two texts with one id, one of them a near copy
+        (3, ""), (4, None),
+    ]
+    kept = corpus_pipeline.drop_near_copies(spark, spark.createDataFrame(rows, "doc_id long, text string"), "")
+    want = [(None, f"{a} {e}"), (None, f"{b} {e}"), (7, f"{c} {e}"), (1, near), (9, f"{d} {e}"), (3, ""), (4, None)]
+    assert Counter(map(tuple, kept.collect())) == Counter(want)
+
+
 def test_near_duplicates_of_nothing(spark, documents):
     assert jaccard_join.near_duplicate_groups(documents()).count() == 0
 
