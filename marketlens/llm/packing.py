@@ -24,6 +24,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marketlens.llm import jaccard_join
+
 CAPACITY = 8192
 GROUP_ROWS = 20_000
 
@@ -140,12 +142,24 @@ def pack_documents(docs: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     return narrow.groupBy("group").applyInPandas(lambda rows: _pack_group(rows, capacity), PACKED_SCHEMA)
 
 
-def measured(docs: DataFrame) -> DataFrame:
-    """Documents with what packing needs: ``length`` in UTF-8 bytes, and equal texts as clusters."""
+def measured(docs: DataFrame, *keep: str) -> DataFrame:
+    """Documents with what packing needs: ``length`` in UTF-8 bytes, and equal texts as clusters.
+
+    Columns named in ``keep`` stay too.
+    """
     text = F.coalesce("text", F.lit(""))
     return docs.select(
         "doc_id",
         F.octet_length(text).alias("length"),
         "source",
         F.when(text != "", F.xxhash64(text)).alias("cluster"),
+        *keep,
     )
+
+
+def measured_with_near_copies(docs: DataFrame) -> DataFrame:
+    """Like ``measured``, with groups of near copies as clusters; texts without words count if equal."""
+    rows = jaccard_join.numbered(docs.select("doc_id", "source", "text"))
+    joined = measured(rows, "_row").join(jaccard_join.row_groups(rows), "_row")
+    cluster = F.when(F.col("n_shingles") > 0, F.col("group")).otherwise(F.col("cluster"))
+    return joined.select("doc_id", "length", "source", cluster.alias("cluster"))

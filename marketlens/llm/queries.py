@@ -130,5 +130,5 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
-    """Place every document in training sequences of equal length."""
-    return packing.pack_documents(packing.measured(_table(spark, folder, "documents")))
+    """Place every document in training sequences of equal length, near copies apart."""
+    return packing.pack_documents(packing.measured_with_near_copies(_table(spark, folder, "documents")))

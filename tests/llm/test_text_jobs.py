@@ -22,6 +22,7 @@ from marketlens.llm import (
     packing,
     personal_data,
     pieces,
+    queries,
     string_kernel,
     token_files,
     toxicity,
@@ -252,6 +253,18 @@ def test_packing_keeps_everything_and_every_conflict_apart(spark):
     assert packing.pack_documents(docs.limit(0)).count() == 0
 
 
+def test_near_copies_never_share_a_sequence(spark, scratch):
+    base = " ".join(sentences(12, 4))
+    texts = [*(f"{base} {i}" for i in range(12)), *sentences(13, 12), None]
+    rows = [(i if i % 3 else None, t, f"source {i}") for i, t in enumerate(texts)]
+    spark.createDataFrame(rows, "doc_id long, text string, source string").write.parquet(f"{scratch}/documents.parquet")
+    clusters = packing.measured_with_near_copies(spark.read.parquet(f"{scratch}/documents.parquet")).collect()
+    assert len(clusters) == len(texts) and len({r["cluster"] for r in clusters}) == 14
+    packed = queries.packed_sequences(spark, scratch).collect()
+    copies = [r["sequence"] for r in packed if r["doc_id"] is not None and r["doc_id"] < 12]
+    assert len(packed) == len(texts) and len(set(copies)) == len(copies) == 8
+
+
 def test_texts_that_arrive_as_slices():
     texts = pa.array(["skipped", None, "a b", ""]).slice(1)
     from marketlens.llm.shingles import shingle_sets
