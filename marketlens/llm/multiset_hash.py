@@ -10,9 +10,10 @@ The vector has two parts:
 
 * ``EQUALITY_LANES`` entries of 61 bits, hashed from whole paragraphs (lines with a
   non-separator). They decide equality.
-* ``LIKENESS_LANES`` entries of 0 or 1, hashed from the sentences and clauses of the paragraphs. With
-  their number known, entry sums estimate how many of them two texts share, so
-  fingerprints alone tell how alike two texts are.
+* ``LIKENESS_LANES`` entries, hashed from the short overlapping runs of a text: ``WORDS``
+  words of a line, and ``CHARACTERS`` characters of a stretch without separators. Every run
+  adds 1 to one entry or takes 1 from it. The products of the entries of two texts estimate
+  how many runs they share, so fingerprints alone tell how alike two texts are, in any script.
 
 The hashes are fast, not cryptographic: fingerprints find equal and similar texts, they
 do not prove authorship against somebody who constructs collisions.
@@ -28,24 +29,68 @@ from functools import reduce
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from marketlens.llm.columns import SEPARATOR_PATTERN, SEPARATORS, bind
+from marketlens.llm.columns import SEPARATORS, bind, words
 
 EQUALITY_LANES = 4
 EQUALITY_BITS = 61
 LIKENESS_LANES = 128
 LIKENESS_BITS = 16
-#: Lanes at bits 0 and 32 of one 64-bit sum; a text has fewer than 2**31 sentences.
-PAIR = (1 << 32) | 1
+WORDS = 3
+CHARACTERS = 5
+#: Stretches that are no single word: long ones, and shorter ones of scripts from Thai onwards.
+STRETCH = r"[^\x20\x09-\x0D]{25,}|[\x{0E00}-\x{10FFFF}]{6,}"
 
-VECTOR = "struct<equality: array<bigint>, likeness: array<bigint>, sentences: bigint>"
+VECTOR = "struct<equality: array<bigint>, likeness: array<bigint>>"
 
 
 def _solid(passages: Column) -> Column:
     return F.filter(passages, lambda p: F.translate(p, SEPARATORS, "") != "")
 
 
+def _runs(text: Column) -> Column:
+    """Hashes of all runs of a text. None reaches over a line break, so those of joined texts add up."""
+
+    def of_words(line: Column) -> Column:
+        return bind(
+            words(line),
+            lambda w: F.transform(w, lambda x, i: F.xxhash64(x, *(F.get(w, i + k) for k in range(1, WORDS)))),
+        )
+
+    def of_characters(stretch: Column) -> Column:
+        runs = F.regexp_extract_all(stretch, F.lit(rf"(?s)(?=(.{{{CHARACTERS}}}))."), F.lit(1))
+        return F.transform(runs, lambda run: F.xxhash64(F.lit(CHARACTERS), run))
+
+    stretches = F.regexp_extract_all(text, F.lit(STRETCH), F.lit(0))
+    return F.concat(
+        F.flatten(F.transform(F.split(text, "\n"), of_words)), F.flatten(F.transform(stretches, of_characters))
+    )
+
+
+def _lane_sums(runs: Column) -> Column:
+    """Runs that add to each lane less those that take from it.
+
+    Each run has a code: twice its lane, plus 1 if it takes. Sorted together with one more of
+    every code, the codes end at places that tell how many there are of each.
+    """
+    n = 2 * LIKENESS_LANES
+    every = F.sequence(F.lit(0), F.lit(n - 1))
+    codes = F.sort_array(F.concat(F.transform(runs, lambda h: h.bitwiseAND(F.lit(n - 1)).cast("int")), every))
+
+    def ends(c: Column) -> Column:
+        return F.filter(F.sequence(F.lit(1), F.size(c)), lambda i: ~F.get(c, i).eqNullSafe(F.get(c, i - 1)))
+
+    def sums(e: Column) -> Column:
+        def lane(k: Column) -> Column:
+            return 2 * F.get(e, 2 * k) - F.coalesce(F.get(e, 2 * k - 1), F.lit(0)) - F.get(e, 2 * k + 1)
+
+        lanes = F.transform(F.sequence(F.lit(0), F.lit(LIKENESS_LANES - 1)), lane)
+        return F.transform(lanes, lambda x: x.cast("long").bitwiseAND(F.lit((1 << LIKENESS_BITS) - 1)))
+
+    return bind(bind(codes, ends), sums)
+
+
 def vector(text: Column) -> Column:
-    """Sum the hashed vectors of all passages of a text."""
+    """Sum the hashed vectors of all paragraphs and runs of a text."""
     text = F.coalesce(text, F.lit(""))
     full = (1 << EQUALITY_BITS) - 1
 
@@ -58,35 +103,8 @@ def vector(text: Column) -> Column:
 
         return F.array(*map(lane_sum, range(EQUALITY_LANES)))
 
-    def likeness(seed: int, sentences: Column) -> Column:
-        hashes = F.transform(sentences, lambda s: F.xxhash64(F.lit(seed), s))
-
-        def lanes(h: Column) -> Column:
-            def pair_sum(shift: Column) -> Column:
-                return F.aggregate(
-                    h, F.lit(0).cast("long"), lambda total, x: total + F.call_function("shiftrightunsigned", x, shift).bitwiseAND(F.lit(PAIR))
-                )
-
-            return F.transform(F.sequence(F.lit(0), F.lit(31)), pair_sum)
-
-        return bind(hashes, lanes)
-
-    # They end at a line break or at a punctuation mark with a separator behind it.
-    sentences = _solid(F.split(text, rf"\n|(?<=\p{{Punct}}){SEPARATOR_PATTERN}"))
-    packed = bind(sentences, lambda s: F.struct(F.concat(likeness(101, s), likeness(102, s)).alias("pairs"), F.size(s).cast("long").alias("n")))
-    low, modulus = F.lit((1 << 32) - 1), F.lit((1 << LIKENESS_BITS) - 1)
-    return bind(
-        packed,
-        lambda p: F.struct(
-            bind(_solid(F.split(text, "\n")), equality).alias("equality"),
-            F.flatten(
-                F.transform(
-                    p["pairs"],
-                    lambda x: F.array(x.bitwiseAND(low).bitwiseAND(modulus), F.shiftright(x, 32).bitwiseAND(modulus)),
-                )
-            ).alias("likeness"),
-            p["n"].alias("sentences"),
-        ),
+    return F.struct(
+        bind(_solid(F.split(text, "\n")), equality).alias("equality"), _lane_sums(_runs(text)).alias("likeness")
     )
 
 
@@ -102,7 +120,6 @@ def combine(a: Column, b: Column, sign: int = 1) -> Column:
     return F.struct(
         lanes(a["equality"], b["equality"], EQUALITY_BITS).alias("equality"),
         lanes(a["likeness"], b["likeness"], LIKENESS_BITS).alias("likeness"),
-        (a["sentences"] + sign * b["sentences"]).alias("sentences"),
     )
 
 
@@ -111,23 +128,20 @@ def to_text(v: Column) -> Column:
     def digits(values: Column, n: int) -> Column:
         return F.array_join(F.transform(values, lambda x: F.lpad(F.hex(x), n, "0")), "")
 
-    parts = [digits(v["equality"], 16), digits(v["likeness"], LIKENESS_BITS // 4), F.hex(v["sentences"])]
-    return F.lower(F.concat(*parts))
+    return F.lower(F.concat(digits(v["equality"], 16), digits(v["likeness"], LIKENESS_BITS // 4)))
 
 
 def likeness(a: Column, b: Column) -> Column:
-    """Estimated share of sentences that two texts have in common, from 0 to 1.
+    """Estimated share of runs that two texts have in common, from 0 to 1.
 
-    It is twice the number of shared sentences over the sentences of both texts. The
+    It is twice the number of shared runs over the runs of both texts. The
     standard error is about 0.1. Equal fingerprints give exactly 1.
     """
     half = 1 << (LIKENESS_BITS - 1)
 
     def signed(v: Column) -> Column:
-        # 2 * ones - sentences: a sum of +1 and -1, brought back from its remainder.
-        return F.transform(
-            v["likeness"], lambda x: (2 * x - v["sentences"] + half).bitwiseAND(F.lit(2 * half - 1)) - half
-        )
+        # A sum of +1 and -1, brought back from its remainder.
+        return F.transform(v["likeness"], lambda x: (x + half).bitwiseAND(F.lit(2 * half - 1)) - half)
 
     def share(x: Column, y: Column) -> Column:
         products = F.zip_with(x, y, lambda p, q: F.struct((p * q).cast("double").alias("xy"), (p * p + q * q).cast("double").alias("xx")))
@@ -139,5 +153,5 @@ def likeness(a: Column, b: Column) -> Column:
         return bind(sums, lambda s: F.when(s["xx"] == 0, 0.0).otherwise(2 * s["xy"] / s["xx"]))
 
     estimate = bind(signed(a), lambda x: bind(signed(b), lambda y: share(x, y)))
-    same = reduce(lambda p, q: p & q, (a[k] == b[k] for k in ("equality", "likeness", "sentences")))
+    same = reduce(lambda p, q: p & q, (a[k] == b[k] for k in ("equality", "likeness")))
     return F.when(same, 1.0).otherwise(F.greatest(F.lit(0.0), F.least(F.lit(1.0), estimate)))

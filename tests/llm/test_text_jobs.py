@@ -119,6 +119,17 @@ def test_fingerprints_add_up_and_ignore_order(spark):
     assert tuple(got) == (True, False, True, True, 1.0, 0.0)
 
 
+def test_likeness_without_punctuation_or_spaces(spark):
+    rng = random.Random(14)
+    chinese = ["".join(chr(rng.randint(0x4E00, 0x5E00)) for _ in range(400)) for _ in range(2)]
+    spaced = [" ".join(f"w{rng.randint(0, 9999)}" for _ in range(400)) for _ in range(2)]
+    rows = [(a, a[:200] + "😀x" + a[202:], a[: len(a) // 2] + b[len(b) // 2 :], b) for a, b in (chinese, spaced)]
+    table = spark.createDataFrame(rows, "a string, near string, half string, other string")
+    a = multiset_hash.vector(F.col("a"))
+    for near, half, other in table.select(*(multiset_hash.likeness(a, multiset_hash.vector(F.col(c))) for c in ("near", "half", "other"))).collect():
+        assert near > 0.9 and 0.25 < half < 0.75 and other < 0.3
+
+
 def test_toxicity_on_held_out_texts(spark, documents):
     rng = random.Random(3)
     texts = sentences(4, 400)
