@@ -18,6 +18,7 @@ from marketlens.llm import (
     packing,
     personal_data,
     pieces,
+    source_divergence,
     token_files,
     toxicity,
     url_reputation,
@@ -132,3 +133,10 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Place every document in training sequences of equal length, near copies apart."""
     return packing.pack_documents(packing.measured_with_near_copies(_table(spark, folder, "documents")))
+
+
+def source_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """How far the sources of each language lie apart in their words, and the terms each overuses."""
+    path = run_folder(spark, "source_audit")
+    source_divergence.kept_counts(_table(spark, folder, "documents")).write.parquet(path)
+    return source_divergence.audit(spark.read.parquet(path))
