@@ -22,6 +22,7 @@ from marketlens.llm import (
     token_files,
     toxicity,
     url_reputation,
+    warc,
 )
 from marketlens.llm.url_reputation import Rule
 from marketlens.session import run_folder
@@ -140,3 +141,10 @@ def source_audit(spark: SparkSession, folder: str) -> DataFrame:
     path = run_folder(spark, "source_audit")
     source_divergence.kept_counts(_table(spark, folder, "documents")).write.parquet(path)
     return source_divergence.audit(spark.read.parquet(path))
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Write all pages as web archives, and list their records as read back from the files."""
+    manifest = warc.write_archive(_table(spark, folder, "pages"), run_folder(spark, "warc"))
+    records = warc.read_archive(manifest, with_payload=False)
+    return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
