@@ -24,8 +24,18 @@ def to_number(text: Column) -> Column:
     return text.try_cast("double")
 
 
-def parse_json_array(text: Column, element_type: T.ArrayType) -> Column:
-    """Parse JSON text into an array; invalid JSON and the text ``null`` give NULL."""
-    parsed = F.from_json(text, element_type, {"allowSingleQuotes": "false"})
-    # The parser stops behind the first value, so text that goes on after it is refused here.
-    return F.when(F.rtrim(text).endswith("]"), parsed)
+STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+
+def parse_json_array(text: Column, array_type: T.ArrayType) -> Column:
+    """Parse JSON text into an array; invalid JSON and the text ``null`` give NULL.
+
+    The parser stops behind the first value and ignores what follows. So the text is read as
+    one field of an object, and counts only if the field behind it is found too.
+    """
+    fields = T.StructType([T.StructField("value", array_type), T.StructField("end", T.IntegerType())])
+    parsed = F.from_json(F.concat(F.lit('{"value":'), text, F.lit(',"end":1}')), fields, STRICT_JSON)
+    value = F.get(F.filter(F.array(parsed), lambda p: p["end"] == 1), 0)["value"]
+    # Text like '[1],"x":[2]' would add fields of its own; in an array it is invalid.
+    alone = F.from_json(F.concat(F.lit("["), text, F.lit("]")), T.ArrayType(array_type), STRICT_JSON)
+    return F.when(~text.rlike(r'\]\s*,\s*"[^"]*"\s*:') | alone.isNotNull(), value)

@@ -54,13 +54,13 @@ def least_shipping_cost(shipping_options: Column) -> Column:
     )
 
 
-def distinct_image_count(thumbnail_images: Column, additional_images: Column) -> Column:
-    """Distinct non-NULL URLs across a staged row's thumbnail and additional images."""
+def image_urls(thumbnail_images: Column, additional_images: Column) -> Column:
+    """The distinct non-NULL URLs of a staged row's thumbnail and additional images."""
     urls = F.concat(
         F.coalesce(F.transform(thumbnail_images, lambda i: i["imageUrl"]), F.array().cast("array<string>")),
         F.coalesce(F.transform(additional_images, lambda i: i["imageUrl"]), F.array().cast("array<string>")),
     )
-    return F.size(F.array_distinct(F.filter(urls, lambda u: u.isNotNull())))
+    return F.array_distinct(F.filter(urls, lambda u: u.isNotNull()))
 
 
 def row_quality_score() -> Column:
@@ -75,5 +75,5 @@ def row_quality_score() -> Column:
         F.col("priority_listing"),
         least_shipping_cost(F.col("shipping_options")),
         F.col("condition_id"),
-        distinct_image_count(F.col("thumbnail_images"), F.col("additional_images")),
+        F.size(image_urls(F.col("thumbnail_images"), F.col("additional_images"))),
     )

@@ -1,4 +1,4 @@
-"""Pricing and quality marts over the star schema.
+"""Pricing and quality marts over the listing fact and staged listings.
 
 Prices are pooled across currencies (they are not converted), and the shipping
 threshold of the quality score ignores currency; both are properties of the source
@@ -7,27 +7,14 @@ data that the marts report as they are.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketlens.functions.scores import listing_quality_score
+from marketlens.functions.keys import surrogate_key
+from marketlens.functions.scores import image_urls, least_shipping_cost, listing_quality_score
 from marketlens.functions.stats import QUARTILES, price_band_aggs, safe_ratio, unpack_quartiles
 from marketlens.operators.quantiles import grouped_quantiles
 
-PERFORMANCE_COLUMNS = [
-    "item_listing_sk",
-    "title",
-    "condition_sk",
-    "price_value",
-    "priority_listing",
-    "top_rated_buying_experience",
-    "available_coupons",
-    "shipping_cost",
-    "image_count",
-    "condition_id",
-    "listing_quality_score",
-]
-
 
 def mart_category_price_bands(fact: DataFrame, exact: bool = False, accuracy: int = 10000) -> DataFrame:
     """Per category key: p25, median and p75 of price, mean and sample deviation.
@@ -88,65 +75,63 @@ def mart_condition_price_index(fact: DataFrame) -> DataFrame:
     )
 
 
-def mart_item_performance(
-    fact: DataFrame,
-    bridge_shipping: DataFrame,
-    dim_shipping: DataFrame,
-    bridge_image: DataFrame,
-    dim_image: DataFrame,
-    dim_condition: DataFrame,
-) -> DataFrame:
-    """Per listing: cheapest shipping, distinct images, condition code and score.
+#: What tells the versions of a listing apart that was loaded more than once.
+VERSION_COLUMNS = [
+    "title",
+    "condition_id",
+    "price_value",
+    "priority_listing",
+    "top_rated_buying_experience",
+    "available_coupons",
+]
+
 
-    One row per distinct (listing key, title, condition key, price, three flags) of
-    the fact, times each distinct condition id the condition dimension holds for
-    that key. Each bridge is joined to its dimension and aggregated to one row per
-    listing *before* meeting the fact, so listings with many shipping options and
-    many images never multiply (``min`` and ``count distinct`` ignore duplicates, so
-    the bridges may also be given before de-duplication).
-    The dimension joins are left to the planner: adaptive execution broadcasts a
-    dimension only when its measured size is small.
+def listing_features(stg: DataFrame, **more: Column) -> DataFrame:
+    """One row per listing: its distinct versions, least shipping cost and number of images.
+
+    Costs and image URLs come from each staged row's own arrays, so listings never meet the
+    options and images they share with others, and one shuffle by ``item_id`` is enough.
+    ``more`` adds aggregates over a listing's rows. A set holds the different versions of one
+    listing; repeated loads add nothing to it.
     """
-    shipping = (
-        bridge_shipping.join(
-            dim_shipping.select("shipping_option_sk", "shipping_cost"), "shipping_option_sk"
-        )
-        .groupBy("item_listing_sk")
-        .agg(F.min("shipping_cost").alias("shipping_cost"))
-    )
-    images = (
-        bridge_image.join(dim_image.select("image_sk", "image_url"), "image_sk")
-        .groupBy("item_listing_sk")
-        .agg(F.count_distinct("image_url").alias("image_count"))
-    )
-    # Clustering by the listing key first lets the distinct and both joins reuse one
-    # shuffle; repeated fact rows are rare, so little is lost without map-side merging.
-    listings = (
-        fact.select(
-            "item_listing_sk",
-            "title",
-            "condition_sk",
-            "price_value",
-            "priority_listing",
-            "top_rated_buying_experience",
-            "available_coupons",
-        )
-        .repartition("item_listing_sk")
-        .distinct()
+    cost = least_shipping_cost(F.col("shipping_options"))
+    urls = F.array_sort(image_urls(F.col("thumbnail_images"), F.col("additional_images")))
+    return stg.groupBy("item_id").agg(
+        F.collect_set(F.struct(*VERSION_COLUMNS)).alias("versions"),
+        F.min(cost).alias("shipping_cost"),
+        F.size(F.array_distinct(F.flatten(F.collect_set(urls)))).cast("long").alias("image_count"),
+        *[c.alias(name) for name, c in more.items()],
     )
-    conditions = dim_condition.select("condition_sk", "condition_id").distinct()
-    joined = (
-        listings.join(shipping, "item_listing_sk", "left")
-        .join(images, "item_listing_sk", "left")
-        .join(conditions, "condition_sk", "left")
-        .withColumn("image_count", F.coalesce(F.col("image_count"), F.lit(0).cast("long")))
+
+
+def version_score(version: Column, shipping_cost: Column, image_count: Column) -> Column:
+    """Quality score of one version of a listing."""
+    return listing_quality_score(
+        version["top_rated_buying_experience"],
+        version["available_coupons"],
+        version["priority_listing"],
+        shipping_cost,
+        version["condition_id"],
+        image_count,
     )
-    score = listing_quality_score(
-        F.col("top_rated_buying_experience"),
-        F.col("available_coupons"),
-        F.col("priority_listing"),
-        F.col("shipping_cost"),
-        F.col("condition_id"),
-        F.col("image_count"),
+
+
+def mart_item_performance(stg: DataFrame) -> DataFrame:
+    """Per listing: cheapest shipping, distinct images, condition code and score.
+
+    One row per distinct title, condition, price and flags that a listing was loaded with.
+    """
+    rows = listing_features(stg).withColumn("v", F.explode("versions"))
+    return rows.select(
+        surrogate_key("item_id").alias("item_listing_sk"),
+        "v.title",
+        surrogate_key(F.col("v.condition_id")).alias("condition_sk"),
+        "v.price_value",
+        "v.priority_listing",
+        "v.top_rated_buying_experience",
+        "v.available_coupons",
+        "shipping_cost",
+        "image_count",
+        "v.condition_id",
+        version_score(F.col("v"), F.col("shipping_cost"), F.col("image_count")).alias("listing_quality_score"),
     )
-    return joined.withColumn("listing_quality_score", score).select(*PERFORMANCE_COLUMNS)

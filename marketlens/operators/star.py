@@ -15,7 +15,7 @@ seller history.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketlens.functions.keys import amount_text, surrogate_key
@@ -201,40 +201,19 @@ def bridge_item_shipping_option(stg: DataFrame) -> DataFrame:
     )
 
 
-def shipping_links(stg: DataFrame) -> DataFrame:
-    """The shipping bridge's pairs before de-duplication (one per option element).
-
-    For consumers that aggregate with ``min`` or ``count distinct``, which ignore
-    repeats, this saves the bridge's shuffle.
-    """
-    return shipping_option_rows(stg, with_item=True).select(
-        surrogate_key("item_id").alias("item_listing_sk"),
-        shipping_option_key().alias("shipping_option_sk"),
-    )
-
-
-def image_links(stg: DataFrame) -> DataFrame:
-    """The image bridge's pairs before de-duplication (one per image element)."""
-    return image_rows(stg, with_item=True).select(
-        surrogate_key("item_id").alias("item_listing_sk"),
-        surrogate_key("image_url", "image_type").alias("image_sk"),
-    )
-
-
 def image_rows(stg: DataFrame, with_item: bool = False) -> DataFrame:
-    """One row per thumbnail and additional-image element, tagged by role.
+    """One row per thumbnail and additional-image element, tagged by role, in one scan.
 
-    The two roles read different columns, so the union costs no second scan of
-    anything Catalyst would not prune anyway. The main image never contributes.
+    The main image never contributes.
     """
     lead = ["item_id"] if with_item else []
 
-    def role(col: str, tag: str) -> DataFrame:
-        return stg.select(*lead, F.explode(col).alias("i")).select(
-            *lead, F.col("i.imageUrl").alias("image_url"), F.lit(tag).alias("image_type")
-        )
+    def role(col: str, tag: str) -> Column:
+        tagged = F.transform(col, lambda i: F.struct(i["imageUrl"].alias("image_url"), F.lit(tag).alias("image_type")))
+        return F.coalesce(tagged, F.array())
 
-    return role("thumbnail_images", THUMBNAIL).unionByName(role("additional_images", ADDITIONAL))
+    images = F.concat(role("thumbnail_images", THUMBNAIL), role("additional_images", ADDITIONAL))
+    return stg.select(*lead, F.explode(images).alias("i")).select(*lead, "i.image_url", "i.image_type")
 
 
 def dim_image(stg: DataFrame) -> DataFrame:

@@ -166,15 +166,7 @@ def mart_condition_price_index(spark: SparkSession, root: str) -> DataFrame:
 
 def mart_item_performance(spark: SparkSession, root: str) -> DataFrame:
     """Per listing: cheapest shipping, image count, condition code and quality score."""
-    stg = _stg(spark, root)
-    return marts.mart_item_performance(
-        star.fact_item_listing(stg),
-        star.shipping_links(stg),
-        star.dim_shipping_option(stg),
-        star.image_links(stg),
-        star.dim_image(stg),
-        star.dim_condition(stg),
-    )
+    return marts.mart_item_performance(_stg(spark, root))
 
 
 def condition_price_index_labelled(spark: SparkSession, root: str) -> DataFrame:
@@ -236,21 +228,14 @@ def conflicting_dimension_labels(spark: SparkSession, root: str) -> DataFrame:
 def quality_report(spark: SparkSession, root: str) -> DataFrame:
     """Evaluate all 54 checks over every layer built from the raw table.
 
-    The layers are written once (star, marts, history) and the checks read them
-    back, so staging JSON is parsed once per table rather than once per check. The
-    report is written and returned read back.
+    Every layer is written once, from staged rows that are parsed once, and the checks
+    read them back. The report is written and returned read back.
     """
-    t = _tables(spark, root)
-    raw = t.listing_raw()
+    raw = _tables(spark, root).listing_raw()
     out = run_folder(spark, "quality_report")
-    stg = stage_listings(raw)
-    hist = history.seller_history(stg)
-    publish_table(hist, os.path.join(out, "snap_seller"))
-    snap = read_back(spark, os.path.join(out, "snap_seller"))
-    star_jobs.rebuild_star_schema(spark, raw, out, seller_history=snap)
-    star_jobs.rebuild_marts(spark, out, out)
-    tables = star_jobs.read_tables(spark, out, star_jobs.STAR_TABLES + star_jobs.MART_TABLES)
-    tables.update({"listing_raw": raw, "staging": stg, "snap_seller": snap})
+    tables = star_jobs.rebuild_all(spark, raw, out)
+    tables["listing_raw"] = raw
+    tables["staging"] = tables[star_jobs.STAGED]
     report = quality.quality_report(tables)
     publish_table(report.coalesce(1), os.path.join(out, "quality_report"))
     return read_back(spark, os.path.join(out, "quality_report"))

@@ -17,6 +17,10 @@ from marketlens.operators.staging import stage_listings
 from marketlens.sources.sinks import publish_table, publish_view, read_back
 
 STAGING_VIEW = "stg_listings"
+#: Parsed rows that a rebuild stores once, for all its tables to read.
+STAGED = "staged"
+#: The seller history that a rebuild stores when none is given.
+SELLER_HISTORY = "snap_seller"
 
 STAR_TABLES = [
     "fact_item_listing",
@@ -36,13 +40,14 @@ MART_TABLES = ["mart_item_performance", "mart_condition_price_index", "mart_cate
 
 
 def star_frames(stg: DataFrame, seller_history: DataFrame | None = None) -> dict[str, DataFrame]:
-    """Lazy frames of the fact, seven dimensions and three bridges over ``stg``.
+    """Lazy frames of the fact, seven dimensions and three bridges over ``stg``, and ``stg`` itself.
 
     The seller dimension comes from ``seller_history`` when given, else from the
     history of ``stg`` itself.
     """
     hist = seller_history if seller_history is not None else history.seller_history(stg)
     return {
+        STAGED: stg,
         "fact_item_listing": star.fact_item_listing(stg),
         "dim_condition": star.dim_condition(stg),
         "dim_category": star.dim_category(stg),
@@ -58,17 +63,10 @@ def star_frames(stg: DataFrame, seller_history: DataFrame | None = None) -> dict
 
 
 def mart_frames(tables: dict[str, DataFrame], exact_bands: bool = False) -> dict[str, DataFrame]:
-    """Lazy frames of the three marts over star tables."""
+    """Lazy frames of the three marts over the fact and the staged rows it was built from."""
     fact = tables["fact_item_listing"]
     return {
-        "mart_item_performance": marts.mart_item_performance(
-            fact,
-            tables["bridge_item_shipping_option"],
-            tables["dim_shipping_option"],
-            tables["bridge_item_image"],
-            tables["dim_image"],
-            tables["dim_condition"],
-        ),
+        "mart_item_performance": marts.mart_item_performance(tables[STAGED]),
         "mart_condition_price_index": marts.mart_condition_price_index(fact),
         "mart_category_price_bands": marts.mart_category_price_bands(fact, exact=exact_bands),
     }
@@ -84,18 +82,32 @@ def rebuild_star_schema(
 ) -> DataFrame:
     """Rebuild the staging view, fact, dimensions and bridges from the raw table.
 
-    Staging is exposed as the view ``stg_listings`` and never stored; every star
-    table is fully replaced under ``out_root``. Returns the written fact.
+    Staging is exposed as the view ``stg_listings``. Its rows are also stored once, so that
+    JSON is parsed once however many tables are built from it. Every star table is fully
+    replaced under ``out_root``. Returns the written fact.
     """
-    stg = publish_view(stage_listings(raw), STAGING_VIEW)
-    for name, df in star_frames(stg, seller_history).items():
-        publish_table(df, os.path.join(out_root, name))
+    stored = os.path.join(out_root, STAGED)
+    publish_table(publish_view(stage_listings(raw), STAGING_VIEW), stored)
+    stg = read_back(spark, stored)
+    if seller_history is None:
+        publish_table(history.seller_history(stg), os.path.join(out_root, SELLER_HISTORY))
+        seller_history = read_back(spark, os.path.join(out_root, SELLER_HISTORY))
+    frames = star_frames(stg, seller_history)
+    for name in STAR_TABLES:
+        publish_table(frames[name], os.path.join(out_root, name))
     return read_back(spark, os.path.join(out_root, "fact_item_listing"))
 
 
 def rebuild_marts(spark: SparkSession, star_root: str, out_root: str) -> DataFrame:
     """Rebuild the three marts from written star tables; returns item performance."""
-    tables = read_tables(spark, star_root, STAR_TABLES)
+    tables = read_tables(spark, star_root, [STAGED, "fact_item_listing"])
     for name, df in mart_frames(tables).items():
         publish_table(df, os.path.join(out_root, name))
     return read_back(spark, os.path.join(out_root, "mart_item_performance"))
+
+
+def rebuild_all(spark: SparkSession, raw: DataFrame, out_root: str) -> dict[str, DataFrame]:
+    """Rebuild staged rows, seller history, star schema and marts; returns all of them, read back."""
+    rebuild_star_schema(spark, raw, out_root)
+    rebuild_marts(spark, out_root, out_root)
+    return read_tables(spark, out_root, [STAGED, SELLER_HISTORY, *STAR_TABLES, *MART_TABLES])

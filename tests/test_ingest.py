@@ -194,6 +194,10 @@ def test_invalid_json_is_null(spark):
     from marketlens import schemas
     from marketlens.functions.parsing import parse_json_array
 
-    texts = spark.createDataFrame([('["a"]',), ("['a']",), ('["a"] x',), ("null",), (' ["a", "b"] ',)], "t string")
+    valid = {
+        '["a"]': ["a"], ' ["a", "b"] ': ["a", "b"], '["a"]\n': ["a"], "[]": [], '["a],\\"b\\":"]': ['a],"b":'], '["],", "x:"]': ["],", "x:"],
+    }
+    invalid = ["['a']", '["a"] x', "null", '["a"] x]', '["a"]["b"]', '["a", NaN]', '["a"],"z":[1]', '["a"', "", '["a"],', '["a"]}']
+    texts = spark.createDataFrame([(t,) for t in [*valid, *invalid, None]], "t string")
     got = [r[0] for r in texts.select(parse_json_array(F.col("t"), schemas.LEAF_CATEGORY_IDS)).collect()]
-    assert got == [["a"], None, None, None, ["a", "b"]]
+    assert got == [*valid.values(), *[None] * (len(invalid) + 1)]
