@@ -14,16 +14,17 @@ from pyspark.sql import functions as F
 from marketlens.functions.keys import surrogate_key
 from marketlens.functions.scores import CHEAP_SHIPPING_MAX, MIN_IMAGES, condition_is_top
 from marketlens.functions.stats import safe_ratio
-from marketlens.operators.joins import null_safe_join
 from marketlens.operators.marts import listing_features, version_score
 
 DAY_MICROS = 86_400_000_000
+#: What moves listings into and out of stock.
+COUNTS = ["listed", "sold_listings", "unsold_listings"]
 
 
 def whole_days(start: Column, end: Column) -> Column:
-    """Whole 24-hour days from ``start`` to ``end``, 0 if ``end`` comes first."""
-    micros = F.unix_micros(end) - F.unix_micros(start)
-    return F.greatest(F.floor(micros / F.lit(DAY_MICROS)), F.lit(0)).cast("int")
+    """Whole 24-hour days from ``start`` to ``end``, 0 if ``end`` comes first, NULL without an end."""
+    days = F.floor((F.unix_micros(end) - F.unix_micros(start)) / F.lit(DAY_MICROS))
+    return F.when(days < 0, F.lit(0)).otherwise(days).cast("int")
 
 
 def final_reports(reports: DataFrame) -> DataFrame:
@@ -157,3 +158,42 @@ def feature_conversion_effect(features: DataFrame, underpriced: DataFrame) -> Da
         safe_ratio(F.col("_all_sold") - F.col("f.sold"), F.col("_all") - F.col("f.n")).alias("without_sold_share"),
     )
     return shares.withColumn("effect", F.col("with_sold_share") - F.col("without_sold_share"))
+
+
+def inventory_turnover(outcomes: DataFrame) -> DataFrame:
+    """Per category and month: stock, what entered and left it, and sales per mean stock.
+
+    A listing enters in the month it was created and leaves in the month it ended, or its
+    first month if the end is reported as earlier. Months without events are filled, so a
+    closing stock is always the next month's opening stock.
+    """
+
+    def event(when: Column, **one: Column) -> Column:
+        counts = [F.coalesce(one.get(c, F.lit(0)).cast("long"), F.lit(0).cast("long")).alias(c) for c in COUNTS]
+        return F.struct(F.trunc(when, "month").alias("month"), *counts)
+
+    left = F.when(F.col("sold").isNotNull(), F.greatest("created_at", "ended_at"))
+    span = outcomes.agg(
+        F.struct(F.trunc(F.min("created_at"), "month").alias("a"), F.trunc(F.max(F.greatest("created_at", "ended_at")), "month").alias("b"))
+    ).scalar()
+    events = outcomes.select(
+        "category_id",
+        F.explode(
+            F.array(event(F.col("created_at"), listed=F.lit(1)), event(left, sold_listings=F.col("sold"), unsold_listings=~F.col("sold")))
+        ).alias("e"),
+    ).select("category_id", "e.*")
+    months = F.explode(F.sequence(span["a"], span["b"], F.expr("INTERVAL 1 MONTH"))).alias("month")
+    grid = outcomes.select("category_id").distinct().select("category_id", months, *[F.lit(0).cast("long").alias(c) for c in COUNTS])
+    sums = (
+        events.filter(F.col("month").isNotNull())
+        .unionByName(grid)
+        .groupBy("category_id", "month")
+        .agg(*[F.sum(c).alias(c) for c in COUNTS])
+    )
+    so_far = Window.partitionBy("category_id").orderBy("month").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    change = F.col("listed") - F.col("sold_listings") - F.col("unsold_listings")
+    stock = sums.withColumn("closing_stock", F.sum(change).over(so_far)).withColumn("opening_stock", F.col("closing_stock") - change)
+    mean = (F.col("opening_stock") + F.col("closing_stock")) / 2
+    return stock.select(
+        "category_id", "month", "opening_stock", *COUNTS, "closing_stock", safe_ratio(F.col("sold_listings"), mean).alias("turnover")
+    )

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from marketlens import schemas
-from marketlens.operators import analytics, components, history, listings, marts, quality, sketches, star
+from marketlens.operators import analytics, components, history, listings, marts, outcomes, quality, sketches, star
 from marketlens.operators.staging import stage_listings
 from marketlens.plans import star_jobs
 from marketlens.session import ensure_utc, run_folder, shared_root
@@ -258,6 +258,11 @@ def rebuild_marts(spark: SparkSession, root: str) -> DataFrame:
     return star_jobs.rebuild_marts(spark, out, out)
 
 
+def publish_layers(spark: SparkSession, root: str) -> DataFrame:
+    """Rebuild every layer and publish its relations by name; returns what can be read."""
+    return star_jobs.publish_layers(spark, _tables(spark, root).listing_raw(), run_folder(spark, "layers"))
+
+
 # Reports over staged listings -------------------------------------------------------
 
 
@@ -433,3 +438,32 @@ def listing_lifetime(spark: SparkSession, root: str) -> DataFrame:
     """Per category: how many days listings stay visible, as a proxy for turnover."""
     t = _tables(spark, root)
     return listings.listing_lifetime(t.listing_raw(), t.listing_sightings())
+
+
+# How listings ended -----------------------------------------------------------------
+
+
+def fact_listing_outcome(spark: SparkSession, root: str) -> DataFrame:
+    """Outcome fact: per listing, whether, when and how many units sold; open ones included."""
+    return outcomes.fact_listing_outcome(_stg(spark, root), _tables(spark, root).listing_outcomes())
+
+
+def time_to_sale_curve(spark: SparkSession, root: str) -> DataFrame:
+    """Per category: the share of listings still unsold after each day on offer."""
+    return outcomes.time_to_sale_curve(fact_listing_outcome(spark, root), _tables(spark, root).listing_outcomes())
+
+
+def quality_conversion_trend(spark: SparkSession, root: str) -> DataFrame:
+    """Per creation month and quality score: share of listings sold and days to a sale."""
+    return outcomes.quality_conversion_trend(fact_listing_outcome(spark, root))
+
+
+def feature_conversion_effect(spark: SparkSession, root: str) -> DataFrame:
+    """Per category and feature: share of listings sold with it against without it."""
+    features = outcomes.outcome_features(_stg(spark, root), _tables(spark, root).listing_outcomes())
+    return outcomes.feature_conversion_effect(features, underpriced_listings(spark, root))
+
+
+def inventory_turnover(spark: SparkSession, root: str) -> DataFrame:
+    """Per category and month: stock at start and end, listings that came, sold and ended unsold."""
+    return outcomes.inventory_turnover(fact_listing_outcome(spark, root))

@@ -689,9 +689,103 @@ SELECT x.itemId, x.legacyItemId, x.title, x.itemHref, x.itemWebUrl, x.condition,
 FROM search_pages p, unnest(p.itemSummaries) AS t(x)"""
 
 
+# How each listing ended: its last report that gives a number of units, if any.
+OUTCOME_CTE = f"""
+final AS (
+  SELECT item_id, ended_at, units_sold FROM listing_outcomes WHERE units_sold IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY item_id ORDER BY reported_at DESC, units_sold DESC, ended_at DESC) = 1
+),
+scores AS (SELECT item_listing_sk, max(listing_quality_score) AS quality_score FROM perf GROUP BY ALL),
+outcome AS (
+  SELECT item_listing_sk, item_id, category_id, CAST(quality_score AS INTEGER) AS quality_score, created_at, ended_at, units_sold,
+    units_sold > 0 AS sold,
+    CAST(greatest(0, floor((epoch_us(ended_at) - epoch_us(created_at)) / 86400000000)) AS INTEGER)
+      + CASE WHEN ended_at IS NULL THEN NULL ELSE 0 END AS days_listed
+  FROM (SELECT item_id, {key('item_id')} AS item_listing_sk, max(category_id) AS category_id, min(item_creation_date) AS created_at
+        FROM stg GROUP BY item_id)
+  JOIN scores USING (item_listing_sk) LEFT JOIN final USING (item_id)
+)"""
+
+OUTCOME_CTES = (STAGED_CTE, FACT_CTE, SHIP_ROWS_CTE, IMAGE_ROWS_CTE, DIM_CONDITION_CTE, PERFORMANCE_CTE, OUTCOME_CTE)
+
+FACT_LISTING_OUTCOME = _with(*OUTCOME_CTES) + "SELECT * FROM outcome"
+
+# The share still unsold after a day is a product over all days with sales up to it.
+TIME_TO_SALE_CURVE = _with(*OUTCOME_CTES) + """,
+watched AS (
+  SELECT category_id, coalesce(sold, false) AS sold, coalesce(days_listed, greatest(0, CAST(floor(
+    (epoch_us((SELECT max(reported_at) FROM listing_outcomes)) - epoch_us(created_at)) / 86400000000) AS INTEGER))) AS duration
+  FROM outcome
+),
+days AS (
+  SELECT s.category_id, s.duration AS day, s.n AS sold_listings,
+    (SELECT count(*) FROM watched w WHERE w.category_id IS NOT DISTINCT FROM s.category_id AND w.duration >= s.duration) AS at_risk
+  FROM (SELECT category_id, duration, count(*) AS n FROM watched WHERE sold GROUP BY ALL) s
+)
+SELECT a.category_id, a.day, a.at_risk, a.sold_listings, product(1 - b.sold_listings / b.at_risk) AS unsold_share
+FROM days a JOIN days b ON a.category_id IS NOT DISTINCT FROM b.category_id AND b.day <= a.day
+GROUP BY ALL"""
+
+QUALITY_CONVERSION_TREND = _with(*OUTCOME_CTES) + """
+SELECT CAST(date_trunc('month', created_at AT TIME ZONE 'UTC') AS DATE) AS month, quality_score, count(*) AS listings,
+  count(sold) AS closed_listings, count(*) FILTER (sold) AS sold_listings,
+  count(*) FILTER (sold) / nullif(count(sold), 0) AS sold_share, median(days_listed) FILTER (sold) AS median_days_to_sale
+FROM outcome GROUP BY 1, 2"""
+
+FEATURE_CONVERSION_EFFECT = _with(*OUTCOME_CTES) + """,
+cheap AS (
+  SELECT DISTINCT item_id FROM fact JOIN
+    (SELECT category_sk, quantile_cont(price_value, 0.25) AS p25 FROM fact GROUP BY ALL) USING (category_sk)
+  WHERE price_value < p25
+),
+has AS (
+  SELECT o.category_id, o.sold, unnest([
+      {'f': 'top_rated', 'has': bool_or(coalesce(top_rated_buying_experience, false))},
+      {'f': 'coupons', 'has': bool_or(coalesce(available_coupons, false))},
+      {'f': 'priority', 'has': bool_or(coalesce(priority_listing, false))},
+      {'f': 'low_shipping', 'has': bool_or(coalesce(shipping_cost <= 5, false))},
+      {'f': 'new_condition', 'has': bool_or(coalesce(TRY_CAST(condition_id AS DOUBLE) IN (1000, 1500), false))},
+      {'f': 'three_images', 'has': bool_or(image_count >= 3)},
+      {'f': 'underpriced', 'has': o.item_id IN (SELECT item_id FROM cheap)}]) AS x
+  FROM outcome o JOIN perf USING (item_listing_sk) WHERE o.sold IS NOT NULL GROUP BY o.item_id, o.category_id, o.sold
+),
+shares AS (
+  SELECT category_id, x.f AS feature, count(*) FILTER (x.has) AS with_listings, count(*) FILTER (NOT x.has) AS without_listings,
+    avg(CAST(sold AS INTEGER)) FILTER (x.has) AS with_sold_share, avg(CAST(sold AS INTEGER)) FILTER (NOT x.has) AS without_sold_share
+  FROM has GROUP BY ALL
+)
+SELECT *, with_sold_share - without_sold_share AS effect FROM shares"""
+
+INVENTORY_TURNOVER = _with(*OUTCOME_CTES) + """,
+stay AS (
+  SELECT category_id, sold, date_trunc('month', created_at AT TIME ZONE 'UTC') AS entered,
+    CASE WHEN sold IS NOT NULL THEN date_trunc('month', greatest(created_at, ended_at) AT TIME ZONE 'UTC') END AS gone
+  FROM outcome
+),
+grid AS (
+  SELECT category_id, unnest(generate_series((SELECT min(entered) FROM stay), (SELECT max(greatest(entered, gone)) FROM stay), INTERVAL 1 MONTH)) AS month
+  FROM (SELECT DISTINCT category_id FROM stay)
+),
+stock AS (
+  SELECT g.category_id, CAST(month AS DATE) AS month,
+    count(*) FILTER (entered < month AND coalesce(gone >= month, true)) AS opening_stock,
+    count(*) FILTER (entered = month) AS listed,
+    count(*) FILTER (gone = month AND sold) AS sold_listings,
+    count(*) FILTER (gone = month AND NOT sold) AS unsold_listings,
+    count(*) FILTER (entered <= month AND coalesce(gone > month, true)) AS closing_stock
+  FROM grid g JOIN stay s ON g.category_id IS NOT DISTINCT FROM s.category_id GROUP BY ALL
+)
+SELECT *, sold_listings / nullif((opening_stock + closing_stock) / 2, 0) AS turnover FROM stock"""
+
+
 def all_queries() -> dict[str, str]:
     """Query name -> DuckDB SQL."""
     return {
+        "fact_listing_outcome": FACT_LISTING_OUTCOME,
+        "time_to_sale_curve": TIME_TO_SALE_CURVE,
+        "quality_conversion_trend": QUALITY_CONVERSION_TREND,
+        "feature_conversion_effect": FEATURE_CONVERSION_EFFECT,
+        "inventory_turnover": INVENTORY_TURNOVER,
         "stage_listings": STAGE_LISTINGS,
         "read_search_pages": READ_SEARCH_PAGES,
         "fact_item_listing": FACT_ITEM_LISTING,

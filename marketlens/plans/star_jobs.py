@@ -9,12 +9,14 @@ within their error bound).
 from __future__ import annotations
 
 import os
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from marketlens.operators import history, marts, star
 from marketlens.operators.staging import stage_listings
-from marketlens.sources.sinks import publish_table, publish_view, read_back
+from marketlens.sources.sinks import name_table, name_view, publish_table, publish_view, read_back
 
 STAGING_VIEW = "stg_listings"
 #: Parsed rows that a rebuild stores once, for all its tables to read.
@@ -38,6 +40,9 @@ STAR_TABLES = [
 
 MART_TABLES = ["mart_item_performance", "mart_condition_price_index", "mart_category_price_bands"]
 
+#: The layer that each relation is published in.
+LAYERS = {"staging": [STAGING_VIEW], "snapshots": [SELLER_HISTORY], "core": STAR_TABLES, "marts": MART_TABLES}
+
 
 def star_frames(stg: DataFrame, seller_history: DataFrame | None = None) -> dict[str, DataFrame]:
     """Lazy frames of the fact, seven dimensions and three bridges over ``stg``, and ``stg`` itself.
@@ -111,3 +116,32 @@ def rebuild_all(spark: SparkSession, raw: DataFrame, out_root: str) -> dict[str,
     rebuild_star_schema(spark, raw, out_root)
     rebuild_marts(spark, out_root, out_root)
     return read_tables(spark, out_root, [STAGED, SELLER_HISTORY, *STAR_TABLES, *MART_TABLES])
+
+
+def publish_layers(spark: SparkSession, raw: DataFrame, out_root: str) -> DataFrame:
+    """Rebuild every layer in a new folder and give each relation its name, ``layer.table``.
+
+    Names change over only when all tables are written, so SQL users never meet a half-built
+    layer. Names last as long as the session's catalog; with a metastore, every session sees
+    them. Returns the relations as read back by name, with columns and row counts.
+    """
+    rebuild_all(spark, raw, out_root)
+    for layer, names in LAYERS.items():
+        for name in names:
+            if name == STAGING_VIEW:
+                name_view(spark, os.path.join(out_root, STAGED), name, layer)
+            else:
+                name_table(spark, os.path.join(out_root, name), name, layer)
+    return reduce(DataFrame.unionByName, [_described(spark, layer, n) for layer, names in LAYERS.items() for n in names])
+
+
+def _described(spark: SparkSession, layer: str, name: str) -> DataFrame:
+    relation = spark.table(f"{layer}.{name}")
+    kind = "VIEW" if spark.catalog.getTable(f"{layer}.{name}").tableType == "VIEW" else "TABLE"
+    return relation.agg(F.count(F.lit(1)).alias("row_count")).select(
+        F.lit(layer).alias("layer"),
+        F.lit(name).alias("table_name"),
+        F.lit(kind).alias("kind"),
+        F.array(*[F.lit(c) for c in relation.columns]).alias("column_names"),
+        "row_count",
+    )

@@ -142,6 +142,16 @@ BUYING_OPTIONS = T.ArrayType(S)
 # Anonymous listings have no seller; staging labels them with this name.
 ANONYMOUS = "ANONYMOUS"
 
+# Reports of how listings ended.
+OUTCOMES = T.StructType(
+    [
+        T.StructField("item_id", T.StringType()),
+        T.StructField("ended_at", T.TimestampType()),
+        T.StructField("units_sold", T.IntegerType()),
+        T.StructField("reported_at", T.TimestampType()),
+    ]
+)
+
 # Later loads of listings that the raw table holds.
 SIGHTINGS = T.StructType(
     [T.StructField("item_id", T.StringType()), T.StructField("load_timestamp", T.TimestampType())]

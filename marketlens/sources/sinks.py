@@ -22,6 +22,30 @@ def publish_table(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").parquet(path)
 
 
+def _qualified(spark: SparkSession, name: str, layer: str | None) -> str:
+    """``layer.name``, with the layer made if it is new; the default namespace without one."""
+    if layer is None:
+        return f"`{name}`"
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{layer}`")
+    return f"`{layer}`.`{name}`"
+
+
+def name_table(spark: SparkSession, path: str, name: str, layer: str | None = None) -> None:
+    """Let SQL users read the table at ``path`` as ``layer.name``.
+
+    The name may have stood for an older version elsewhere; those files are left alone, so
+    queries that are still reading them end well.
+    """
+    table = _qualified(spark, name, layer)
+    spark.sql(f"DROP TABLE IF EXISTS {table}")
+    spark.sql(f"CREATE TABLE {table} USING parquet LOCATION '{path}'")
+
+
+def name_view(spark: SparkSession, path: str, name: str, layer: str | None = None) -> None:
+    """Let SQL users read the rows at ``path`` through the view ``layer.name``."""
+    spark.sql(f"CREATE OR REPLACE VIEW {_qualified(spark, name, layer)} AS SELECT * FROM parquet.`{path}`")
+
+
 def write_partitions(df: DataFrame, path: str, partition_col: str = "batch_id") -> None:
     """Replace only the partitions of ``path`` that ``df`` has rows for.
 

@@ -79,3 +79,7 @@ class Tables:
     def listing_sightings(self) -> DataFrame:
         """Later loads that found a listing of the raw table still on offer."""
         return _read(self.spark, self.path("listing_sightings"), schemas.SIGHTINGS)
+
+    def listing_outcomes(self) -> DataFrame:
+        """Reports of how listings ended, corrections and copies included."""
+        return _read(self.spark, self.path("listing_outcomes"), schemas.OUTCOMES)

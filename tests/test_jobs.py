@@ -5,11 +5,31 @@ from __future__ import annotations
 import os
 from collections import Counter
 
+from pyspark.sql import functions as F
+
 from marketlens.operators.staging import stage_listings
 from marketlens.plans import star_jobs
 from marketlens.sources.tables import Tables
 
 
+def test_published_layers_are_read_by_name(spark, data_dir, scratch):
+    raw = Tables(spark, os.path.join(data_dir, "odd")).listing_raw()
+    first = rows(star_jobs.publish_layers(spark, raw, f"{scratch}/first").withColumn("column_names", F.concat_ws(",", "column_names")))
+    found = {(r[0], r[1]): r for r in first}
+    assert len(found) == 16 and [k for k, r in found.items() if r[2] == "VIEW"] == [("staging", "stg_listings")]
+    frames = star_jobs.star_frames(stage_listings(raw))
+    for name in star_jobs.STAR_TABLES:
+        table = spark.sql(f"SELECT * FROM core.{name}")
+        assert table.columns == frames[name].columns and table.count() == found["core", name][4] > 0
+    assert rows(spark.table("core.fact_item_listing")) == rows(frames["fact_item_listing"])
+    assert spark.table("staging.stg_listings").count() == raw.count()
+
+    # A later run gives the names to its own tables.
+    again = star_jobs.publish_layers(spark, raw.limit(0), f"{scratch}/second").collect()
+    assert len(again) == 16 and all(r["row_count"] == 0 for r in again)
+    assert spark.read.parquet(f"{scratch}/first/fact_item_listing").count() == raw.count()
+
+
 def rows(df):
     return Counter(tuple(r) for r in df.collect())
 

@@ -23,6 +23,7 @@ LAZY = [
         "quality_report",
         "rebuild_star_schema",
         "rebuild_marts",
+        "publish_layers",
         "latest_listing_state",
         "upsert_listing_state",
         "shared_image_listing_groups",
