@@ -46,17 +46,22 @@ def _array_json(col: Column, element_type) -> Column:
 
 
 def _shipping_json(col: Column) -> Column:
-    """Shipping options as JSON text, ``shipToLocations`` embedded as JSON, not a string."""
-    options = F.transform(
-        col,
-        lambda o: F.struct(
-            o["shippingCostType"].alias("shippingCostType"),
-            o["shippingCost"].alias("shippingCost"),
-            F.try_parse_json(o["shipToLocations"]).alias("shipToLocations"),
-        ),
-    )
-    empty = F.array().cast("array<struct<shippingCostType:string,shippingCost:struct<value:string,currency:string>,shipToLocations:variant>>")
-    return F.to_json(F.coalesce(options, empty))
+    """Shipping options as JSON text, ``shipToLocations`` embedded as JSON in its source order.
+
+    Text that is not valid JSON is left out.
+    """
+
+    def option(o: Column) -> Column:
+        rest = F.to_json(F.struct(o["shippingCostType"].alias("shippingCostType"), o["shippingCost"].alias("shippingCost")))
+        text = F.trim(o["shipToLocations"])
+        compact = F.get_json_object(text, "$")
+        places = F.when(compact.isNotNull() & text.startswith('"'), text).otherwise(compact)
+        comma = F.when(rest == "{}", F.lit("")).otherwise(F.lit(","))
+        open_end = F.substr(rest, F.lit(1), F.char_length(rest) - 1)
+        joined = F.concat(open_end, comma, F.lit('"shipToLocations":'), places, F.lit("}"))
+        return F.when(o.isNull(), F.lit("null")).otherwise(F.coalesce(joined, rest))
+
+    return F.concat(F.lit("["), F.coalesce(F.array_join(F.transform(col, option), ","), F.lit("")), F.lit("]"))
 
 
 def flatten_elements(elements: DataFrame, keep: list[str] | None = None) -> DataFrame:
@@ -130,8 +135,9 @@ def high_water_mark_filter(batch: DataFrame, existing: DataFrame, col: str = "it
 
 
 def run_marks(raw: DataFrame, appended: DataFrame | None, dated: DataFrame) -> DataFrame:
-    """The high-water mark of each landed date (``batch_id``) in ``dated``.
+    """The high-water mark of each landed date (``batch_id``) in ``dated``, as ``_mark``.
 
+    ``_newest`` is the greatest creation time that the run appends, NULL if it appends nothing.
     The mark of a date is the greatest creation time among all rows of ``raw``, the table
     before any landed date was ingested, and among rows of earlier dates, whether
     ``appended`` before or in ``dated`` now. The window runs over one row per date, so its
@@ -147,10 +153,20 @@ def run_marks(raw: DataFrame, appended: DataFrame | None, dated: DataFrame) -> D
         runs.withColumn("_day", day)
         .withColumn("_mark", F.greatest(F.max("_max").over(earlier), raw.agg(newest).scalar()))
         .filter("_run")
-        .select("batch_id", "_mark")
+        .select("batch_id", "_mark", F.when(F.col("_mark").isNull() | (F.col("_max") > F.col("_mark")), F.col("_max")).alias("_newest"))
     )
 
 
+def outdated_runs(recorded: DataFrame, base: DataFrame) -> DataFrame:
+    """Landed dates (``batch_id``) whose recorded mark is no longer the one a run would take now.
+
+    That happens when pages of an earlier date land late and raise the mark. ``recorded`` has
+    one row per date as ``run_marks`` gave it; ``base`` holds the creation times before them.
+    """
+    now = run_marks(base, None, recorded.withColumn("item_creation_date", F.col("_newest"))).withColumnRenamed("_mark", "_now")
+    return recorded.join(now.select("batch_id", "_now"), "batch_id").filter(~F.col("_mark").eqNullSafe(F.col("_now"))).select("batch_id")
+
+
 def classify_landed(flat: DataFrame, marks: DataFrame) -> DataFrame:
     """Add ``_refused``: NULL for rows to append, else ``undated`` or ``not_newer``.
 
@@ -162,7 +178,7 @@ def classify_landed(flat: DataFrame, marks: DataFrame) -> DataFrame:
         "_refused",
         F.when(created.isNull(), F.lit(UNDATED))
         .when(F.col("_mark").isNotNull() & (created <= F.col("_mark")), F.lit(NOT_NEWER)),
-    ).drop("_mark")
+    ).drop("_mark", "_newest")
 
 
 def landed_rows(pages: DataFrame) -> DataFrame:

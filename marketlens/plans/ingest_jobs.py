@@ -14,33 +14,54 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from marketlens import schemas
 from marketlens.operators import ingest
+from marketlens.operators.erasure import ERASED_SCHEMA, erase_from_rows, erased_path
 from marketlens.session import ensure_utc, run_folder, shared_root
-from marketlens.sources.sinks import append_raw, read_back, write_partitions
-from marketlens.sources.tables import Tables, scan_raw
+from marketlens.sources.sinks import append_raw, read_back, replace_partitions, write_partitions
+from marketlens.sources.tables import Tables, read_if_present
 
 DEFAULT_REPLAY_DATE = "2025-05-15"
 #: Declared, so that a run that refuses nothing reads back as an empty table.
 QUARANTINE_SCHEMA = "page_path string, item_id string, creation_text string, reason string, landed_date date"
 
 
-def read_raw_if_present(spark: SparkSession, path: str) -> DataFrame | None:
-    """The raw table at ``path``, or None when nothing was written there yet."""
-    try:
-        df = scan_raw(spark, path)
-        df.schema  # resolves the path
-        return df
-    except AnalysisException:
-        return None
+#: What is known of each run, stored beside the raw table: its mark, and the newest row it appended.
+RUNS_SCHEMA = "_mark timestamp, _newest timestamp, batch_id string"
+#: The entry for all rows that were there before any landed date.
+BEFORE = "before"
 
 
 def current_raw(spark: SparkSession, base: DataFrame, target: str) -> DataFrame:
     """The raw table as ingest sees it: the existing rows plus appended partitions."""
-    appended = read_raw_if_present(spark, target)
-    return base if appended is None else base.unionByName(appended)
+    appended = read_if_present(spark, target, schemas.RAW)
+    return base if appended is None else base.unionByName(appended.select(*schemas.RAW_COLUMNS))
+
+
+def _runs_path(target: str) -> str:
+    return target.rstrip("/") + "_runs"
+
+
+def _known_runs(spark: SparkSession, raw: DataFrame, target: str) -> tuple[DataFrame, DataFrame]:
+    """The newest creation time before any landed date, and the runs recorded since.
+
+    The raw table is read for it once; later runs find it recorded.
+    """
+    path = _runs_path(target)
+    known = read_if_present(spark, path, RUNS_SCHEMA)
+    if known is None:
+        first = raw.agg(F.max("item_creation_date").alias("_newest"))
+        write_partitions(first.select(F.lit(None).cast("timestamp").alias("_mark"), "_newest", F.lit(BEFORE).alias("batch_id")), path)
+        known = spark.read.schema(RUNS_SCHEMA).parquet(path)
+    before = F.col("batch_id") == BEFORE
+    return known.filter(before).select(F.col("_newest").alias("item_creation_date")), known.filter(~before)
+
+
+def outdated_dates(spark: SparkSession, raw: DataFrame, target: str) -> list[str]:
+    """Landed dates that must be ingested again, as pages of an earlier date came later."""
+    base, runs = _known_runs(spark, raw, target)
+    return sorted(r[0] for r in ingest.outdated_runs(runs, base).collect())
 
 
 def ingest_pages(
@@ -49,36 +70,57 @@ def ingest_pages(
     raw: DataFrame,
     target: str,
     quarantine: str | None = None,
+    dates: list[str] | None = None,
 ) -> tuple[DataFrame, DataFrame]:
     """Append the accepted listings of ``pages`` to the raw table at ``target``.
 
-    ``raw`` is the raw table before any landed page was ingested; what earlier runs
-    appended is read from ``target``. Returns the marks of the run (``batch_id``, ``_mark``: one row per
-    landed date, stored) and the accepted rows (lazy; deterministic given the pages,
-    as the marks are stored). Every landed date must be wholly inside ``pages``:
-    its partition is replaced.
+    ``raw`` is the raw table before any landed page was ingested. Returns the marks of the run
+    (``batch_id``, ``_mark``, ``_newest``: one row per landed date, stored) and the accepted
+    rows (lazy; deterministic given the pages, as the marks are stored). Every landed date
+    must be wholly inside ``pages``: its partition is replaced, and emptied if nothing is
+    accepted any more. ``dates`` names dates to replace even if no page of theirs is left.
 
-    The per-date marks are a tiny table (one row per date); it is checkpointed to
-    the shared folder, which cuts its lineage to ``target``, so replacing a
-    partition of ``target`` never reads the partition being replaced.
+    Marks come from a table of one row per date, kept beside ``target``, so a run reads neither
+    the raw table nor what was appended before. Names of erased sellers (``operators.erasure``)
+    are read from there too, and never stored again.
     """
     shared_root(spark)
+    base, runs = _known_runs(spark, raw, target)
+    erased = read_if_present(spark, erased_path(target), ERASED_SCHEMA)
     flat = ingest.landed_rows(pages)
-    marks = ingest.run_marks(raw, read_raw_if_present(spark, target), flat).checkpoint()
+    if erased is not None:
+        flat = erase_from_rows(flat, erased)
+    landed = pages.select(F.date_format("landed_at", "yyyy-MM-dd").alias("batch_id"))
+    if dates:
+        landed = landed.unionByName(spark.createDataFrame([(d,) for d in dates], "batch_id string"))
+    # Dates without any listing take part too.
+    dated = flat.select("batch_id", "item_creation_date").unionByName(
+        landed.distinct().withColumn("item_creation_date", F.lit(None).cast("timestamp"))
+    )
+    earlier = runs.select("batch_id", F.col("_newest").alias("item_creation_date"))
+    marks = ingest.run_marks(base, earlier, dated).checkpoint()
+    named = sorted(r[0] for r in marks.select("batch_id").collect())
     classified = ingest.classify_landed(flat, marks)
     accepted = ingest.accepted_rows(classified)
-    append_raw(accepted, target)
+    append_raw(accepted, target, named)
     if quarantine is not None:
         refused = ingest.refused_rows(classified).withColumn(
             "landed", F.date_format("landed_date", "yyyy-MM-dd")
         )
-        write_partitions(refused, quarantine, "landed")
+        replace_partitions(refused, quarantine, "landed", named)
+    write_partitions(marks.select("_mark", "_newest", "batch_id"), _runs_path(target))
     return marks, accepted
 
 
+def appended_so_far(spark: SparkSession, target: str) -> DataFrame:
+    """All rows appended at ``target``; none if nothing was ever accepted."""
+    found = read_if_present(spark, target, schemas.RAW)
+    return spark.createDataFrame([], schemas.RAW) if found is None else found.select(*schemas.RAW_COLUMNS)
+
+
 def appended_rows(spark: SparkSession, target: str, batches: DataFrame) -> DataFrame:
     """Rows of ``target`` in the given batches, in the raw table's columns."""
-    return scan_raw(spark, target).join(F.broadcast(batches), "batch_id", "left_semi").select(
+    return appended_so_far(spark, target).join(F.broadcast(batches), "batch_id", "left_semi").select(
         *schemas.RAW_COLUMNS
     )
 
@@ -143,5 +185,5 @@ def replay_batch(spark: SparkSession, root: str, date: str = DEFAULT_REPLAY_DATE
     ingest_pages(spark, pages, t.listing_raw(), target)
     day_pages = pages.filter(F.date_format("landed_at", "yyyy-MM-dd") == F.lit(date))
     for _ in range(2):
-        ingest_pages(spark, day_pages, t.listing_raw(), target)
-    return scan_raw(spark, target).filter(F.col("batch_id") == F.lit(date)).select(*schemas.RAW_COLUMNS)
+        ingest_pages(spark, day_pages, t.listing_raw(), target, dates=[date])
+    return appended_so_far(spark, target).filter(F.col("batch_id") == F.lit(date))

@@ -7,6 +7,9 @@ replaces whole partitions. Both make a rerun of the same step leave the same row
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from marketlens.sources.tables import read_if_present
 
 PARTITION_OVERWRITE_MODE = "spark.sql.sources.partitionOverwriteMode"
 
@@ -62,6 +65,27 @@ def write_partitions(df: DataFrame, path: str, partition_col: str = "batch_id")
     )
 
 
+def replace_partitions(rows: DataFrame, path: str, column: str, names: list[str]) -> None:
+    """Replace the partitions ``names`` of the table at ``path``, those without new rows too.
+
+    Dynamic partition overwrite leaves a partition alone that ``rows`` has nothing for. Where
+    such a partition holds rows of an earlier run, an empty one takes its place. ``rows`` must
+    not read from ``path``.
+    """
+    spark = rows.sparkSession
+    stored = read_if_present(spark, path, rows.schema)
+
+    def held(df: DataFrame) -> set[str]:
+        return {r[0] for r in df.select(F.col(column).cast("string")).distinct().collect()}
+
+    old = held(stored.filter(F.col(column).isin(*names))) if stored is not None and names else set()
+    write_partitions(rows, path, column)
+    if old:
+        empty = rows.drop(column).limit(0)
+        for name in sorted(old - held(rows)):
+            empty.write.mode("overwrite").parquet(f"{path}/{column}={name}")
+
+
 def read_back(spark: SparkSession, path: str, schema=None) -> DataFrame:
     """Read a written Parquet table, with a declared schema when given."""
     reader = spark.read
@@ -70,10 +94,14 @@ def read_back(spark: SparkSession, path: str, schema=None) -> DataFrame:
     return reader.parquet(path)
 
 
-def append_raw(rows: DataFrame, table: str) -> None:
+def append_raw(rows: DataFrame, table: str, batches: list[str] | None = None) -> None:
     """Append a load's rows to the raw table at ``table``, partitioned by ``batch_id``.
 
-    Rows are never updated or deleted; a replayed batch replaces its own partition,
-    so appending the same batch twice leaves it once.
+    Rows are never updated or deleted; a replayed batch replaces its own partition, so
+    appending the same batch twice leaves it once. ``batches`` names the batches that this
+    load stands for, so that one which now has no rows is emptied.
     """
-    write_partitions(rows, table, "batch_id")
+    if batches is None:
+        write_partitions(rows, table, "batch_id")
+    else:
+        replace_partitions(rows, table, "batch_id", batches)

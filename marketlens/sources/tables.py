@@ -7,6 +7,7 @@ pushes filters down to it.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,6 +19,16 @@ def _read(spark: SparkSession, path: str, schema) -> DataFrame:
     return spark.read.schema(schema).parquet(path).select(*[f.name for f in schema.fields])
 
 
+def read_if_present(spark: SparkSession, path: str, schema) -> DataFrame | None:
+    """The table at ``path``, or None when nothing was written there yet. Other errors are raised."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+
+
 def scan_raw(spark: SparkSession, path: str) -> DataFrame:
     """The raw listing table (28 columns plus ``batch_id``) at ``path``."""
     return _read(spark, path, schemas.RAW)

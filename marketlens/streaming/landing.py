@@ -22,14 +22,14 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from marketlens import schemas
-from marketlens.operators import ingest
-from marketlens.plans.ingest_jobs import ingest_pages
+from marketlens.plans.ingest_jobs import appended_so_far, ingest_pages, outdated_dates
 from marketlens.session import ensure_utc, shared_root
 from marketlens.streaming.state import RunningAggregate
 
 # Partition columns of the page log: landed date and micro-batch id.
 LANDED = "landed_date"
 EPOCH = "epoch"
+PAGE_COLUMNS = [f.name for f in schemas.PAGE_TABLE.fields]
 
 
 def landed_page_stream(
@@ -71,17 +71,18 @@ def run_landing_ingest(
 ) -> None:
     """Ingest every page landed since the last run into the raw table at ``target``.
 
-    ``raw_base`` is the raw table as it stood before any streamed batch (the
-    streamed batches' own partitions are read from ``target``). Each running
-    aggregate is updated with the rows accepted from every micro-batch's own pages.
+    ``raw_base`` is the raw table as it stood before any streamed batch. Each running
+    aggregate keeps its state by landed date; the dates a micro-batch touches are replaced.
 
     A landed date may arrive over several micro-batches (pages landing through the
     day, or ``max_files_per_trigger``). Each micro-batch therefore records its pages
     in ``page_log`` (partitioned by landed date and micro-batch id, so a replayed
     micro-batch rewrites its own part) and re-ingests every date it touches from all
     of that date's logged pages: a date is always ingested as one run with one mark,
-    and its raw partition is replaced whole. ``page_log`` defaults to a folder next
-    to ``checkpoint``.
+    and its raw partition is replaced whole. Pages of a date may also land after those of
+    later dates. Where that raises a later date's mark, that date is ingested again, so the
+    raw table and the aggregates always equal one run over all pages in order. ``page_log``
+    defaults to a folder next to ``checkpoint``.
     """
     ensure_utc(spark)
     shared_root(spark)
@@ -94,37 +95,24 @@ def run_landing_ingest(
         + [T.StructField(LANDED, T.StringType()), T.StructField(EPOCH, T.LongType())]
     )
 
-    def process(batch: DataFrame, epoch: int) -> None:
-        pages = batch.persist()
-        try:
-            ingest_micro_batch(pages, epoch)
-        finally:
-            pages.unpersist()
-
-    def ingest_micro_batch(pages: DataFrame, epoch: int) -> None:
-        logged = pages.withColumn(LANDED, F.date_format("landed_at", "yyyy-MM-dd")).withColumn(
-            EPOCH, F.lit(epoch).cast("long")
-        )
+    def process(pages: DataFrame, epoch: int) -> None:
+        landed = F.date_format("landed_at", "yyyy-MM-dd").alias(LANDED)
         (
-            logged.write.mode("overwrite")
+            pages.select(*PAGE_COLUMNS, landed, F.lit(epoch).cast("long").alias(EPOCH))
+            .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(LANDED, EPOCH)
             .parquet(log)
         )
-        touched = logged.select(LANDED).distinct()
-        days_logged = spark.read.schema(log_schema).parquet(log).join(F.broadcast(touched), LANDED, "left_semi")
-        # Only when an earlier micro-batch logged pages of a touched date does the
-        # date need its older pages too; usually a date arrives in one micro-batch.
-        split = days_logged.filter(F.col(EPOCH) < epoch).limit(1).count() > 0
-        whole_days = days_logged.select(*[f.name for f in schemas.PAGE_TABLE.fields]) if split else pages
-        marks, _ = ingest_pages(spark, whole_days, raw_base, target)
-        if aggregates:
-            own = ingest.accepted_rows(ingest.classify_landed(ingest.landed_rows(pages), marks)).persist()
-            try:
-                for agg in aggregates:
-                    agg.update(spark, own, epoch, state_root)
-            finally:
-                own.unpersist()
+        log_pages = spark.read.schema(log_schema).parquet(log)
+        dates = sorted(r[0] for r in log_pages.filter(F.col(EPOCH) == epoch).select(LANDED).distinct().collect())
+        while dates:
+            whole_days = log_pages.filter(F.col(LANDED).isin(*dates))
+            ingest_pages(spark, whole_days.select(*PAGE_COLUMNS), raw_base, target, dates=dates)
+            accepted = appended_so_far(spark, target).filter(F.col("batch_id").isin(*dates))
+            for agg in aggregates:
+                agg.replace(accepted, dates, state_root)
+            dates = outdated_dates(spark, raw_base, target)
 
     query = (
         landed_page_stream(spark, landing, fmt, max_files_per_trigger)

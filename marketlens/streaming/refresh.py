@@ -15,9 +15,8 @@ from marketlens import schemas
 from marketlens.operators import history
 from marketlens.operators.staging import stage_listings
 from marketlens.plans import star_jobs
-from marketlens.plans.ingest_jobs import current_raw
+from marketlens.plans.ingest_jobs import appended_so_far, current_raw
 from marketlens.sources.sinks import publish_table, read_back
-from marketlens.sources.tables import scan_raw
 from marketlens.streaming.landing import run_landing_ingest
 
 
@@ -55,4 +54,4 @@ def daily_refresh(
     star_root = os.path.join(work, "star")
     star_jobs.rebuild_star_schema(spark, grown, star_root, seller_history=snapshot)
     star_jobs.rebuild_marts(spark, star_root, os.path.join(work, "marts"))
-    return scan_raw(spark, target).select(*schemas.RAW_COLUMNS)
+    return appended_so_far(spark, target)

@@ -1,146 +1,61 @@
-"""Running aggregates kept across micro-batches, exactly once.
+"""Running aggregates over streamed listings, kept by landed date.
 
-Each aggregate's state is a small table versioned by micro-batch id
-(``<root>/<name>/epoch=<id>``). A micro-batch reads the latest version before its
-own id, merges its rows in, and replaces its own version. A micro-batch replayed
-after a failure therefore starts from the same state and rewrites the same version,
-so nothing is counted twice and the stream's checkpoint alone decides progress.
-
-Distinct counts keep a log of the (group, item) pairs seen, one partition per
-micro-batch holding only pairs not seen before; the count of new pairs is what a
-micro-batch adds.
+Each aggregate stores a small partial result for every landed date (partition ``batch_id``).
+A micro-batch replaces the partials of the dates it touches and reads no others, so its cost
+follows its own size. Replacing also makes a replayed micro-batch, or a date ingested again
+because of late pages, count once. Reading a result combines the partials of all dates.
 """
 
 from __future__ import annotations
 
 import os
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-from pyspark.sql.utils import AnalysisException
 
 from marketlens.operators.staging import first_category_id
-
-EPOCH = "epoch"
-
-
-def _null_safe_on(keys: list[str], prefix: str):
-    return reduce(lambda a, b: a & b, [F.col(k).eqNullSafe(F.col(prefix + k)) for k in keys])
-
-
-class EpochTable:
-    """A table with one version (partition) per micro-batch id."""
-
-    def __init__(self, root: str, name: str, schema: T.StructType):
-        self.path = os.path.join(root, name)
-        self.schema = schema
-
-    def _all(self, spark: SparkSession) -> DataFrame | None:
-        full = T.StructType(self.schema.fields + [T.StructField(EPOCH, T.LongType())])
-        try:
-            df = spark.read.schema(full).parquet(self.path)
-            df.schema
-            return df
-        except AnalysisException:
-            return None
-
-    def empty(self, spark: SparkSession) -> DataFrame:
-        return spark.createDataFrame([], self.schema)
-
-    def latest_before(self, spark: SparkSession, epoch: int | None) -> DataFrame:
-        """The newest version older than ``epoch`` (all versions when None), or empty."""
-        df = self._all(spark)
-        if df is None:
-            return self.empty(spark)
-        versions = df.select(EPOCH).distinct()
-        if epoch is not None:
-            versions = versions.filter(F.col(EPOCH) < epoch)
-        newest = versions.agg(F.max(EPOCH)).first()[0]
-        if newest is None:
-            return self.empty(spark)
-        return df.filter(F.col(EPOCH) == newest).drop(EPOCH)
-
-    def all_before(self, spark: SparkSession, epoch: int) -> DataFrame:
-        """Union of every version older than ``epoch`` (for append-only logs)."""
-        df = self._all(spark)
-        if df is None:
-            return self.empty(spark)
-        return df.filter(F.col(EPOCH) < epoch).drop(EPOCH)
-
-    def write(self, df: DataFrame, epoch: int) -> None:
-        (
-            df.withColumn(EPOCH, F.lit(epoch).cast("long"))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(EPOCH)
-            .parquet(self.path)
-        )
+from marketlens.sources.sinks import replace_partitions
+from marketlens.sources.tables import read_if_present
 
 
 class RunningAggregate:
-    """Base class: ``update`` merges one micro-batch of accepted raw rows."""
+    """Base class: ``partial`` sums up accepted rows by landed date, ``combine`` joins the dates."""
 
-    name = "aggregate"
+    name: str
+    #: Columns of the partials.
+    state: str
 
-    def update(self, spark: SparkSession, rows: DataFrame, epoch: int, root: str) -> None:
+    def partial(self, rows: DataFrame) -> DataFrame:
         raise NotImplementedError
 
-    def result(self, spark: SparkSession, root: str) -> DataFrame:
+    def combine(self, parts: DataFrame) -> DataFrame:
         raise NotImplementedError
 
+    def replace(self, rows: DataFrame, dates: list[str], root: str) -> None:
+        """Put the partials of ``rows``, all accepted rows of ``dates``, in place of those dates' old ones."""
+        replace_partitions(self.partial(rows), os.path.join(root, self.name), "batch_id", dates)
+
+    def result(self, spark: SparkSession, root: str) -> DataFrame:
+        schema = f"{self.state}, batch_id string"
+        parts = read_if_present(spark, os.path.join(root, self.name), schema)
+        return self.combine(spark.createDataFrame([], schema) if parts is None else parts)
+
 
 class CategoryCounts(RunningAggregate):
     """Per first leaf category: accepted rows and distinct item ids."""
 
     name = "category_counts"
-    STATE = T.StructType(
-        [
-            T.StructField("category_id", T.StringType()),
-            T.StructField("listings", T.LongType()),
-            T.StructField("distinct_items", T.LongType()),
-        ]
-    )
-    PAIRS = T.StructType(
-        [T.StructField("category_id", T.StringType()), T.StructField("item_id", T.StringType())]
-    )
+    state = "category_id string, item_id string, listings long"
 
-    def _tables(self, root: str):
-        return EpochTable(root, self.name, self.STATE), EpochTable(root, self.name + "_pairs", self.PAIRS)
+    def partial(self, rows):
+        keyed = rows.select("batch_id", first_category_id().alias("category_id"), "item_id")
+        return keyed.groupBy("batch_id", "category_id", "item_id").agg(F.count(F.lit(1)).alias("listings"))
 
-    def update(self, spark, rows, epoch, root):
-        state, pairs = self._tables(root)
-        batch = rows.select(first_category_id().alias("category_id"), "item_id")
-        seen = pairs.all_before(spark, epoch).select(
-            F.col("category_id").alias("_scategory_id"), F.col("item_id").alias("_sitem_id")
-        )
-        new_pairs = (
-            batch.distinct()
-            .join(seen, _null_safe_on(["category_id", "item_id"], "_s"), "left_anti")
-            .checkpoint()
+    def combine(self, parts):
+        items = parts.groupBy("category_id", "item_id").agg(F.sum("listings").alias("listings"))
+        return items.groupBy("category_id").agg(
+            F.sum("listings").alias("listings"), F.count(F.lit(1)).alias("distinct_items")
         )
-        pairs.write(new_pairs, epoch)
-        delta = (
-            batch.groupBy("category_id")
-            .agg(F.count(F.lit(1)).alias("listings"), F.lit(0).cast("long").alias("distinct_items"))
-            .unionByName(
-                new_pairs.groupBy("category_id").agg(
-                    F.lit(0).cast("long").alias("listings"), F.count(F.lit(1)).alias("distinct_items")
-                )
-            )
-        )
-        merged = (
-            state.latest_before(spark, epoch)
-            .unionByName(delta)
-            .groupBy("category_id")
-            .agg(F.sum("listings").alias("listings"), F.sum("distinct_items").alias("distinct_items"))
-            .checkpoint()
-        )
-        state.write(merged, epoch)
-
-    def result(self, spark, root):
-        return self._tables(root)[0].latest_before(spark, None)
 
 
 class DailyWindows(RunningAggregate):
@@ -150,53 +65,32 @@ class DailyWindows(RunningAggregate):
     """
 
     name = "daily_windows"
-    STATE = T.StructType(
-        [
-            T.StructField("window_start", T.TimestampType()),
-            T.StructField("window_end", T.TimestampType()),
-            T.StructField("listing_marketplace_id", T.StringType()),
-            T.StructField("listings", T.LongType()),
-            T.StructField("price_sum", T.DoubleType()),
-            T.StructField("priced", T.LongType()),
-        ]
+    state = (
+        "window_start timestamp, window_end timestamp, listing_marketplace_id string, "
+        "listings long, price_sum double, priced long"
     )
 
-    def update(self, spark, rows, epoch, root):
-        state = EpochTable(root, self.name, self.STATE)
+    def partial(self, rows):
         window = F.window("item_creation_date", "1 day")
-        delta = rows.groupBy(window.alias("w"), "listing_marketplace_id").agg(
+        sums = rows.groupBy("batch_id", window.alias("w"), "listing_marketplace_id").agg(
             F.count(F.lit(1)).alias("listings"),
             F.sum("price_value").alias("price_sum"),
             F.count("price_value").alias("priced"),
-        ).select(
+        )
+        return sums.select(
             F.col("w.start").alias("window_start"),
             F.col("w.end").alias("window_end"),
             "listing_marketplace_id",
             "listings",
             "price_sum",
             "priced",
+            "batch_id",
         )
-        merged = (
-            state.latest_before(spark, epoch)
-            .unionByName(delta)
-            .groupBy("window_start", "window_end", "listing_marketplace_id")
-            .agg(
-                F.sum("listings").alias("listings"),
-                F.sum("price_sum").alias("price_sum"),
-                F.sum("priced").alias("priced"),
-            )
-            .checkpoint()
-        )
-        state.write(merged, epoch)
 
-    def result(self, spark, root):
-        s = EpochTable(root, self.name, self.STATE).latest_before(spark, None)
-        return s.select(
-            "window_start",
-            "window_end",
-            "listing_marketplace_id",
-            "listings",
-            F.when(F.col("priced") > 0, F.col("price_sum") / F.col("priced")).alias("avg_price"),
+    def combine(self, parts):
+        mean = F.try_divide(F.sum("price_sum"), F.sum("priced"))
+        return parts.groupBy("window_start", "window_end", "listing_marketplace_id").agg(
+            F.sum("listings").alias("listings"), mean.alias("avg_price")
         )
 
 
@@ -207,43 +101,24 @@ class LatestSellerFeedback(RunningAggregate):
     """
 
     name = "latest_seller_feedback"
-    LATEST = T.StructType(
-        [
-            T.StructField("load_timestamp", T.TimestampType()),
-            T.StructField("item_creation_date", T.TimestampType()),
-            T.StructField("item_id", T.StringType()),
-            T.StructField("seller_feedback_score", T.IntegerType()),
-            T.StructField("seller_feedback_percentage", T.DoubleType()),
-        ]
-    )
-    STATE = T.StructType(
-        [
-            T.StructField("seller_username", T.StringType()),
-            T.StructField("latest", LATEST),
-            T.StructField("listings", T.LongType()),
-        ]
+    state = (
+        "seller_username string, latest struct<load_timestamp:timestamp,item_creation_date:timestamp,item_id:string,"
+        "seller_feedback_score:int,seller_feedback_percentage:double>, listings long"
     )
 
-    def update(self, spark, rows, epoch, root):
-        state = EpochTable(root, self.name, self.STATE)
-        latest = F.struct(*[F.col(f.name) for f in self.LATEST.fields])
-        delta = (
+    def partial(self, rows):
+        latest = F.struct(
+            "load_timestamp", "item_creation_date", "item_id", "seller_feedback_score", "seller_feedback_percentage"
+        )
+        return (
             rows.filter(F.col("seller_username").isNotNull())
-            .groupBy("seller_username")
+            .groupBy("batch_id", "seller_username")
             .agg(F.max(latest).alias("latest"), F.count(F.lit(1)).alias("listings"))
         )
-        merged = (
-            state.latest_before(spark, epoch)
-            .unionByName(delta)
-            .groupBy("seller_username")
-            .agg(F.max("latest").alias("latest"), F.sum("listings").alias("listings"))
-            .checkpoint()
-        )
-        state.write(merged, epoch)
 
-    def result(self, spark, root):
-        s = EpochTable(root, self.name, self.STATE).latest_before(spark, None)
-        return s.select(
+    def combine(self, parts):
+        sellers = parts.groupBy("seller_username").agg(F.max("latest").alias("latest"), F.sum("listings").alias("listings"))
+        return sellers.select(
             "seller_username",
             F.col("latest.seller_feedback_score").alias("seller_feedback_score"),
             F.col("latest.seller_feedback_percentage").alias("seller_feedback_percentage"),

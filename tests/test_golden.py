@@ -161,10 +161,12 @@ def test_empty_page_gives_no_rows(spark, scratch):
 
 def test_json_landing_stream_and_daily_refresh(spark, scratch):
     landing = os.path.join(scratch, "landing")
-    land(landing, "day1.json", BATCH_1, LOAD_1)
     empty_raw = spark.createDataFrame([], schemas.RAW)
     empty_snapshot = spark.createDataFrame([], schemas.SELLER_HISTORY)
     work = os.path.join(scratch, "work")
+    os.makedirs(landing)  # before any page has landed
+    assert daily_refresh(spark, landing, empty_raw, empty_snapshot, work, fmt="json").count() == 0
+    land(landing, "day1.json", BATCH_1, LOAD_1)
     first = daily_refresh(spark, landing, empty_raw, empty_snapshot, work, max_files_per_trigger=1, fmt="json")
     assert first.count() == 5
     land(landing, "day2.json", BATCH_2, LOAD_2)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import json
 import os
 import re
 from collections import Counter
@@ -201,3 +202,66 @@ def test_invalid_json_is_null(spark):
     texts = spark.createDataFrame([(t,) for t in [*valid, *invalid, None]], "t string")
     got = [r[0] for r in texts.select(parse_json_array(F.col("t"), schemas.LEAF_CATEGORY_IDS)).collect()]
     assert got == [*valid.values(), *[None] * (len(invalid) + 1)]
+
+
+def test_late_pages_give_the_same_as_one_run_in_order(spark, sf, scratch):
+    """The first days land last, which raises the marks of days already ingested."""
+    t = Tables(spark, sf)
+    created = t.listing_raw().agg(F.max("item_creation_date")).first()[0]
+    early = t.listing_raw().filter(F.col("item_creation_date") < created - dt.timedelta(days=60))
+    days = sorted(r[0] for r in t.search_pages().select(F.date_format("landed_at", "yyyy-MM-dd")).distinct().collect())
+    aggs = [state.CategoryCounts(), state.LatestSellerFeedback(), state.DailyWindows()]
+    results = []
+    for name, parts in (("ordered", [days]), ("late", [days[4:], days[:4]])):
+        root = os.path.join(scratch, name)
+        for part in parts:
+            _land(spark, sf, f"{root}/landing", part)
+            run_landing_ingest(spark, f"{root}/landing", early, f"{root}/raw", f"{root}/ckpt", f"{root}/state", aggs)
+        results.append([spark_keys(scan_raw(spark, f"{root}/raw"))])
+        for agg in aggs:
+            found = agg.result(spark, f"{root}/state")
+            keys = [c for c in found.columns if c != "avg_price"]
+            results[-1].append(Counter(tuple(r) for r in found.select(*keys).collect()))
+    assert results[0] == results[1]
+    assert len(results[0][0]) > 100
+
+
+def test_a_rerun_that_accepts_nothing_leaves_no_old_row(spark, sf, scratch):
+    t = Tables(spark, sf)
+    target, quarantine = f"{scratch}/raw", f"{scratch}/refused"
+    day = F.date_format("landed_at", "yyyy-MM-dd")
+    last = t.search_pages().agg(F.max(day)).first()[0]
+    pages = t.search_pages().filter(day == last)
+    ingest_jobs.ingest_pages(spark, pages, t.listing_raw(), target, quarantine)
+    assert scan_raw(spark, target).count() > 0
+    # The same date again, its listings without creation dates, and then without any page.
+    undated = pages.withColumn("itemSummaries", F.transform("itemSummaries", lambda e: e.withField("itemCreationDate", F.lit(None).cast("string"))))
+    ingest_jobs.ingest_pages(spark, undated, t.listing_raw(), target, quarantine)
+    assert scan_raw(spark, target).count() == 0
+    assert spark.read.parquet(quarantine).count() > 0
+    ingest_jobs.ingest_pages(spark, pages.limit(0), t.listing_raw(), target, quarantine, dates=[last])
+    assert spark.read.parquet(quarantine).count() == 0
+
+
+def test_other_read_errors_are_not_taken_for_a_missing_table(spark, scratch):
+    from marketlens.sources.tables import read_if_present
+
+    assert read_if_present(spark, f"{scratch}/nothing", "a int") is None
+    with pytest.raises(Exception, match="PARSE|DATATYPE|UNSUPPORTED"):
+        read_if_present(spark, scratch, "a nonsense_type")
+
+
+def test_ship_to_locations_keep_their_order(spark):
+    places = '{ "regionIncluded": [{"regionName": "X", "id": "2"}], "all": 1.50 }'
+    texts = [places, None, "[oops", '"every \\"where\\""', "{}"]
+    options = [{"shippingCostType": k, "shippingCost": c, "shipToLocations": p} for k, c in (("F", {"value": "5", "currency": "USD"}), (None, None)) for p in texts]
+    page = [{"page_path": "p", "landed_at": dt.datetime(2025, 5, 1, tzinfo=dt.timezone.utc), "itemSummaries": [{"shippingOptions": o} for o in ([*options, None], [], None)]}]
+    rows = ingest.flatten_listings(spark.createDataFrame(page, schemas.PAGE_TABLE)).select("shipping_options").collect()
+    assert rows[1][0] == rows[2][0] == "[]"
+    found = json.loads(rows[0][0])
+    head = {"shippingCostType": "F", "shippingCost": {"value": "5", "currency": "USD"}}
+    wanted = [json.loads(places), None, None, 'every "where"', {}]
+    for (kind, text), option in zip([(k, w) for k in (head, {}) for w in wanted], found, strict=False):
+        assert option == (kind if text is None else kind | {"shipToLocations": text})
+    assert found[-1] is None
+    assert '{"regionIncluded":[{"regionName":"X","id":"2"}],"all":1.5' in rows[0][0]
