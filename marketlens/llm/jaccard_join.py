@@ -210,7 +210,8 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     same_set = ["set_a", "set_b", "n_shingles"]
     distinct = points.filter("n_shingles > 0 and doc_id is not null").groupBy(*same_set)
     distinct = store.keep(distinct.agg(F.min("doc_id").alias("doc"), F.any_value("keys").alias("keys")))
-    dealt = distinct.select("doc", F.explode("keys").alias("key"))
+    # Dealt by key once, for both the search for shared keys and the join with them.
+    dealt = distinct.select("doc", F.explode("keys").alias("key")).repartition("key")
     shared = dealt.groupBy("key").agg(F.min("doc").alias("first"), F.max("doc").alias("last")).filter("first < last")
     # At most BANDS per point. Points that share a key share its first point; of a point's
     # first ones, all are tied to the least, which takes far fewer edges than tying them to the point.
