@@ -31,6 +31,7 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from marketlens.llm.shingles import mix, shingle_sets
 from marketlens.operators.components import min_label_components
@@ -74,11 +75,13 @@ def _points(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             keys.append(region_keys(shingles) if len(shingles) else np.empty(0, np.int64))
         offsets = np.append(0, np.cumsum([len(k) for k in keys])).astype(np.int32)
         a, b = np.array(ids, np.uint64).reshape(-1, 2).T.copy().view(np.int64)
+        kept = [c for c in batch.schema.names if c not in ("doc_id", "text")]
         columns = [batch.column("doc_id"), sizes, a, b, pa.ListArray.from_arrays(offsets, np.concatenate([*keys, np.empty(0, np.int64)]))]
         types = [pa.int64()] * 4 + [pa.list_(pa.int64())]
         yield pa.RecordBatch.from_arrays(
-            [c if isinstance(c, pa.Array) else pa.array(c, t) for c, t in zip(columns, types, strict=True)],
-            ["doc_id", "n_shingles", "set_a", "set_b", "keys"],
+            [c if isinstance(c, pa.Array) else pa.array(c, t) for c, t in zip(columns, types, strict=True)]
+            + [batch.column(c) for c in kept],
+            ["doc_id", "n_shingles", "set_a", "set_b", "keys", *kept],
         )
 
 
@@ -150,12 +153,16 @@ def _join_region(rows: pd.DataFrame) -> pd.DataFrame:
         least = new
 
 
-def _rings(families: DataFrame, sets: DataFrame) -> DataFrame:
-    """Add each point's ring around the pivot of its family; small families have one ring."""
+def _rings(families: DataFrame, sets: DataFrame, store: _Store) -> DataFrame:
+    """Add each point's ring around the pivot of its family; small families have one ring.
+
+    Only the sets of large families take part in the joins.
+    """
     weight = F.sum(F.col("n_shingles") + POINT)
     large = families.groupBy("family").agg(weight.alias("weight")).filter(F.col("weight") > REGION).select("family")
-    pivots = large.join(sets, F.col("family") == F.col("doc")).select("family", F.col("shingles").alias("of_pivot"))
-    points = families.join(sets, "doc").join(pivots, "family")
+    members = store.keep(families.join(large, "family", "left_semi").select("family", "doc"))
+    pivots = members.filter("family = doc").join(sets, "doc").select("family", F.col("shingles").alias("of_pivot"))
+    points = members.join(sets, "doc").join(pivots, "family")
     common = F.size(F.array_intersect("shingles", "of_pivot"))
     # Whole numbers keep the borders exact: ring k holds distances from k to k + 1 fifths.
     union = F.size("shingles") + F.size("of_pivot") - common
@@ -202,11 +209,16 @@ def row_groups(rows: DataFrame) -> DataFrame:
     return groups.select(F.col("doc_id").alias("_row"), "n_shingles", F.col("component_id").alias("group"))
 
 
-def near_duplicate_groups(docs: DataFrame) -> DataFrame:
-    """One row per document: ``doc_id``, ``n_shingles`` and ``component_id``, its group's least id."""
+def near_duplicate_groups(docs: DataFrame, *keep: str) -> DataFrame:
+    """One row per document: ``doc_id``, ``n_shingles`` and ``component_id``, its group's least id.
+
+    Columns named in ``keep`` stay too.
+    """
     store = _Store(docs)
     texts = docs.select(F.col("doc_id").cast("long"), "text")
-    points = store.keep(texts.mapInArrow(_points, POINTS_SCHEMA))
+    kept = docs.select(*keep).schema.fields
+    points = docs.select(F.col("doc_id").cast("long"), "text", *keep)
+    points = store.keep(points.mapInArrow(_points, StructType(StructType.fromDDL(POINTS_SCHEMA).fields + kept)))
     same_set = ["set_a", "set_b", "n_shingles"]
     distinct = points.filter("n_shingles > 0 and doc_id is not null").groupBy(*same_set)
     distinct = store.keep(distinct.agg(F.min("doc_id").alias("doc"), F.any_value("keys").alias("keys")))
@@ -223,9 +235,9 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
 
     wanted = families.select(F.col("doc").alias("doc_id"))
     sets = store.keep(texts.join(wanted, "doc_id", "left_semi").mapInArrow(_sets, SETS_SCHEMA))
-    regions = _regions(store.keep(_rings(families, sets))).join(sets, "doc")
+    regions = store.keep(_regions(store.keep(_rings(families, sets, store)))).join(sets, "doc")
     roots = store.keep(regions.groupBy("family", "a", "b").applyInPandas(_join_region, "doc long, root long"))
     groups = min_label_components(roots, "doc", "root")
     grouped = distinct.join(groups, "doc", "left").select(*same_set, F.coalesce("label", "doc").alias("_group"))
     group = F.when(F.col("doc_id").isNotNull(), F.coalesce("_group", "doc_id"))
-    return points.join(grouped, same_set, "left").select("doc_id", "n_shingles", group.alias("component_id"))
+    return points.join(grouped, same_set, "left").select("doc_id", "n_shingles", group.alias("component_id"), *keep)

@@ -158,8 +158,22 @@ def measured(docs: DataFrame, *keep: str) -> DataFrame:
 
 
 def measured_with_near_copies(docs: DataFrame) -> DataFrame:
-    """Like ``measured``, with groups of near copies as clusters; texts without words count if equal."""
-    rows = jaccard_join.numbered(docs.select("doc_id", "source", "text"))
-    joined = measured(rows, "_row").join(jaccard_join.row_groups(rows), "_row")
-    cluster = F.when(F.col("n_shingles") > 0, F.col("group")).otherwise(F.col("cluster"))
-    return joined.select("doc_id", "length", "source", cluster.alias("cluster"))
+    """Like ``measured``, with groups of near copies as clusters; texts without words count if equal.
+
+    Near copies depend on the text alone, so a hash stands for each document, and ids may be
+    missing or repeat. Should two texts share a hash, they are kept apart for no reason.
+    """
+    text = F.coalesce("text", F.lit(""))
+    hashed = measured(docs, "text").select(
+        F.xxhash64(text).alias("doc_id"),
+        "text",
+        F.col("doc_id").alias("_id"),
+        F.col("length").alias("_length"),
+        F.col("source").alias("_source"),
+        F.col("cluster").alias("_cluster"),
+    )
+    groups = jaccard_join.near_duplicate_groups(hashed, "_id", "_length", "_source", "_cluster")
+    cluster = F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("_cluster"))
+    return groups.select(
+        F.col("_id").alias("doc_id"), F.col("_length").alias("length"), F.col("_source").alias("source"), cluster.alias("cluster")
+    )
