@@ -160,12 +160,12 @@ def measured(docs: DataFrame, *keep: str) -> DataFrame:
 def measured_with_near_copies(docs: DataFrame) -> DataFrame:
     """Like ``measured``, with groups of near copies as clusters; texts without words count if equal.
 
-    Near copies depend on the text alone, so a hash stands for each document, and ids may be
-    missing or repeat. Should two texts share a hash, they are kept apart for no reason.
+    A hash of id and text stands for each document, so ids may be missing or repeat. Should two
+    documents share a hash, they are kept apart for no reason.
     """
     text = F.coalesce("text", F.lit(""))
     hashed = measured(docs, "text").select(
-        F.xxhash64(text).alias("doc_id"),
+        F.xxhash64("doc_id", text).alias("doc_id"),
         "text",
         F.col("doc_id").alias("_id"),
         F.col("length").alias("_length"),
