@@ -13,15 +13,13 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pyspark.sql.utils import AnalysisException
-
 from marketlens import schemas
 from marketlens.operators import analytics, components, history, listings, marts, outcomes, quality, sketches, star
 from marketlens.operators.staging import stage_listings
 from marketlens.plans import star_jobs
 from marketlens.session import ensure_utc, run_folder, shared_root
 from marketlens.sources.sinks import publish_table, read_back, write_partitions
-from marketlens.sources.tables import Tables
+from marketlens.sources.tables import Tables, read_if_present
 
 
 def _tables(spark: SparkSession, root: str) -> Tables:
@@ -405,14 +403,9 @@ def upsert_listing_state(spark: SparkSession, new_raw: DataFrame, state_path: st
     """
     shared_root(spark)
     new_raw = new_raw.select(*schemas.RAW_COLUMNS)
-    try:
-        old = read_back(spark, state_path)
-        old.schema
-    except AnalysisException:
-        old = None
-    if old is None:
-        merged = listings.latest_listing_state(new_raw)
-    else:
+    merged = listings.latest_listing_state(new_raw)
+    old = read_if_present(spark, state_path, merged.withColumn(listings.BUCKET_COL, listings.key_bucket()).schema)
+    if old is not None:
         touched = new_raw.select(listings.key_bucket().alias(listings.BUCKET_COL)).distinct()
         old_touched = old.join(F.broadcast(touched), listings.BUCKET_COL, "left_semi")
         merged = listings.merge_state(old_touched.drop(listings.BUCKET_COL), new_raw)
