@@ -3,13 +3,14 @@
 A token's features are its shape (kind and length of its characters, or itself for
 punctuation and a few cue words) and the shapes up to two tokens away. Training
 maximises the likelihood of a small labelled table; decoding runs Viterbi over many
-sequences at once.
+sequences at once. Long sequences are decoded in blocks, so that memory is bounded for
+any text.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -21,6 +22,11 @@ CUES = (
     "server version isbn page order invoice year room token price"
 ).split()
 OFFSETS = (-2, -1, 0, 1, 2)
+#: Tokens of a long sequence that are decoded together, and how many more are seen on either side.
+BLOCK = 512
+MARGIN = 32
+#: Tokens decoded at once, with those that fill up shorter sequences.
+AT_ONCE = 50_000
 
 
 def _shape(token: str, glued: bool) -> str:
@@ -66,8 +72,8 @@ class Tagger:
         self.transition = np.zeros((tags, tags))
         self._fit(examples, steps)
 
-    def _shapes(self, tokens: Sequence[Tokens]) -> np.ndarray:
-        return _padded([[self.number.get(s, 1) for s in t.shapes] for t in tokens], 0)
+    def _shapes(self, shapes: Sequence[Sequence[str]]) -> np.ndarray:
+        return _padded([[self.number.get(s, 1) for s in row] for row in shapes], 0)
 
     def _scores(self, shapes: np.ndarray) -> tuple[np.ndarray, list[np.ndarray]]:
         around = np.pad(shapes, ((0, 0), (2, 2)))
@@ -75,7 +81,7 @@ class Tagger:
         return sum(w[x] for w, x in zip(self.emission, near, strict=True)), near
 
     def _fit(self, examples: Sequence[tuple[Tokens, Sequence[int]]], steps: int) -> None:
-        shapes = self._shapes([t for t, _ in examples])
+        shapes = self._shapes([t.shapes for t, _ in examples])
         gold = _padded([y for _, y in examples], 0)
         real = shapes > 0
         n, length = shapes.shape
@@ -107,26 +113,35 @@ class Tagger:
                 v += 0.01 * (slope**2 - v)
                 weights += 0.1 * (m / (1 - 0.9**step)) / (np.sqrt(v / (1 - 0.99**step)) + 1e-8)
 
-    def predict(self, tokens: Sequence[Tokens], at_once: int = 2000) -> list[np.ndarray]:
-        """The likeliest tags of every sequence; sequences of like length are decoded together."""
-        out: list[np.ndarray] = [np.empty(0, int)] * len(tokens)
-        order = sorted((i for i, t in enumerate(tokens) if t.spans), key=lambda i: len(tokens[i].spans))
-        for k in range(0, len(order), at_once):
-            chosen = order[k : k + at_once]
-            lengths = np.array([len(tokens[i].spans) for i in chosen])
-            scores, _ = self._scores(self._shapes([tokens[i] for i in chosen]))
-            best, back = scores[:, 0], np.zeros(scores.shape, np.int8)
-            last = np.where(lengths == 1, best.argmax(1), 0)
-            for t in range(1, scores.shape[1]):
-                reach = best[:, :, None] + self.transition
-                back[:, t] = reach.argmax(1)
-                best = reach.max(1) + scores[:, t]
-                last = np.where(lengths == t + 1, best.argmax(1), last)
-            tags = np.zeros(scores.shape[:2], int)
-            rows = np.arange(len(chosen))
-            for t in range(scores.shape[1] - 1, -1, -1):
-                tags[:, t] = np.where(t < lengths, last, 0)
-                last = np.where(t < lengths, back[rows, t, last], last)
-            for i, row, n in zip(chosen, tags, lengths, strict=True):
-                out[i] = row[:n]
+    def predict(self, tokens: Sequence[Tokens]) -> list[np.ndarray]:
+        """The likeliest tags of every sequence; those of a long one are decided block by block."""
+        out = [np.zeros(len(t.shapes), int) for t in tokens]
+        blocks = [(i, b) for i, t in enumerate(tokens) for b in range(0, len(t.shapes), BLOCK)]
+        seen = [tokens[i].shapes[max(0, b - MARGIN) : b + BLOCK + MARGIN] for i, b in blocks]
+        # Blocks of like length are decoded together.
+        order = sorted(range(len(blocks)), key=lambda k: -len(seen[k]))
+        while order:
+            count = max(1, AT_ONCE // len(seen[order[0]]))
+            chosen, order = order[:count], order[count:]
+            for k, tags in zip(chosen, self._decode([seen[k] for k in chosen]), strict=True):
+                i, b = blocks[k]
+                inner = tags[min(b, MARGIN) :][:BLOCK]
+                out[i][b : b + len(inner)] = inner
         return out
+
+    def _decode(self, shapes: Sequence[Sequence[str]]) -> Iterator[np.ndarray]:
+        lengths = np.array([len(row) for row in shapes])
+        scores, _ = self._scores(self._shapes(shapes))
+        best, back = scores[:, 0], np.zeros(scores.shape, np.int8)
+        last = np.where(lengths == 1, best.argmax(1), 0)
+        for t in range(1, scores.shape[1]):
+            reach = best[:, :, None] + self.transition
+            back[:, t] = reach.argmax(1)
+            best = reach.max(1) + scores[:, t]
+            last = np.where(lengths == t + 1, best.argmax(1), last)
+        tags = np.zeros(scores.shape[:2], int)
+        rows = np.arange(len(shapes))
+        for t in range(scores.shape[1] - 1, -1, -1):
+            tags[:, t] = np.where(t < lengths, last, 0)
+            last = np.where(t < lengths, back[rows, t, last], last)
+        return (row[:n] for row, n in zip(tags, lengths, strict=True))
