@@ -31,8 +31,8 @@ from pyspark.sql import DataFrame
 from marketlens.llm.tokens import distinct_pieces, spread, utf8
 
 SPACE = "▁"
-#: Words whose suffixes are sorted together; more would take memory without finding more.
-AT_ONCE = 10_000
+#: Characters of the words whose suffixes are sorted together; more would take memory without finding more.
+AT_ONCE = 80_000
 #: Documents encoded together; more would take memory and save little.
 DOCUMENTS = 3000
 BYTE = re.compile(r"<0x([0-9A-F]{2})>")
@@ -203,9 +203,13 @@ def encode_words(words: Sequence[str], pairs: BytePairs) -> tuple[np.ndarray, np
     ascii_ids = np.array([pairs.byte_ids[x] for x in range(128)])
     single = (ids < BEGIN) & (ids >= BEGIN - 128)
     ids[single] = ascii_ids[BEGIN - 1 - ids[single]]
-    for i in np.flatnonzero(ids < 0)[::-1].tolist():
-        raw = [pairs.byte_ids[x] for x in chr(BEGIN - 1 - int(ids[i])).encode("utf-8", "replace")]
-        ids, word = np.concatenate([ids[:i], raw, ids[i + 1 :]]), np.insert(word, i, [word[i]] * (len(raw) - 1))
+    # Other characters outside the vocabulary become two bytes or more.
+    other = ids < 0
+    raw = [chr(BEGIN - 1 - x).encode("utf-8", "replace") for x in ids[other].tolist()]
+    sizes = np.ones(len(ids), np.int64)
+    sizes[other] = [len(r) for r in raw]
+    ids, word, other = (np.repeat(x, sizes) for x in (ids, word, other))
+    ids[other] = [pairs.byte_ids[x] for x in b"".join(raw)]
     return ids.astype(np.int32), np.bincount(word, minlength=len(words))
 
 
@@ -218,8 +222,10 @@ def encode(texts: pa.Array, pairs: BytePairs) -> tuple[np.ndarray, np.ndarray]:
     spaces[offsets[:-1][offsets[:-1] < len(data)]] = True
     codes, distinct = distinct_pieces(data, np.append(np.flatnonzero(spaces), len(data)))
     ids, lengths = [np.empty(0, np.int32)], [np.empty(0, np.int64)]
-    for i in range(0, len(distinct), AT_ONCE):
-        found, counts = encode_words([w.replace(" ", SPACE) for w in distinct[i : i + AT_ONCE]], pairs)
+    sizes = np.fromiter(map(len, distinct), np.int64, len(distinct))
+    parts = np.flatnonzero(np.diff(np.cumsum(sizes) // AT_ONCE, prepend=-1, append=-1)).tolist()
+    for a, b in zip(parts, parts[1:], strict=False):
+        found, counts = encode_words([w.replace(" ", SPACE) for w in distinct[a:b]], pairs)
         ids.append(found)
         lengths.append(counts)
     all_ids, lengths = np.concatenate(ids), np.concatenate(lengths)
