@@ -68,14 +68,13 @@ def cut_points(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
 
 
 class WordEncoder:
-    """Encodes batches of texts; the texts of special tokens are ordinary text."""
+    """Encodes batches of texts; the name of a special token in a text becomes that token, as in the library."""
 
     def __init__(self, path: str):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark runs a task per core
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
         self.vocabulary = self.tokenizer.get_vocab_size()
         (self.line_break,) = self.tokenizer.encode("\n", add_special_tokens=False).ids
 
