@@ -43,13 +43,15 @@ BANDS = 56
 #: a region has at most a few thousand points.
 REGION = 1_000_000
 POINT = 500
+#: Bits of the filter that keeps most other texts out of a shuffle: 8 MB, however many points there are.
+FILTER_BITS = 1 << 26
 #: Shingles of more points than this are counted by matrix products, others pair by pair.
 COMMON = 32
 
 _ORDERS = np.random.default_rng(5).integers(1, 1 << 63, (2, ROWS * BANDS), dtype=np.uint64) | np.uint64(1)
 
 POINTS_SCHEMA = "doc_id long, n_shingles long, set_a long, set_b long, keys array<long>"
-SETS_SCHEMA = "doc long, shingles array<long>"
+SETS_SCHEMA = "doc long, family long, large boolean, n_shingles long, shingles array<long>"
 
 
 def region_keys(shingles: np.ndarray) -> np.ndarray:
@@ -87,7 +89,8 @@ def _sets(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sets = [s.view(np.int64) for s in shingle_sets(batch.column("text"))]
         offsets = np.append(0, np.cumsum([len(s) for s in sets])).astype(np.int32)
         lists = pa.ListArray.from_arrays(offsets, np.concatenate([*sets, np.empty(0, np.int64)]))
-        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), lists], ["doc", "shingles"])
+        known = [batch.column(c) for c in ("doc_id", "family", "large", "n_shingles")]
+        yield pa.RecordBatch.from_arrays([*known, lists], ["doc", "family", "large", "n_shingles", "shingles"])
 
 
 class _Store:
@@ -150,18 +153,18 @@ def _join_region(rows: pd.DataFrame) -> pd.DataFrame:
         least = new
 
 
-def _rings(families: DataFrame, sets: DataFrame) -> DataFrame:
-    """Add each point's ring around the pivot of its family; small families have one ring."""
-    weight = F.sum(F.col("n_shingles") + POINT)
-    large = families.groupBy("family").agg(weight.alias("weight")).filter(F.col("weight") > REGION).select("family")
-    pivots = large.join(sets, F.col("family") == F.col("doc")).select("family", F.col("shingles").alias("of_pivot"))
-    points = families.join(sets, "doc").join(pivots, "family")
+def _weight() -> Column:
+    return F.sum(F.col("n_shingles") + POINT)
+
+
+def _rings(sets: DataFrame) -> DataFrame:
+    """``family``, ``doc``, ``n_shingles`` and the ``ring`` of each point around the pivot of its family."""
+    pivots = sets.filter("doc = family").select("family", F.col("shingles").alias("of_pivot"))
     common = F.size(F.array_intersect("shingles", "of_pivot"))
     # Whole numbers keep the borders exact: ring k holds distances from k to k + 1 fifths.
     union = F.size("shingles") + F.size("of_pivot") - common
     ring = F.floor(100 * (union - common) / ((100 - MIN_PERCENT) * union)).cast("int")
-    around = points.select("doc", ring.alias("ring"))
-    return families.join(around, "doc", "left").withColumn("ring", F.coalesce("ring", F.lit(0)))
+    return sets.join(pivots, "family").select("family", "doc", "n_shingles", ring.alias("ring"))
 
 
 def _regions(ringed: DataFrame) -> DataFrame:
@@ -170,7 +173,7 @@ def _regions(ringed: DataFrame) -> DataFrame:
     The points of a ring are dealt to parts of bounded size, and a region is a pair of parts
     from the same or neighbouring rings.
     """
-    parts = F.ceil(F.sum(F.col("n_shingles") + POINT) / REGION).cast("int")
+    parts = F.ceil(_weight() / REGION).cast("int")
     rings = ringed.groupBy("family", "ring").agg(parts.alias("parts"))
     all_rings = rings.groupBy("family").agg(F.collect_list(F.struct("ring", "parts")).alias("rings"))  # six at most
     placed = ringed.join(rings, ["family", "ring"]).join(all_rings, "family")
@@ -188,6 +191,20 @@ def _regions(ringed: DataFrame) -> DataFrame:
     )
 
 
+def _likely_in(texts: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The texts whose ``doc_id`` is in ``wanted``, and a few others.
+
+    Each wanted id sets one bit of a bitmap of fixed size, which every task gets. The fuller
+    it is, the more other texts pass; none that is wanted is lost.
+    """
+    bit = F.pmod(F.xxhash64("doc_id"), F.lit(FILTER_BITS)) + 1
+    bucket, place = F.bitmap_bucket_number(bit), F.bitmap_bit_position(bit)
+    bitmap = wanted.groupBy(bucket.alias("_bucket")).agg(F.bitmap_construct_agg(place).alias("_bits"))
+    byte = F.conv(F.hex(F.substring("_bits", (F.floor(place / 8) + 1).cast("int"), F.lit(1))), 16, 10).cast("int")
+    is_set = F.getbit(byte, (place % 8).cast("int")) == 1
+    return texts.join(F.broadcast(bitmap), (bucket == F.col("_bucket")) & is_set).select(texts.columns)
+
+
 def numbered(docs: DataFrame) -> DataFrame:
     """Store the documents with a unique number for every row, ``_row``, and read them back.
 
@@ -219,10 +236,19 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     ties = firsts.select("doc", least).union(firsts.select(F.explode("firsts"), least).distinct())
     families = min_label_components(ties, "doc", "least").withColumnRenamed("label", "family")
     families = store.keep(families.join(distinct.select("doc", "n_shingles"), "doc"))
-
-    wanted = families.select(F.col("doc").alias("doc_id"))
-    sets = store.keep(texts.join(wanted, "doc_id", "left_semi").mapInArrow(_sets, SETS_SCHEMA))
-    regions = _regions(store.keep(_rings(families, sets))).join(sets, "doc")
+    large = families.groupBy("family").agg((_weight() > REGION).alias("large")).filter("large")
+    families = families.join(store.keep(large), "family", "left").withColumn("large", F.coalesce("large", F.lit(False)))
+    families = store.keep(families.withColumnRenamed("doc", "doc_id"))
+
+    # Sets know their family, so that those of a small one move once, to where it is joined.
+    members = _likely_in(texts, families.select("doc_id")).join(families, "doc_id")
+    sets = store.keep(members.select("doc_id", "text", "family", "large", "n_shingles").mapInArrow(_sets, SETS_SCHEMA))
+    dealt_out = sets.filter("large").select("doc", "shingles")
+    regions = _regions(store.keep(_rings(sets.filter("large")))).join(dealt_out, "doc")
+    whole = F.lit(None).cast(regions.schema["a"].dataType)
+    regions = regions.select("family", "a", "b", "doc", "shingles").unionByName(
+        sets.filter("not large").select("family", whole.alias("a"), whole.alias("b"), "doc", "shingles")
+    )
     roots = store.keep(regions.groupBy("family", "a", "b").applyInPandas(_join_region, "doc long, root long"))
     groups = min_label_components(roots, "doc", "root")
     grouped = distinct.join(groups, "doc", "left").select(*same_set, F.coalesce("label", "doc").alias("_group"))
