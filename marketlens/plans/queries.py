@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens import schemas
-from marketlens.operators import analytics, components, history, listings, marts, outcomes, quality, sketches, star
+from marketlens.operators import analytics, components, history, listings, marts, outcomes, price_history, quality, sketches, star
 from marketlens.operators.staging import stage_listings
 from marketlens.plans import star_jobs
 from marketlens.session import ensure_utc, run_folder, shared_root
@@ -460,3 +460,22 @@ def feature_conversion_effect(spark: SparkSession, root: str) -> DataFrame:
 def inventory_turnover(spark: SparkSession, root: str) -> DataFrame:
     """Per category and month: stock at start and end, listings that came, sold and ended unsold."""
     return outcomes.inventory_turnover(fact_listing_outcome(spark, root))
+
+
+def listing_price_history(spark: SparkSession, root: str) -> DataFrame:
+    """Every price a listing had: from when, until when, and how it changed."""
+    t = _tables(spark, root)
+    return price_history.listing_price_history(t.listing_raw(), t.listing_sightings())
+
+
+def sales_revenue(spark: SparkSession, root: str) -> DataFrame:
+    """Per month, category and currency: revenue at the price of each sale, against the first price."""
+    raw = _tables(spark, root).listing_raw()
+    return price_history.sales_revenue(fact_listing_outcome(spark, root), listing_price_history(spark, root), raw)
+
+
+def quarantine_failing_listings(spark: SparkSession, root: str) -> DataFrame:
+    """Set unsound and repeated raw rows aside, rebuild star schema and marts from the rest; returns the refused rows."""
+    out = run_folder(spark, "sound_listings")
+    star_jobs.rebuild_sound(spark, _tables(spark, root).listing_raw(), out)
+    return read_back(spark, os.path.join(out, star_jobs.QUARANTINE))

@@ -778,10 +778,72 @@ stock AS (
 SELECT *, sold_listings / nullif((opening_stock + closing_stock) / 2, 0) AS turnover FROM stock"""
 
 
+# Price versions: the last price of each day, and a new version wherever it differs from the day before it.
+PRICE_VERSIONS_CTE = """
+daily AS (
+  SELECT item_id, CAST(load_timestamp AT TIME ZONE 'UTC' AS DATE) AS day,
+    arg_max(price_value, (load_timestamp, price_value)) AS price_value
+  FROM (SELECT item_id, load_timestamp, price_value FROM listing_raw
+        UNION ALL SELECT item_id, load_timestamp, price_value FROM listing_sightings)
+  WHERE price_value IS NOT NULL AND load_timestamp IS NOT NULL
+  GROUP BY ALL
+),
+flagged AS (
+  SELECT *, CAST(price_value IS DISTINCT FROM lag(price_value) OVER (PARTITION BY item_id ORDER BY day) AS INTEGER) AS fresh
+  FROM daily
+),
+version_rows AS (SELECT *, sum(fresh) OVER (PARTITION BY item_id ORDER BY day) AS version FROM flagged),
+versions AS (
+  SELECT item_id, version, min(day) AS valid_from, any_value(price_value) AS price_value,
+    count(*) AS days_seen, max(day) AS last_seen
+  FROM version_rows GROUP BY item_id, version
+)"""
+
+LISTING_PRICE_HISTORY = _with(PRICE_VERSIONS_CTE) + """
+SELECT item_id, valid_from, lead(valid_from) OVER w AS valid_to, price_value, days_seen, last_seen,
+  CASE WHEN lag(price_value) OVER w > 0 THEN price_value / lag(price_value) OVER w - 1 END AS price_change
+FROM versions WINDOW w AS (PARTITION BY item_id ORDER BY version)"""
+
+SALES_REVENUE = f"""
+WITH outcome AS ({FACT_LISTING_OUTCOME}),
+{PRICE_VERSIONS_CTE},
+sale AS (
+  SELECT o.*,
+    (SELECT max(price_currency) FROM listing_raw r WHERE r.item_id = o.item_id) AS price_currency,
+    (SELECT arg_max(v.price_value, v.valid_from) FROM versions v
+      WHERE v.item_id = o.item_id AND v.valid_from <= CAST(o.ended_at AT TIME ZONE 'UTC' AS DATE)) AS price,
+    (SELECT arg_min(v.price_value, v.valid_from) FROM versions v WHERE v.item_id = o.item_id) AS first_price
+  FROM outcome o WHERE sold
+)
+SELECT CAST(date_trunc('month', ended_at AT TIME ZONE 'UTC') AS DATE) AS month, category_id, price_currency,
+  count(*) AS sold_listings, CAST(sum(units_sold) AS BIGINT) AS units_sold,
+  count(*) FILTER (WHERE NOT coalesce(price > 0, false)) AS unpriced_listings,
+  sum(units_sold * price) FILTER (WHERE price > 0) AS revenue,
+  sum(units_sold * first_price) FILTER (WHERE price > 0) AS first_price_revenue
+FROM sale GROUP BY ALL"""
+
+QUARANTINE_FAILING_LISTINGS = """
+WITH judged AS (
+  SELECT *, CASE WHEN price_value IS NULL THEN 'missing_price' WHEN price_value < 0 THEN 'negative_price'
+    WHEN price_currency NOT IN ('USD', 'EUR', 'GBP', 'JPY') THEN 'foreign_currency' END AS fault
+  FROM listing_raw
+),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY item_id, fault IS NULL
+    ORDER BY load_timestamp DESC NULLS LAST, price_value DESC NULLS LAST, title DESC NULLS LAST) AS place
+  FROM judged
+)
+SELECT item_id, load_timestamp, price_value, coalesce(fault, 'repeated') AS reason
+FROM ranked WHERE fault IS NOT NULL OR place > 1"""
+
+
 def all_queries() -> dict[str, str]:
     """Query name -> DuckDB SQL."""
     return {
         "fact_listing_outcome": FACT_LISTING_OUTCOME,
+        "listing_price_history": LISTING_PRICE_HISTORY,
+        "sales_revenue": SALES_REVENUE,
+        "quarantine_failing_listings": QUARANTINE_FAILING_LISTINGS,
         "time_to_sale_curve": TIME_TO_SALE_CURVE,
         "quality_conversion_trend": QUALITY_CONVERSION_TREND,
         "feature_conversion_effect": FEATURE_CONVERSION_EFFECT,

@@ -14,7 +14,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlens.operators import history, marts, star
+from marketlens.operators import history, marts, soundness, star
 from marketlens.operators.staging import stage_listings
 from marketlens.sources.sinks import name_table, name_view, publish_table, publish_view, read_back
 
@@ -23,6 +23,9 @@ STAGING_VIEW = "stg_listings"
 STAGED = "staged"
 #: The seller history that a rebuild stores when none is given.
 SELLER_HISTORY = "snap_seller"
+#: Raw rows that a rebuild from sound listings refused, and those it kept.
+QUARANTINE = "refused_listings"
+SOUND = "sound_listings"
 
 STAR_TABLES = [
     "fact_item_listing",
@@ -118,6 +121,20 @@ def rebuild_all(spark: SparkSession, raw: DataFrame, out_root: str) -> dict[str,
     return read_tables(spark, out_root, [STAGED, SELLER_HISTORY, *STAR_TABLES, *MART_TABLES])
 
 
+def rebuild_sound(spark: SparkSession, raw: DataFrame, out_root: str) -> dict[str, DataFrame]:
+    """Rebuild everything from sound, unique listings; refused rows go to a quarantine table.
+
+    The raw rows are stored with a number each, which tells exact copies apart and stays the
+    same when a task runs again. The raw table itself is only read.
+    """
+    numbered = os.path.join(out_root, "numbered")
+    publish_table(raw.withColumn(soundness.ROW, F.monotonically_increasing_id()), numbered)
+    kept, refused = soundness.split_sound(read_back(spark, numbered))
+    publish_table(refused, os.path.join(out_root, QUARANTINE))
+    publish_table(kept, os.path.join(out_root, SOUND))
+    return rebuild_all(spark, read_back(spark, os.path.join(out_root, SOUND)), out_root)
+
+
 def publish_layers(spark: SparkSession, raw: DataFrame, out_root: str) -> DataFrame:
     """Rebuild every layer in a new folder and give each relation its name, ``layer.table``.
 

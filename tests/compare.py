@@ -10,7 +10,7 @@ import duckdb
 import numpy as np
 import pandas as pd
 
-TABLES = ("listing_raw", "search_pages", "seller_snapshot", "listing_outcomes")
+TABLES = ("listing_raw", "search_pages", "seller_snapshot", "listing_outcomes", "listing_sightings")
 
 
 def duck(root: str) -> duckdb.DuckDBPyConnection:

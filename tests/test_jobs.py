@@ -55,3 +55,17 @@ def test_rebuilds_match_lazy_frames_and_are_idempotent(spark, data_dir, scratch)
     assert rows(perf) == rows(lazy_marts["mart_item_performance"])
     index = star_jobs.read_tables(spark, mart_root, ["mart_condition_price_index"])["mart_condition_price_index"]
     assert index.count() == lazy_marts["mart_condition_price_index"].count()
+
+
+def test_tables_are_rebuilt_from_sound_unique_listings(spark, data_dir, scratch):
+    raw = Tables(spark, os.path.join(data_dir, "odd")).listing_raw()
+    tables = star_jobs.rebuild_sound(spark, raw, scratch)
+    stored = star_jobs.read_tables(spark, scratch, [star_jobs.SOUND, star_jobs.QUARANTINE])
+    kept, refused = stored[star_jobs.SOUND], stored[star_jobs.QUARANTINE]
+    narrow = ["item_id", "load_timestamp", "price_value"]
+    assert kept.columns == raw.columns and not refused.isEmpty()
+    assert rows(kept.select(narrow).union(refused.select(narrow))) == rows(raw.select(narrow))
+    assert kept.filter("price_value is null or price_value < 0 or price_currency not in ('USD', 'EUR', 'GBP', 'JPY')").isEmpty()
+    for name in ("fact_item_listing", "mart_item_performance"):
+        assert 0 < tables[name].count() == tables[name].select("item_listing_sk").distinct().count() == kept.count()
+    assert star_jobs.rebuild_sound(spark, raw.limit(0), f"{scratch}/none")["fact_item_listing"].isEmpty()
