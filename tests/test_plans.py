@@ -24,6 +24,7 @@ LAZY = [
         "rebuild_star_schema",
         "rebuild_marts",
         "publish_layers",
+        "quarantine_failing_listings",
         "latest_listing_state",
         "upsert_listing_state",
         "shared_image_listing_groups",
