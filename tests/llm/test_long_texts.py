@@ -11,7 +11,7 @@ import pytest
 from marketlens.llm import jaccard_join, personal_data, pieces, sequence_tagger, tokens
 
 
-def test_numbers_without_end_are_searched(monkeypatch):
+def test_numbers_without_end_are_searched():
     text = "3,14 " * 200_000 + "call (974) 555-3436 now"
     found = personal_data.find_spans([text, *["in 2024"] * 2000, "tel 974-555-3436"])
     assert text[found[0][-1]["start"] : found[0][-1]["end"]] == "(974) 555-3436"
