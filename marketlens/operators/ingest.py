@@ -195,6 +195,11 @@ def accepted_rows(classified: DataFrame) -> DataFrame:
     return classified.filter(F.col("_refused").isNull()).select(*schemas.RAW_COLUMNS)
 
 
+def late_rows(classified: DataFrame) -> DataFrame:
+    """Rows refused for their age alone and naming a listing, in the raw table's columns."""
+    return classified.filter((F.col("_refused") == NOT_NEWER) & F.col("item_id").isNotNull()).select(*schemas.RAW_COLUMNS)
+
+
 def refused_rows(classified: DataFrame) -> DataFrame:
     """Quarantine rows: page, landed date, item, creation text and the reason."""
     return classified.filter(F.col("_refused").isNotNull()).select(

@@ -19,10 +19,12 @@ from marketlens import schemas
 from marketlens.operators import ingest
 from marketlens.operators.erasure import ERASED_SCHEMA, erase_from_rows, erased_path
 from marketlens.session import ensure_utc, run_folder, shared_root
-from marketlens.sources.sinks import append_raw, read_back, replace_partitions, write_partitions
+from marketlens.sources.sinks import append_raw, publish_table, read_back, replace_partitions, write_partitions
 from marketlens.sources.tables import Tables, read_if_present
 
 DEFAULT_REPLAY_DATE = "2025-05-15"
+#: The batch of listings that were refused for their age alone and taken in afterwards.
+RECOVERED = "recovered"
 #: Declared, so that a run that refuses nothing reads back as an empty table.
 QUARANTINE_SCHEMA = "page_path string, item_id string, creation_text string, reason string, landed_date date"
 
@@ -125,6 +127,39 @@ def appended_rows(spark: SparkSession, target: str, batches: DataFrame) -> DataF
     )
 
 
+def recover_late(spark: SparkSession, pages: DataFrame, raw: DataFrame, target: str) -> None:
+    """Append the listings of ``pages`` that were lost only because newer ones had landed before.
+
+    These are the listings refused as not newer whose item id is neither in ``raw``, the table
+    before any landed page, nor among the rows appended at ``target``. A listing without an item
+    id can't be told from one already held, so it stays refused; repeats are kept. Only landed
+    dates that were ingested count.
+
+    The rows form the batch ``recovered``, which each run replaces: nothing doubles, and a
+    listing that an ingest has accepted since then leaves it. They are no newer than what is
+    held already and no run is recorded for them, so later ingests decide as before. ``pages``
+    must hold all pages to recover from.
+    """
+    work = run_folder(spark, "recover")
+    runs = read_if_present(spark, _runs_path(target), RUNS_SCHEMA)
+    if runs is None:
+        return
+    flat = ingest.landed_rows(pages)
+    erased = read_if_present(spark, erased_path(target), ERASED_SCHEMA)
+    if erased is not None:
+        flat = erase_from_rows(flat, erased)
+    # Stored, so that its size is known when the raw table is searched for it: a small one is
+    # broadcast, and then the raw table isn't shuffled.
+    late_path = os.path.join(work, "late")
+    publish_table(ingest.late_rows(ingest.classify_landed(flat, runs)), late_path)
+    late = read_back(spark, late_path, schemas.RAW)
+    regular = appended_so_far(spark, target).filter(F.col("batch_id") != RECOVERED)
+    ids = raw.select("item_id").unionByName(regular.select("item_id"))
+    held = ids.join(late.select("item_id").distinct(), "item_id", "left_semi").distinct().checkpoint()
+    lost = late.join(held, "item_id", "left_anti").withColumn("batch_id", F.lit(RECOVERED))
+    append_raw(lost.select(*schemas.RAW_COLUMNS), target, [RECOVERED])
+
+
 # Named queries --------------------------------------------------------------------
 
 
@@ -187,3 +222,12 @@ def replay_batch(spark: SparkSession, root: str, date: str = DEFAULT_REPLAY_DATE
     for _ in range(2):
         ingest_pages(spark, day_pages, t.listing_raw(), target, dates=[date])
     return appended_so_far(spark, target).filter(F.col("batch_id") == F.lit(date))
+
+
+def recover_late_listings(spark: SparkSession, root: str) -> DataFrame:
+    """Ingest everything, then take in the listings lost only for landing late; returns those."""
+    t = _tables(spark, root)
+    target = os.path.join(run_folder(spark, "ingest"), "listing_raw")
+    ingest_pages(spark, t.search_pages(), t.listing_raw(), target)
+    recover_late(spark, t.search_pages(), t.listing_raw(), target)
+    return appended_so_far(spark, target).filter(F.col("batch_id") == RECOVERED)

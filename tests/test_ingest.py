@@ -265,3 +265,36 @@ def test_ship_to_locations_keep_their_order(spark):
         assert option == (kind if text is None else kind | {"shipToLocations": text})
     assert found[-1] is None
     assert '{"regionIncluded":[{"regionName":"X","id":"2"}],"all":1.5' in rows[0][0]
+
+
+@pytest.mark.parametrize("name", ["sf0.01", "odd"])
+def test_lost_listings_are_recovered_once(spark, data_dir, scratch, name):
+    t = Tables(spark, os.path.join(data_dir, name))
+    pages, raw, target = t.search_pages(), t.listing_raw(), f"{scratch}/raw"
+    ingest_jobs.recover_late(spark, pages, raw, target)
+    assert not os.path.exists(target)
+    ingest_jobs.ingest_pages(spark, pages, raw, target)
+    before = scan_raw(spark, target).collect()
+    held = {r[0] for r in raw.select("item_id").collect()} | {r["item_id"] for r in before}
+    flat = ingest.flatten_listings(pages).select(*schemas.RAW_COLUMNS).collect()
+    # Dated listings that were appended nowhere were refused as not newer.
+    lost = Counter(r for r in flat if r["item_id"] is not None and r["item_creation_date"] is not None and r["item_id"] not in held)
+    lost = Counter({tuple(r)[:-1]: n for r, n in lost.items()})
+    assert lost
+
+    def split():
+        rows = scan_raw(spark, target).collect()
+        return [r for r in rows if r["batch_id"] != "recovered"], Counter(tuple(r)[:-1] for r in rows if r["batch_id"] == "recovered")
+
+    last = max(r["batch_id"] for r in before)
+    day_pages = pages.filter(F.date_format("landed_at", "yyyy-MM-dd") == last)
+    for step in ("first run", "second run", "after a replay"):
+        if step == "after a replay":
+            ingest_jobs.ingest_pages(spark, day_pages, raw, target)
+        else:
+            ingest_jobs.recover_late(spark, pages, raw, target)
+        others, recovered = split()
+        assert recovered == lost, step
+        assert Counter(map(tuple, others)) == Counter(map(tuple, before)), step
+    newest = max(r["item_creation_date"] for r in before)
+    assert scan_raw(spark, target).agg(F.max("item_creation_date")).first()[0] == newest
