@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens import schemas
-from marketlens.operators import analytics, components, history, listings, marts, outcomes, price_history, quality, sketches, star
+from marketlens.operators import analytics, components, history, listings, marts, offers, outcomes, price_history, quality, sketches, star
 from marketlens.operators.staging import stage_listings
 from marketlens.plans import star_jobs
 from marketlens.session import ensure_utc, run_folder, shared_root
@@ -427,6 +427,11 @@ def shared_image_listing_groups(spark: SparkSession, root: str) -> DataFrame:
     return components.shared_image_listing_groups(_stg(spark, root))
 
 
+def same_product_offers(spark: SparkSession, root: str) -> DataFrame:
+    """Offers of the same product by different sellers, each priced against the others'."""
+    return offers.same_product_offers(_stg(spark, root))
+
+
 def listing_lifetime(spark: SparkSession, root: str) -> DataFrame:
     """Per category: how many days listings stay visible, as a proxy for turnover."""
     t = _tables(spark, root)

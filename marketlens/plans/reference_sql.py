@@ -837,11 +837,39 @@ SELECT item_id, load_timestamp, price_value, coalesce(fault, 'repeated') AS reas
 FROM ranked WHERE fault IS NOT NULL OR place > 1"""
 
 
+SAME_PRODUCT_OFFERS = _with(STAGED_CTE).rstrip() + r""",
+latest AS (
+  SELECT *, row_number() OVER (PARTITION BY item_id ORDER BY load_timestamp DESC NULLS LAST, price_value DESC NULLS LAST,
+    title DESC NULLS LAST, price_currency DESC NULLS LAST, condition_id DESC NULLS LAST, category_id DESC NULLS LAST) AS place
+  FROM stg
+),
+words AS (
+  SELECT item_id, seller_username, condition_id, category_id, price_value, upper(trim(price_currency)) AS price_currency,
+    string_split(trim(regexp_replace(lower(title), '[ \t\r\n]+', ' ', 'g')), ' ') AS w
+  FROM latest WHERE place = 1 AND price_value > 0 AND seller_username IS NOT NULL AND price_currency IS NOT NULL
+),
+placed AS (
+  SELECT *, list_position(list_transform(w[1:6], lambda x: regexp_full_match(x, '[a-z]+-?[0-9][a-z0-9-]*')), true) AS model FROM words
+),
+offer AS (SELECT *, replace(array_to_string(w[1:model], ' '), '-', '') AS product FROM placed WHERE model > 0),
+market AS (SELECT *, price_value / median(price_value) OVER (PARTITION BY category_id, price_currency) AS level FROM offer),
+leveled AS (SELECT *, level / median(level) OVER (PARTITION BY condition_id) AS price_level FROM market),
+compared AS (
+  SELECT a.product, a.item_id, a.seller_username, a.condition_id, a.price_value, a.price_currency,
+    count(*) AS offers, count(DISTINCT b.seller_username) AS sellers, a.price_level,
+    exp(avg(ln(b.price_level)) FILTER (b.seller_username <> a.seller_username)) AS others
+  FROM leveled a JOIN leveled b USING (product) GROUP BY ALL
+)
+SELECT * EXCLUDE (others), price_level / others AS price_ratio, price_level / others < 0.75 AS underpriced
+FROM compared WHERE sellers > 1"""
+
+
 def all_queries() -> dict[str, str]:
     """Query name -> DuckDB SQL."""
     return {
         "fact_listing_outcome": FACT_LISTING_OUTCOME,
         "listing_price_history": LISTING_PRICE_HISTORY,
+        "same_product_offers": SAME_PRODUCT_OFFERS,
         "sales_revenue": SALES_REVENUE,
         "quarantine_failing_listings": QUARANTINE_FAILING_LISTINGS,
         "time_to_sale_curve": TIME_TO_SALE_CURVE,
