@@ -97,3 +97,17 @@ def test_components_with_a_stock_photo_on_thousands_of_listings(spark):
     expected = {item: gid for item, (gid, _) in union_find_groups(edges).items()}
     assert got == expected
     assert len({got[f"i{n:05d}"] for n in range(3000)} | {got[f"j{n:05d}"] for n in range(500)}) == 1
+
+
+def test_components_are_found_without_sending_the_graph_through_the_driver(spark):
+    # A chain of 2,000 made-up listings in mixed order: any broadcast of ids or URLs would fail here.
+    items = [f"i{n * 7919 % 2000:04d}" for n in range(2000)]
+    edges = [(item, f"u{n + k}") for n, item in enumerate(items) for k in (0, 1)]
+    df = spark.createDataFrame(edges, "item string, url string")
+    limit = "spark.sql.maxBroadcastTableSize"
+    spark.conf.set(limit, "1k")
+    try:
+        got = {r["item"]: r["label"] for r in components.min_label_components(df, "item", "url").collect()}
+    finally:
+        spark.conf.unset(limit)
+    assert got == {item: "i0000" for item in items}
