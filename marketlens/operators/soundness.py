@@ -25,8 +25,8 @@ def row_fault() -> Column:
     )
 
 
-def split_sound(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The rows to keep, and the refused ones with their reason.
+def refused_rows(rows: DataFrame) -> DataFrame:
+    """The rows to refuse, with their number and the reason; all others are to be kept.
 
     ``rows`` are raw rows with a stored number of their own in ``_row``. The kept row of a listing
     has the greatest load time, then price, then title.
@@ -35,7 +35,4 @@ def split_sound(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
     latest = F.max(F.struct("load_timestamp", "price_value", "title", ROW))[ROW].alias(ROW)
     chosen = judged.filter("reason is null").groupBy("item_id").agg(latest).select(ROW)
     refused = judged.select(ROW, *REFUSED_COLUMNS).join(chosen, ROW, "left_anti")
-    return (
-        rows.join(chosen, ROW, "left_semi").drop(ROW),
-        refused.withColumn("reason", F.coalesce("reason", F.lit("repeated"))).select(*REFUSED_COLUMNS),
-    )
+    return refused.withColumn("reason", F.coalesce("reason", F.lit("repeated")))

@@ -7,8 +7,11 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
+from marketlens.functions.keys import surrogate_key
+from marketlens.operators import star
 from marketlens.operators.staging import stage_listings
 from marketlens.plans import star_jobs
+from marketlens.sources.sinks import publish_table
 from marketlens.sources.tables import Tables
 
 
@@ -69,3 +72,17 @@ def test_tables_are_rebuilt_from_sound_unique_listings(spark, data_dir, scratch)
     for name in ("fact_item_listing", "mart_item_performance"):
         assert 0 < tables[name].count() == tables[name].select("item_listing_sk").distinct().count() == kept.count()
     assert star_jobs.rebuild_sound(spark, raw.limit(0), f"{scratch}/none")["fact_item_listing"].isEmpty()
+
+
+def test_stored_keys_take_little_more_room_than_their_bits(spark, scratch):
+    publish_table(spark.range(40000).repartition(1).select(surrogate_key("id").alias("sk")), f"{scratch}/keys")
+    stored = sum(os.path.getsize(f"{scratch}/keys/{f}") for f in os.listdir(f"{scratch}/keys") if f.endswith(".parquet"))
+    assert 16 * 40000 < stored < 20 * 40000
+
+
+def test_images_of_a_listing_are_stored_side_by_side(spark):
+    images = "array(named_struct('imageUrl', concat('u', id)), named_struct('imageUrl', concat('w', id)), null)"
+    stg = spark.range(3000).selectExpr("cast(id % 1000 as string) item_id", f"{images} thumbnail_images", f"{images} additional_images")
+    keys = [r[0] for r in star.bridge_item_image(stg).collect()]
+    changes = sum(a != b for a, b in zip(keys, keys[1:]))
+    assert len(keys) == 1000 * (3 * 2 * 2 + 2) and changes == 999
