@@ -1,10 +1,9 @@
 """Data-quality checks. A check returns its violating rows; an empty result passes.
 
 ``quality_report`` evaluates every declared check of the pipeline into one table of
-failure counts. Not-null checks of one table share a single aggregate pass; unique
-checks are a group-by with partial aggregation; relationship checks are anti-joins
-against the parent's distinct keys, whose join strategy adaptive execution picks
-from measured sizes.
+failure counts. Not-null checks of one table share a single aggregate pass. Unique and
+relationship checks share the counted keys of each column; relationship checks join those of
+child and parent, with a strategy that adaptive execution picks from measured sizes.
 """
 
 from __future__ import annotations
@@ -150,6 +149,15 @@ def _row(check: Check, failures: Column) -> list[Column]:
     ]
 
 
+def _key_counts(df: DataFrame, col: str) -> DataFrame:
+    """How many rows have each non-NULL value of ``col``.
+
+    Checks of one report that need the keys of the same column all ask for them in this form, so
+    Spark shuffles them once.
+    """
+    return df.filter(F.col(col).isNotNull()).groupBy(F.col(col).alias("_key")).agg(F.count(F.lit(1)).alias("_rows"))
+
+
 def quality_report(tables: dict[str, DataFrame], checks: list[Check] | None = None) -> DataFrame:
     """Evaluate checks over named tables into (table, column, check, failures).
 
@@ -168,14 +176,13 @@ def quality_report(tables: dict[str, DataFrame], checks: list[Check] | None = No
         elif ch.kind == "mart_item_performance_price_consistency":
             row_level.setdefault(ch.table, []).append((ch, F.count_if(F.col(ch.columns[0]) < 0)))
         elif ch.kind == "unique":
-            dup = check_unique(df.select(ch.columns[0]), ch.columns[0])
-            parts.append(dup.agg(F.count(F.lit(1)).alias("_n")).select(*_row(ch, F.col("_n"))))
+            repeated = _key_counts(df, ch.columns[0]).filter("_rows > 1")
+            parts.append(repeated.agg(F.count(F.lit(1)).alias("_n")).select(*_row(ch, F.col("_n"))))
         elif ch.kind in ("relationships", "missing_category_in_fact"):
             parent_table, field = ch.parent
-            orphans = check_relationship(
-                df.select(ch.columns[0]), ch.columns[0], tables[parent_table], field
-            )
-            parts.append(orphans.agg(F.count(F.lit(1)).alias("_n")).select(*_row(ch, F.col("_n"))))
+            parents = _key_counts(tables[parent_table], field).withColumnRenamed("_rows", "_parents")
+            orphans = _key_counts(df, ch.columns[0]).join(parents, "_key", "left").filter("_parents is null")
+            parts.append(orphans.agg(F.coalesce(F.sum("_rows"), F.lit(0)).alias("_n")).select(*_row(ch, F.col("_n"))))
         else:
             raise ValueError(f"unknown check kind {ch.kind}")
     for table, items in row_level.items():

@@ -8,7 +8,7 @@ from collections import Counter
 from pyspark.sql import functions as F
 
 from marketlens.functions.keys import surrogate_key
-from marketlens.operators import star
+from marketlens.operators import quality, star
 from marketlens.operators.staging import stage_listings
 from marketlens.plans import star_jobs
 from marketlens.sources.sinks import publish_table
@@ -86,3 +86,13 @@ def test_images_of_a_listing_are_stored_side_by_side(spark):
     keys = [r[0] for r in star.bridge_item_image(stg).collect()]
     changes = sum(a != b for a, b in zip(keys, keys[1:]))
     assert len(keys) == 1000 * (3 * 2 * 2 + 2) and changes == 999
+
+
+def test_checks_of_one_column_shuffle_its_keys_once(spark, scratch):
+    spark.range(5000).selectExpr("if(id = 0, null, id % 5) k").write.parquet(f"{scratch}/child")
+    spark.range(4).selectExpr("nullif(id, 3) k").write.parquet(f"{scratch}/parent")
+    tables = star_jobs.read_tables(spark, scratch, ["child", "parent"])
+    orphans = quality.Check("child", ("k",), "relationships", ("parent", "k"))
+    report = quality.quality_report(tables, [orphans, quality.Check("child", ("k",), "unique"), quality.Check("parent", ("k",), "unique")])
+    assert [r["failures"] for r in report.collect()] == [2000, 5, 0]
+    assert report._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0].count("ReusedExchange") == 2
