@@ -47,9 +47,11 @@ def daily_refresh(
         max_files_per_trigger=max_files_per_trigger,
     )
     grown = current_raw(spark, raw_base, target)
-    stg = stage_listings(grown)
+    # The merge reads the observations several times; stored, they are taken from the raw table once.
+    seen_path = os.path.join(work, "seller_observations")
+    publish_table(history.seller_observations(stage_listings(grown)), seen_path)
     snapshot_path = os.path.join(work, "seller_snapshot")
-    publish_table(history.snapshot_sellers(seller_snapshot, stg), snapshot_path)
+    publish_table(history.scd2_apply(seller_snapshot, read_back(spark, seen_path)), snapshot_path)
     snapshot = read_back(spark, snapshot_path, schemas.SELLER_HISTORY)
     star_root = os.path.join(work, "star")
     star_jobs.rebuild_star_schema(spark, grown, star_root, seller_history=snapshot)
