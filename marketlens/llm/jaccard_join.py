@@ -27,7 +27,6 @@ from __future__ import annotations
 from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -48,38 +47,66 @@ FILTER_BITS = 1 << 26
 #: Shingles of more points than this are counted by matrix products, others pair by pair.
 COMMON = 32
 
-_ORDERS = np.random.default_rng(5).integers(1, 1 << 63, (2, ROWS * BANDS), dtype=np.uint64) | np.uint64(1)
+#: Shingles whose least hashes are found at a time, few enough for a core's cache.
+AT_ONCE = 1 << 14
+
+_ORDERS = np.random.default_rng(5).integers(1, 1 << 32, (2, ROWS * BANDS), dtype=np.uint32) | np.uint32(1)
+_SECOND_ID = np.uint64(0x5851F42D4C957F2D)
 
 POINTS_SCHEMA = "doc_id long, n_shingles long, set_a long, set_b long, keys array<long>"
 SETS_SCHEMA = "doc long, family long, large boolean, n_shingles long, shingles array<long>"
 
 
-def region_keys(shingles: np.ndarray) -> np.ndarray:
-    """The keys of a set's regions; sets of similarity s share one with chance s ** ROWS."""
-    least = np.full(ROWS * BANDS, np.iinfo(np.uint64).max, np.uint64)
-    for i in range(0, len(shingles), 512):
-        block = (shingles[i : i + 512, None] ^ _ORDERS[0]) * _ORDERS[1]
-        np.minimum(least, block.min(0), out=least)
-    bands = mix(least).reshape(BANDS, ROWS)
+def region_keys(shingles: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """The keys of each set's regions; sets of similarity s share one with chance s ** ROWS.
+
+    The sets, none of them empty, stand in a row and begin at ``starts``. Orders are made of
+    half of each hash: shingles that agree in it count as one here, which only adds shared keys.
+    """
+    half = shingles.astype(np.uint32)
+    order, least = np.empty_like(half), np.empty((ROWS * BANDS, len(starts)), np.uint32)
+    for mask, factor, row in zip(*_ORDERS, least, strict=True):
+        np.bitwise_xor(half, mask, out=order)
+        np.multiply(order, factor, out=order)
+        np.minimum.reduceat(order, starts, out=row)
+    bands = mix(least.T.astype(np.uint64)).reshape(len(starts), BANDS, ROWS)
     keys = np.arange(BANDS, dtype=np.uint64)
-    for column in bands.T:
-        keys = mix(keys * np.uint64(31) + column)
+    for i in range(ROWS):
+        keys = mix(keys * np.uint64(31) + bands[:, :, i])
     return keys.view(np.int64)
 
 
+def _in_groups(sets: Iterable[np.ndarray]) -> Iterator[list[np.ndarray]]:
+    """The sets in order, in groups of about ``AT_ONCE`` shingles."""
+    group, size = [], 0
+    for shingles in sets:
+        if group and size + len(shingles) > AT_ONCE:
+            yield group
+            group, size = [], 0
+        group.append(shingles)
+        size += len(shingles)
+    if group:
+        yield group
+
+
 def _points(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        sizes, ids, keys = [], [], []
-        for shingles in shingle_sets(batch.column("text")):
-            sizes.append(len(shingles))
-            ids.append((mix(shingles).sum(), mix(shingles ^ _ORDERS[0, 0]).sum()))
-            keys.append(region_keys(shingles) if len(shingles) else np.empty(0, np.int64))
-        offsets = np.append(0, np.cumsum([len(k) for k in keys])).astype(np.int32)
-        a, b = np.array(ids, np.uint64).reshape(-1, 2).T.copy().view(np.int64)
-        columns = [batch.column("doc_id"), sizes, a, b, pa.ListArray.from_arrays(offsets, np.concatenate([*keys, np.empty(0, np.int64)]))]
-        types = [pa.int64()] * 4 + [pa.list_(pa.int64())]
+        sizes, ids, keys = [np.empty(0, np.int64)], [np.empty((2, 0), np.uint64)], [np.empty(0, np.int64)]
+        for group in _in_groups(shingle_sets(batch.column("text"))):
+            size = np.array([len(s) for s in group])
+            found = np.zeros((2, len(group)), np.uint64)
+            if size.any():
+                shingles, starts = np.concatenate(group), (np.cumsum(size) - size)[size > 0]
+                found[0, size > 0] = np.add.reduceat(mix(shingles), starts)
+                found[1, size > 0] = np.add.reduceat(mix(shingles ^ _SECOND_ID), starts)
+                keys.append(region_keys(shingles, starts).ravel())
+            sizes.append(size)
+            ids.append(found)
+        n_shingles, (a, b) = np.concatenate(sizes), np.concatenate(ids, axis=1).view(np.int64)
+        offsets = np.append(0, np.cumsum(np.where(n_shingles > 0, BANDS, 0))).astype(np.int32)
+        lists = pa.ListArray.from_arrays(offsets, np.concatenate(keys))
         yield pa.RecordBatch.from_arrays(
-            [c if isinstance(c, pa.Array) else pa.array(c, t) for c, t in zip(columns, types, strict=True)],
+            [batch.column("doc_id"), pa.array(n_shingles), pa.array(a), pa.array(b), lists],
             ["doc_id", "n_shingles", "set_a", "set_b", "keys"],
         )
 
@@ -135,21 +162,24 @@ def common_counts(sets: Sequence[np.ndarray]) -> np.ndarray:
     return counts
 
 
-def _join_region(rows: pd.DataFrame) -> pd.DataFrame:
+def _join_region(rows: pa.Table) -> pa.Table:
     """For each point of a region, the least point that links within the region lead to."""
-    rows = rows.sort_values("doc", ignore_index=True)
-    sizes = rows.shingles.map(len).to_numpy()
-    common = common_counts(rows.shingles.tolist())
-    linked = np.eye(len(rows), dtype=bool)
+    docs, lists = rows.column("doc").to_numpy(), rows.column("shingles").combine_chunks()
+    offsets, values = lists.offsets.to_numpy(), lists.values.to_numpy()
+    order = np.argsort(docs, kind="stable")
+    docs = docs[order]
+    sets = [values[offsets[i] : offsets[i + 1]] for i in order.tolist()]
+    sizes, common = np.array([len(s) for s in sets]), common_counts(sets)
+    linked = np.eye(len(docs), dtype=bool)
     for i, row in enumerate(common):  # row by row, so that no second matrix of numbers is made
         linked[i] |= 100 * row >= MIN_PERCENT * (sizes[i] + sizes - row)
-    least = np.arange(len(rows))
+    least = np.arange(len(docs))
     while True:
         # The least label among the neighbours, then among those of that neighbour.
         new = np.array([least[row].min() for row in linked])
         new = new[new]
         if (new == least).all():
-            return pd.DataFrame({"doc": rows.doc, "root": rows.doc.to_numpy()[least]})
+            return pa.table({"doc": docs, "root": docs[least]})
         least = new
 
 
@@ -249,7 +279,7 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     regions = regions.select("family", "a", "b", "doc", "shingles").unionByName(
         sets.filter("not large").select("family", whole.alias("a"), whole.alias("b"), "doc", "shingles")
     )
-    roots = store.keep(regions.groupBy("family", "a", "b").applyInPandas(_join_region, "doc long, root long"))
+    roots = store.keep(regions.groupBy("family", "a", "b").applyInArrow(_join_region, "doc long, root long"))
     groups = min_label_components(roots, "doc", "root")
     grouped = distinct.join(groups, "doc", "left").select(*same_set, F.coalesce("label", "doc").alias("_group"))
     group = F.when(F.col("doc_id").isNotNull(), F.coalesce("_group", "doc_id"))

@@ -8,6 +8,7 @@ none.
 
 from __future__ import annotations
 
+import functools
 from collections.abc import Iterator
 
 import numpy as np
@@ -16,8 +17,8 @@ import pyarrow as pa
 from marketlens.llm.tokens import utf8
 
 WIDTH = 5
-#: Bytes of text hashed at a time; a longer text is hashed by itself.
-AT_ONCE = 1 << 21
+#: Bytes of text hashed at a time, few enough for a core's cache; a longer text is hashed by itself.
+AT_ONCE = 1 << 17
 
 _RANDOM = np.random.default_rng(20240229)
 _BYTES = _RANDOM.integers(1, 1 << 63, 256, dtype=np.uint64)
@@ -26,7 +27,7 @@ _SEPARATOR = np.zeros(256, bool)
 _SEPARATOR[[9, 10, 11, 12, 13, 32]] = True
 _BYTES[_SEPARATOR] = 0
 _PLACES = _RANDOM.integers(1, 1 << 63, WIDTH, dtype=np.uint64) | np.uint64(1)
-_STEP = np.uint64(0x9E3779B97F4A7C15)
+_STEP = 0x9E3779B97F4A7C15
 
 
 def mix(h: np.ndarray) -> np.ndarray:
@@ -36,6 +37,14 @@ def mix(h: np.ndarray) -> np.ndarray:
     return h ^ (h >> np.uint64(32))
 
 
+@functools.lru_cache(maxsize=1)
+def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
+    """The first ``n`` powers of the step, from the first on, and those of its inverse, from 1 on."""
+    up = np.cumprod(np.full(n, _STEP, np.uint64))
+    down = np.cumprod(np.append(np.uint64(1), np.full(n - 1, pow(_STEP, -1, 1 << 64), np.uint64)))
+    return up, down
+
+
 def _word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all words, and how many words come before each text."""
     inside = ~_SEPARATOR[data]
@@ -44,17 +53,20 @@ def _word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.
     starts = offsets[:-1][offsets[:-1] < offsets[1:]]
     first[starts] = inside[starts]  # a word never reaches into the next text
     begins = np.flatnonzero(first)
-    before = np.append(0, np.cumsum(first))[offsets]
+    before = np.searchsorted(begins, offsets)
     if not len(begins):
         return np.empty(0, np.uint64), before
-    place = np.arange(len(data), dtype=np.int64)
-    place -= np.repeat(begins, np.diff(begins, append=len(data)))[: len(data)] if begins[0] == 0 else np.concatenate(
-        [np.zeros(begins[0], np.int64), np.repeat(begins, np.diff(begins, append=len(data)))]
-    )
-    powers = np.cumprod(np.full(int(place[inside].max()) + 2, _STEP, np.uint64))
+    up, down = _powers(max(AT_ONCE, len(data)))
+    # Bytes are weighted by their place in the data; the inverse makes that the place in the word.
     hashed = _BYTES[data]
-    hashed *= powers[np.where(inside, place, 0)]
-    return mix(np.add.reduceat(hashed, begins)), before
+    hashed *= up[: len(data)]
+    return mix(np.add.reduceat(hashed, begins) * down[begins]), before
+
+
+def distinct(values: np.ndarray) -> np.ndarray:
+    """The sorted distinct values; for short arrays this is much faster than ``np.unique``."""
+    values = np.sort(values)
+    return values[np.append(True, values[1:] != values[:-1])] if len(values) else values
 
 
 def shingle_sets(texts: pa.Array) -> Iterator[np.ndarray]:
@@ -70,7 +82,7 @@ def shingle_sets(texts: pa.Array) -> Iterator[np.ndarray]:
         runs = mix(runs)
         for a, b in zip(before[:-1].tolist(), before[1:].tolist(), strict=True):
             if b - a >= WIDTH:
-                yield np.unique(runs[a : b - WIDTH + 1])
+                yield distinct(runs[a : b - WIDTH + 1])
             else:
                 few = words[a:b]
                 yield mix((few * _PLACES[: b - a]).sum(keepdims=True) + np.uint64(b - a)) if b > a else few

@@ -281,3 +281,18 @@ def test_texts_that_arrive_as_slices():
     from marketlens.llm.shingles import shingle_sets
 
     assert [len(s) for s in shingle_sets(texts)] == [0, 1, 0]
+
+
+def test_keys_of_many_shingle_sets_are_found_together():
+    rng = np.random.default_rng(3)
+    sets = [rng.integers(0, 1 << 63, n, dtype=np.uint64) for n in (1, 40, 900)]
+    shared = [rng.integers(0, 1 << 63, 80, dtype=np.uint64) for _ in range(400)]
+    for s in shared:  # pairs with 80 shingles in common out of 100
+        sets += [np.append(s, rng.integers(0, 1 << 63, 10, dtype=np.uint64)) for _ in range(2)]
+    keys = jaccard_join.region_keys(np.concatenate(sets), np.cumsum([0, *map(len, sets[:-1])]))
+    assert keys.shape == (len(sets), jaccard_join.BANDS)
+    for one, found in zip(sets[:5], keys, strict=False):
+        assert (jaccard_join.region_keys(one, np.array([0]))[0] == found).all()
+    same = (keys[3::2] == keys[4::2]).mean()
+    assert abs(same - 0.8**jaccard_join.ROWS) < 0.02
+    assert (keys[3::2] == keys[4::2]).any(axis=1).all()
