@@ -1,8 +1,9 @@
 """Fast encoding of many texts with a tokenizer file of the ``tokenizers`` library.
 
-Byte-level tokenizers never merge across the start of a white-space run, so a text can
-be cut there and the pieces encoded on their own. Most pieces repeat, so each distinct
-piece of a batch is encoded once and its ids are copied to where it occurs.
+Byte-level tokenizers never merge across the start of a white-space run, nor from a letter
+or digit to a punctuation mark, so a text can be cut there and the pieces encoded on their
+own. Most pieces repeat, so each distinct piece of a batch is encoded once and its ids are
+copied to where it occurs. Short pieces are kept with their ids for the next batches.
 """
 
 from __future__ import annotations
@@ -19,6 +20,13 @@ import pyarrow.compute as pc
 
 _SPACE = np.zeros(256, bool)
 _SPACE[[9, 10, 11, 12, 13, 32]] = True
+_ALPHANUMERIC = np.zeros(256, bool)
+_ALPHANUMERIC[[i for i in range(128) if chr(i).isalnum()]] = True
+#: Marks that end words. The apostrophe is none of them, as tokenizers join it to letters ("'s").
+MARKS = ",.;:!?"
+#: The most pieces that an encoder keeps with their ids, and the most bytes of each.
+KEPT = 1 << 19
+KEPT_BYTES = 24
 #: Pieces that keep their ids when line breaks stand between them, and how many go in one text.
 PLAIN = re.compile(r" ?\S+")
 AT_ONCE = 50
@@ -44,14 +52,21 @@ def number_distinct(groups: Iterable[Iterable[str]]) -> tuple[np.ndarray, list[s
     return np.fromiter(map(numbers.__getitem__, items), np.int64, len(items)), distinct
 
 
+def cut_at(data: np.ndarray, cuts: np.ndarray) -> pa.LargeStringArray:
+    """The pieces of UTF-8 bytes between each two cuts."""
+    return pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
+
+
 def distinct_pieces(data: np.ndarray, cuts: np.ndarray) -> tuple[np.ndarray, list[str]]:
     """The number of each piece between two cuts among the distinct ones, and these."""
-    pieces = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data)).dictionary_encode()
+    pieces = cut_at(data, cuts).dictionary_encode()
     return pieces.indices.to_numpy(), pieces.dictionary.to_pylist()
 
 
-def cut_points(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """Where the pieces of texts start in their UTF-8 bytes: at texts, and at runs of white space.
+def cut_points(data: np.ndarray, offsets: np.ndarray, marks: np.ndarray) -> np.ndarray:
+    """Where the pieces of texts start in their UTF-8 bytes: at texts, runs of white space, and marks behind words.
+
+    ``marks`` tells for each of the 256 bytes whether it is such a mark.
 
     Characters from the blocks that hold other white space are left joined to what follows
     them, so that no run of mixed white space is cut.
@@ -63,6 +78,7 @@ def cut_points(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     two = data[wide - 2] * np.int64(256) + data[wide - 1]
     three = data[wide - 3] * np.int64(256) + data[wide - 2]
     cut[wide[np.isin(two, [0xC285, 0xC2A0]) | np.isin(three, [0xE19A, 0xE280, 0xE281, 0xE380])]] = False
+    cut[1:] |= marks[data[1:]] & _ALPHANUMERIC[data[:-1]]
     cut[offsets[:-1][offsets[:-1] < len(data)]] = True
     return np.append(np.flatnonzero(cut), len(data))
 
@@ -77,6 +93,12 @@ class WordEncoder:
         self.tokenizer = Tokenizer.from_file(path)
         self.vocabulary = self.tokenizer.get_vocab_size()
         (self.line_break,) = self.tokenizer.encode("\n", add_special_tokens=False).ids
+        # A mark that stands in the name of an added token must not cut it.
+        names = "".join(token.content for token in self.tokenizer.get_added_tokens_decoder().values())
+        self.marks = np.zeros(256, bool)
+        self.marks[[ord(mark) for mark in MARKS if mark not in names]] = True
+        self.kept = pa.array([], pa.large_string())
+        self.kept_ids, self.kept_lengths = np.empty(0, np.uint32), np.empty(0, np.int64)
 
     @staticmethod
     @functools.lru_cache(maxsize=2)
@@ -107,12 +129,31 @@ class WordEncoder:
         starts[~plain] = len(ids) + np.cumsum(lengths[~plain]) - lengths[~plain]
         return spread(np.concatenate([ids, *found[n_joined:]]), starts, lengths), lengths
 
+    def _keep(self, pieces: pa.Array, ids: np.ndarray, lengths: np.ndarray) -> None:
+        """Keep the ids of short new pieces as long as there is room."""
+        short = np.flatnonzero(pc.binary_length(pieces).to_numpy() <= KEPT_BYTES)[: KEPT - len(self.kept)]
+        self.kept = pa.concat_arrays([self.kept, pieces.take(pa.array(short))])
+        self.kept_ids = np.append(self.kept_ids, spread(ids, (np.cumsum(lengths) - lengths)[short], lengths[short]))
+        self.kept_lengths = np.append(self.kept_lengths, lengths[short])
+
+    def _number_pieces(self, pieces: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The number of each piece among the distinct ones, the ids of these in a row, and how many each has."""
+        # Kept pieces go first and so keep their numbers. A small batch looks at few of them, to stay cheap.
+        n = min(len(self.kept), len(pieces))
+        numbered = pa.concat_arrays([self.kept[:n], pieces]).dictionary_encode()
+        new = numbered.dictionary[n:]
+        ids, lengths = self._encode_pieces(np.array([*new.to_pylist(), None], object)[:-1])
+        kept_lengths = self.kept_lengths[:n]
+        kept_ids = self.kept_ids[: kept_lengths.sum()]
+        if n == len(self.kept) < KEPT:
+            self._keep(new, ids, lengths)
+        return numbered.indices.to_numpy()[n:], np.append(kept_ids, ids), np.append(kept_lengths, lengths)
+
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts in a row, each followed by ``end_id``, and the number of each text's ids."""
         offsets, data = utf8(texts)
-        cuts = cut_points(data, offsets)
-        codes, distinct = distinct_pieces(data, cuts)
-        ids, lengths = self._encode_pieces(np.array([*distinct, None], object)[:-1])
+        cuts = cut_points(data, offsets, self.marks)
+        codes, ids, lengths = self._number_pieces(cut_at(data, cuts))
         # The end id is one more piece, set behind each text's own.
         last = np.searchsorted(cuts, offsets[1:])
         codes = np.insert(codes, last, len(lengths))

@@ -62,6 +62,27 @@ def test_names_of_special_tokens(tokenizers):
     assert ids.tolist() == [i for w in want for i in w]
 
 
+@pytest.mark.parametrize("kept", [0, 5, tokens.KEPT])
+def test_words_of_earlier_batches_keep_their_ids(tokenizers, monkeypatch, kept):
+    from tokenizers import Tokenizer
+
+    monkeypatch.setattr(tokens, "KEPT", kept)
+    path = f"{tokenizers}/byte_bpe_50k.json"
+    encoder, library, encoded = tokens.WordEncoder(path), Tokenizer.from_file(path), []
+    encode_pieces = encoder._encode_pieces
+    monkeypatch.setattr(encoder, "_encode_pieces", lambda pieces: encoded.append(len(pieces)) or encode_pieces(pieces))
+    first = ["It's a day, a 3.14; naïve, é.. x?!  y. z\n.a\u00a0,b it's.'s 日本.", "word, " * 9, None, "q" * 500 + ", <|endoftext|>."]
+    for texts in (first, ["a"], [], first[::-1], ["word a day, word; day. naïve word!", *first]):
+        ids, counts = encoder.encode(pa.array(texts, pa.string()), 0)
+        want = [[*library.encode(t or "", add_special_tokens=False).ids, 0] for t in texts]
+        assert counts.tolist() == [len(w) for w in want]
+        assert ids.tolist() == [i for w in want for i in w]
+    assert len(encoder.kept) <= kept
+    if kept > 5:
+        # New are what a small batch doesn't look up, the long word, which is not kept, and the single "!".
+        assert encoded[1:] == [1, 0, 1, 2]
+
+
 def test_filter_loses_no_wanted_text(spark, monkeypatch):
     texts = spark.range(-500, 1500).selectExpr("id as doc_id", "'t' as text")
     wanted = texts.filter("doc_id % 10 = 3").select("doc_id")
